@@ -7,7 +7,6 @@ from tallyrank.operators.summaries import preview
 from tallyrank.operators.top_n import largest_first, shortlist, top_ranks_of_stored
 from tallyrank.records import PREVIEW_ROWS, RECORD, THRESHOLD, TOP_RANKS
 from tallyrank.sources.filesystem import HadoopPath
-from tallyrank.sources.scratch import materialize
 from tallyrank.sources.sinks import write_single_csv
 from tallyrank.sources.text_files import read_lines
 
@@ -33,7 +32,7 @@ def run_report(
 
     # A record that leads the country also leads its state, so one pass serves both results.
     depth = max(ranks, PREVIEW_ROWS)
-    leading = materialize(shortlist(spark.table(TABLE_NAME), ["state"], "population", depth))
+    leading = shortlist(spark.table(TABLE_NAME), ["state"], "population", depth)
     preview(leading.frame, threshold).show(PREVIEW_ROWS, truncate=False)
     report = top_ranks_of_stored(leading, ["state"], "population", ranks)
     write_single_csv(report, output_path, ["state", *largest_first("population", "locality")])

@@ -1,6 +1,6 @@
 """Top-N jobs: the largest records of each state, in one run or month by month."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from tallyrank.operators.parsing import MIN_FIELDS, parse
 from tallyrank.operators.top_n import largest_first, top_n
 from tallyrank.records import RECORD, TOP_COUNT
 from tallyrank.sources.filesystem import HadoopPath
+from tallyrank.sources.scratch import materialize
 from tallyrank.sources.sinks import file_number, write_text
 from tallyrank.sources.text_files import read_lines
 from tallyrank.sources.versions import VersionedTable
 
 SEPARATOR = ", "
+_MONTH_RECEIVED = "trunc(date(received_at), 'month')"
 
 
 def run_top_n(
@@ -67,27 +69,39 @@ def add_month(
 ) -> bool:
     """Merge the lines received in a month into the stored lists; false if it was done before.
 
-    Only that month's lines and the latest list are read. Every run's list is kept, marked with its
-    ``run_month``. Months must be added in order, as each list builds on the one before.
+    Only that month's lines and the latest list take part. Every run's list is kept, marked with
+    its ``run_month``. Months must be added in order, as each list builds on the one before.
     """
     first_day = month.replace(day=1)
-    next_month = (first_day + timedelta(days=31)).replace(day=1)
-    label, runs = first_day.isoformat(), lists.runs()
+    received = lines.where(f"{_MONTH_RECEIVED} = DATE '{first_day}'")
+    return _merge_month(lists, parse(received, MIN_FIELDS), first_day, top_count)
+
+
+def add_new_months(lists: VersionedTable, lines: DataFrame, top_count: int = TOP_COUNT) -> None:
+    """Catch up: one run as by ``add_month`` for each month that has lines but no run yet.
+
+    However many months are due, their lines are parsed in one pass. It cuts each month down to its
+    own top lists, which is all that its run needs.
+    """
+    dated, done = lines.withColumn("month", F.expr(_MONTH_RECEIVED)), lists.runs()
+    months = [row.month for row in dated.select("month").distinct().collect()]
+    due = sorted(month for month in months if month.isoformat() not in done)
+    if not due:
+        return
+    records = parse(dated.where(F.col("month").isin(due)), MIN_FIELDS)
+    order = largest_first("population", "line_id")
+    leaders = top_n(records, ["state", "month"], order, top_count)
+    stored = materialize(leaders.select("month", "line_id", *RECORD)).frame
+    for month in due:
+        _merge_month(lists, stored.where(f"month = DATE '{month}'"), month, top_count)
+
+
+def _merge_month(lists: VersionedTable, records: DataFrame, month: date, top_count: int) -> bool:
+    label, runs = month.isoformat(), lists.runs()
     if label not in runs and any(done > label for done in runs):
         raise ValueError(f"{label} comes before the latest run, {max(runs)}")
 
-    received = lines.where(
-        f"received_at >= TIMESTAMP_NTZ '{first_day}' AND received_at < TIMESTAMP_NTZ '{next_month}'"
-    )
-    return lists.fold(
-        label,
-        parse(received, MIN_FIELDS).select("line_id", *RECORD),
-        lambda records: top_lines(records, top_count).selectExpr(f"DATE '{label}' run_month", "*"),
-    )
-
+    def merged(candidates: DataFrame) -> DataFrame:
+        return top_lines(candidates, top_count).selectExpr(f"DATE '{month}' AS run_month", "*")
 
-def add_all_months(lists: VersionedTable, lines: DataFrame, top_count: int = TOP_COUNT) -> None:
-    """Run ``add_month`` for each calendar month in which lines were received, oldest first."""
-    months = lines.selectExpr("trunc(date(received_at), 'month') AS month").distinct()
-    for month in sorted(row.month for row in months.collect()):
-        add_month(lists, lines, month, top_count)
+    return lists.fold(label, records.select("line_id", *RECORD), merged)

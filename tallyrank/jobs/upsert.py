@@ -45,7 +45,8 @@ def upsert_lines(table: VersionedTable, label: str, lines: DataFrame) -> bool:
     """Keep the population of each state and locality from its most recently sent valid line."""
     version = ["sent_at", "line_id"]
     changes = parse(lines, STRICT).select(*RECORD, *version)
-    return upsert(table, label, changes, ["state", "locality"], version)
+    # The more varied key goes first, as sorting is quicker the sooner rows differ.
+    return upsert(table, label, changes, ["locality", "state"], version)
 
 
 def apply_revisions(

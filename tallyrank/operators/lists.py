@@ -20,8 +20,8 @@ def flatten_sorted(
     def keyed(entry: Column) -> Column:
         number, name = entry[value], entry[tie_break]
         # The bitwise complement reverses the order and, unlike negation, cannot overflow.
-        key = F.struct(number.isNull(), F.bitwise_not(number), name.isNull(), name)
-        return F.struct(key, entry.alias("entry"))
+        key = [number.isNull(), F.bitwise_not(number), name.isNull(), name]
+        return F.struct(*key, entry.alias("entry"))
 
     in_order = F.sort_array(F.transform(F.array_compact(entries), keyed))["entry"]
     return (

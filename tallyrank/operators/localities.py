@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.top_n import largest_first, top_n
-from tallyrank.records import TOP_COUNT
+from tallyrank.records import RECORD, TOP_COUNT
 
 
 def repeated_localities(records: DataFrame) -> DataFrame:
     """Each state and locality with several records, and how far their populations disagree."""
     return (
-        records.groupBy("state", "locality")
+        records.groupBy(*RECORD)
+        .agg(F.expr("count(*) AS copies"))
+        .groupBy("state", "locality")
         .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("count(DISTINCT population) AS distinct_populations"),
+            F.expr("sum(copies) AS line_count"),
+            F.expr("count(*) AS distinct_populations"),
             F.expr("min(population) AS lowest"),
             F.expr("max(population) AS highest"),
         )

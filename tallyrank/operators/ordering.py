@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tallyrank.functions.numbers import exact_sum
 from tallyrank.operators.skew import join_lookup, join_on
 from tallyrank.operators.top_n import Order, largest_first
+from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.scratch import materialize, scratch_path
-from tallyrank.sources.sinks import write_sorted
+from tallyrank.sources.sinks import in_ranges, write_sorted
 
 
 def secondary_sort(rows: DataFrame, by: Sequence[str], order: Order, partitions: int) -> DataFrame:
@@ -113,13 +114,9 @@ def with_running_total(
 
 
 def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
-    """Add ``__slice``. The partition that a row came from lets a run of ties be cut as well."""
-    return (
-        rows.withColumn("__origin", F.spark_partition_id())
-        .repartitionByRange(*by, *order, "__origin")
-        .withColumn("__slice", F.spark_partition_id())
-        .drop("__origin")
-    )
+    """Add ``__slice``, and give each slice a task of its own for the windows that follow."""
+    sliced = in_ranges(rows, [*by, *order]).withColumn("__slice", F.spark_partition_id())
+    return sliced.repartitionById(shuffle_partitions(rows.sparkSession), "__slice")
 
 
 def _earlier_slices(by: Sequence[str]) -> WindowSpec:

@@ -44,24 +44,24 @@ class Policy:
 STRICT = Policy(
     "strict",
     lambda line, delimiter: split_at_most(trim_blanks(line), len(RECORD), delimiter),
-    accepts="number IS NOT NULL",
+    accepts="__number IS NOT NULL",
 )
 PADDED = Policy(
     "padded",
     lambda line, delimiter: split_fields(line, delimiter, skip_spaces=True),
     accepts="true",
 )
-MIN_FIELDS = Policy("min_fields", split_fields, accepts="number_text IS NOT NULL")
+MIN_FIELDS = Policy("min_fields", split_fields, accepts="__number_text IS NOT NULL")
 POLICIES = (STRICT, PADDED, MIN_FIELDS)
 
-DETAILS = ("field_count", "number_text", "number")
+DETAILS = ("__field_count", "__number_text", "__number")
 
 
 def read_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the record that an array of fields spells, with defaults for what is missing.
 
-    The ``DETAILS`` are added too: ``field_count``; ``number_text``, the third field as written;
-    and ``number``, its value or null.
+    The ``DETAILS`` are added too, for the caller to use and drop: the number of fields, the third
+    field as written, and its value or null.
     """
     number_text = F.get("__fields", 2)
     reading = F.struct(
@@ -78,7 +78,7 @@ def read_fields(rows: DataFrame, fields: Column) -> DataFrame:
         rows.withColumn("__fields", fields)
         .drop(*RECORD, *DETAILS)
         .select("*", once)
-        .withColumn("population", F.expr("coalesce(number, 0)"))
+        .withColumn("population", F.expr("coalesce(__number, 0)"))
         .drop("__fields")
     )
 
@@ -95,13 +95,13 @@ def classify(lines: DataFrame, line: str = "line", delimiter: str = ",") -> Data
     number error.
     """
     status = f"""
-        CASE WHEN number IS NOT NULL THEN '{OK}'
-             WHEN number_text IS NOT NULL THEN '{NUMBER_ERROR}'
-             WHEN field_count > 1 OR (field_count = 1 AND state != '') THEN '{FORMAT_ERROR}'
+        CASE WHEN __number IS NOT NULL THEN '{OK}'
+             WHEN __number_text IS NOT NULL THEN '{NUMBER_ERROR}'
+             WHEN __field_count > 1 OR (__field_count = 1 AND state != '') THEN '{FORMAT_ERROR}'
              ELSE '{BLANK}' END
     """
-    columns = {name: f"IF(number IS NULL, NULL, {name})" for name in RECORD}
-    columns |= {"status": status, "bad_value": "IF(number IS NULL, number_text, NULL)"}
+    columns = {name: f"IF(__number IS NULL, NULL, {name})" for name in RECORD}
+    columns |= {"status": status, "bad_value": "IF(__number IS NULL, __number_text, NULL)"}
     return (
         read_fields(lines, STRICT.split(line, delimiter))
         .withColumns({name: F.expr(value) for name, value in columns.items()})

@@ -20,8 +20,8 @@ def audit_bad_numbers(lines: DataFrame) -> DataFrame:
     readings = F.array(*[_reading([policy]) for policy in (MIN_FIELDS, PADDED)])
     return (
         read_fields(_unusual(lines).select("*", F.inline(readings)), F.col("__split"))
-        .where("number_text IS NOT NULL AND number IS NULL")
-        .selectExpr("*", "__policies[0] AS policy", "number_text AS bad_value")
+        .where("__number_text IS NOT NULL AND __number IS NULL")
+        .selectExpr("*", "__policies[0] AS policy", "__number_text AS bad_value")
         .drop("__policies", "__split", *RECORD, *DETAILS)
     )
 

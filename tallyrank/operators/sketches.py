@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.skew import lane
+from tallyrank.sources.scratch import materialize
 
 
 def approx_percentiles(
@@ -64,20 +65,24 @@ def approx_frequent(rows: DataFrame, value: str, share: float = 0.01) -> DataFra
     """The frequent values of a column, each with its ``estimate`` and the exact ``total`` of rows.
 
     Every value with at least ``share`` of the rows is listed, and none with under half of that.
-    An estimate is off by at most a tenth of ``share`` of the total. These bounds always hold.
+    An estimate is off by at most a quarter of ``share`` of the total. These bounds always hold.
     """
-    most_listed = math.ceil(2 / share)
-    # The frequent-items sketch errs by at most 3.5 / tracked of the total.
-    tracked = math.ceil(35 / share)
-    return (
+    # A lane's sketch miscounts by at most 3.5 / tracked of its rows, and omits only values with at
+    # most twice that. Added up over the lanes, the same shares hold for the whole.
+    tracked = math.ceil(28 / share)
+    lanes = (
         rows.withColumn("__lane", lane())
         .groupBy("__lane")
         .agg(
-            F.expr("count(*) AS __rows"),
-            F.expr(f"approx_top_k_accumulate(`{value}`, {tracked}) AS __sketch"),
+            F.expr("count(*) AS total"),
+            F.expr(f"approx_top_k(`{value}`, {tracked}, {tracked}) AS frequent"),
         )
-        .selectExpr("sum(__rows) AS total", f"approx_top_k_combine(__sketch, {tracked}) AS __sketch")
-        .selectExpr(f"inline(approx_top_k_estimate(__sketch, {most_listed}))", "total")
-        .toDF(value, "estimate", "total")
+    )
+    stored = materialize(lanes).frame
+    return (
+        stored.selectExpr(f"inline(frequent) AS (`{value}`, estimate)")
+        .groupBy(value)
+        .agg(F.expr("sum(estimate) AS estimate"))
+        .withColumn("total", stored.agg(F.sum("total")).scalar())
         .where(f"estimate >= total * {0.75 * share}")
     )

@@ -64,9 +64,10 @@ def join_lookup(
     """
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.frame), keys, how)
+    # The hints stop Spark from broadcasting after all, on the strength of compressed file sizes.
     hot = hot_keys(rows, keys)
     if hot.rows == 0:
-        return join_on(rows, lookup.frame, keys, how)
+        return join_on(rows, lookup.frame.hint("merge"), keys, how)
 
     def with_lane(side: DataFrame, choice: Column) -> DataFrame:
         marked = join_on(side, F.broadcast(hot.frame), keys, "left")
@@ -75,4 +76,4 @@ def join_lookup(
     lanes = F.expr("coalesce(__lanes, 1)")
     dealt = with_lane(rows, lane(lanes))
     copied = with_lane(lookup.frame, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return join_on(dealt, copied, [*keys, "__lane"], how).drop("__lane")
+    return join_on(dealt, copied.hint("merge"), [*keys, "__lane"], how).drop("__lane")

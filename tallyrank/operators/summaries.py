@@ -85,11 +85,8 @@ def ties_at_cut(records: DataFrame, n: int = TOP_COUNT) -> DataFrame:
 
     The cut is ``ambiguous`` if more records reach ``cut_population`` than the list can hold.
     """
-    levels = (
-        shortlist(records.select("state", "population"), ["state"], "population", n)
-        .groupBy("state", "population")
-        .agg(F.expr("count(*) AS records_tied"))
-    )
+    leading = shortlist(records.select("state", "population"), ["state"], "population", n).frame
+    levels = leading.groupBy("state", "population").agg(F.expr("count(*) AS records_tied"))
     reached = F.sum("records_tied").over(Window.partitionBy("state").orderBy("pos"))
     return (
         top_n(levels, ["state"], largest_first("population"), n)

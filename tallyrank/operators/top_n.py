@@ -14,6 +14,7 @@ Order = Sequence[Column | str]
 # Up to this length, one task can merge the lists that a million tasks keep for one group.
 _SHORT_LIST = 20
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_COALESCE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def largest_first(value: str, *tie_breaks: str) -> list[Column]:
@@ -62,13 +63,17 @@ def top_n_array(
     return leaders.groupBy(*by).agg(F.sort_array(F.collect_list(entry))["entry"].alias(name))
 
 
-def shortlist(rows: DataFrame, by: Sequence[str], value: str, ranks: int) -> DataFrame:
-    """A superset of ``top_ranks`` from one pass: the rows that lead their own input partition.
+def shortlist(rows: DataFrame, by: Sequence[str], value: str, ranks: int) -> Sized:
+    """A stored superset of ``top_ranks`` from one pass: the rows that lead their input partition.
 
     No group is brought together, so this stays balanced however many rows tie.
     """
     _require_positive(ranks)
-    return _cut_lanes(rows, by, largest_first(value), ranks, F.dense_rank, F.spark_partition_id())
+    order = largest_first(value)
+    leaders = _cut_lanes(rows, by, order, ranks, F.dense_rank, F.spark_partition_id())
+    # Ties compress so well that merging partitions by their size would gather them in one task.
+    with overridden(rows.sparkSession, _COALESCE_SETTING, "false"):
+        return materialize(leaders)
 
 
 def top_ranks(rows: DataFrame, by: Sequence[str], value: str, ranks: int) -> DataFrame:
@@ -77,11 +82,11 @@ def top_ranks(rows: DataFrame, by: Sequence[str], value: str, ranks: int) -> Dat
     Null is one value, below all others. Suits large groups; for very many small ones,
     ``top_ranks_of_small_groups`` gives the same rows with less work.
     """
-    return top_ranks_of_stored(materialize(shortlist(rows, by, value, ranks)), by, value, ranks)
+    return top_ranks_of_stored(shortlist(rows, by, value, ranks), by, value, ranks)
 
 
 def top_ranks_of_stored(stored: Sized, by: Sequence[str], value: str, ranks: int) -> DataFrame:
-    """``top_ranks`` of a table that is cheap to read twice, such as a stored ``shortlist``.
+    """``top_ranks`` of a table that is cheap to read twice, such as a ``shortlist``.
 
     Only distinct values are ranked. The rows that hold them, of which there may be any number,
     are picked by a join.

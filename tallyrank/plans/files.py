@@ -125,10 +125,8 @@ FROM valid
 def secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out all records in eight files, each state in one and largest first, and read them."""
     records = parse(read_table(spark, data_dir, "population_lines"), MIN_FIELDS).select(*RECORD)
-    output = scratch_path(spark, "by-state")
     laid_out = ordering.secondary_sort(records, ["state"], largest_first("population"), 8)
-    laid_out.write.parquet(output)
-    stored = spark.read.schema(records.schema).parquet(output)
+    stored = sinks.store(laid_out, scratch_path(spark, "by-state"))
     located = ordering.with_stored_position(
         stored.withColumn("file_no", sinks.file_number()), ["state"]
     )
@@ -154,7 +152,7 @@ def sink_csv_single(spark: SparkSession, data_dir: str) -> DataFrame:
     large = above_threshold(read_table(spark, data_dir, "places")).select(*RECORD)
     output = scratch_path(spark, "large-places")
     sinks.write_single_csv(large, output, ["state", *largest_first("population", "locality")])
-    return sinks.read_csv(spark, output, REPORT_SCHEMA)
+    return sinks.read_csv(spark, output, REPORT_SCHEMA, line_breaks=True)
 
 
 SINK_CSV_SINGLE_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.jobs import load, upsert
-from tallyrank.jobs.top_n import add_all_months
+from tallyrank.jobs.top_n import add_new_months
 from tallyrank.plans.files import deliveries_as_folder
 from tallyrank.plans.line_sql import MIN_FIELDS_LINES_SQL, STRICT_LINES_SQL
 from tallyrank.records import RECORD
@@ -27,7 +27,7 @@ def load_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update each state's top five month by month, and return the lists of every run."""
     lists = VersionedTable(spark, scratch_path(spark, "monthly-lists"))
-    add_all_months(lists, read_table(spark, data_dir, "population_lines"))
+    add_new_months(lists, read_table(spark, data_dir, "population_lines"))
     return lists.read_all() if lists.runs() else spark.createDataFrame([], _MONTHLY_LISTS_SCHEMA)
 
 

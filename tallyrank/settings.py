@@ -29,4 +29,6 @@ def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        # Of overlapping blocks, only the one that made the change undoes it.
+        if before != value:
+            spark.conf.set(key, before)

@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from tallyrank.settings import broadcast_limit
 from tallyrank.sources.filesystem import HadoopPath
+from tallyrank.sources.sinks import store
 
 _WORD_BYTES = 8
 _own_folders: dict[str, str] = {}
@@ -44,10 +45,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> Sized:
     """Compute a table once, store it, and measure it while it is being written."""
-    spark = frame.sparkSession
-    path, size = scratch_path(spark, "table"), Observation()
-    frame.observe(size, *_size_measures(frame)).write.parquet(path)
-    return Sized(spark.read.schema(frame.schema).parquet(path), **size.get)
+    path, size = scratch_path(frame.sparkSession, "table"), Observation()
+    stored = store(frame.observe(size, *_size_measures(frame)), path)
+    return Sized(stored, **size.get)
+
+
+def may_fit_broadcast(frame: DataFrame) -> bool:
+    """False if a table has too many rows to broadcast. Reading stops as soon as that is clear."""
+    most_rows = broadcast_limit(frame.sparkSession) // _fixed_width(frame)
+    return most_rows >= 0 and frame.select().offset(most_rows).isEmpty()
 
 
 def measure(frame: DataFrame) -> Sized:
@@ -55,8 +61,12 @@ def measure(frame: DataFrame) -> Sized:
     return Sized(frame, **frame.agg(*_size_measures(frame)).first().asDict())
 
 
+def _fixed_width(frame: DataFrame) -> int:
+    return _WORD_BYTES * (len(frame.schema) + 1)
+
+
 def _size_measures(frame: DataFrame) -> list[Column]:
-    width = F.lit(_WORD_BYTES * (len(frame.schema) + 1))
+    width = F.lit(_fixed_width(frame))
     for position, field in enumerate(frame.schema):
         if isinstance(field.dataType, (StringType, BinaryType)):
             width += F.zeroifnull(F.octet_length(frame[position]))

@@ -17,6 +17,12 @@ _MAX_ORDERED_FILES = 100_000
 _COPIES_PER_STEP = 10_000
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as a Parquet table and return that table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_text(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Write each row as one line of unquoted values, keeping partitions and their order."""
     rows.select(format_record(rows.columns, separator)).write.text(path)
@@ -42,25 +48,32 @@ def write_single_csv(rows: DataFrame, path: str, order: Sequence[Column | str])
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read what ``write_single_csv`` wrote. Text comes back empty rather than null."""
-    return spark.read.schema(schema).csv(path).fillna("")
+def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = False) -> DataFrame:
+    """Read what ``write_single_csv`` wrote. Text comes back empty rather than null.
+
+    Set ``line_breaks`` if values may hold them. The file can then no longer be read in parallel.
+    """
+    return spark.read.schema(schema).csv(path, multiLine=line_breaks, lineSep="\n").fillna("")
 
 
 def write_sorted(rows: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
     """Write Parquet files that hold the rows in ``order`` when taken by name, and read them back.
 
-    Every file is sorted and written by its own task. Rows that tie are told apart by the
-    partition they came from, so even a flood of equal rows is shared among the files.
+    Every file is sorted and written by its own task.
+    """
+    return store(in_ranges(rows, order).sortWithinPartitions(*order), path)
+
+
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Partition rows into consecutive ranges of ``order`` that hold about equally many.
+
+    Rows that tie are told apart by the partition they came from, so even a flood of equal rows is
+    shared out. The number of ranges is fixed because adaptive execution would merge them by their
+    compressed size, and so gather that flood again.
     """
-    spark = rows.sparkSession
-    tagged, keys = rows.withColumn("__origin", F.spark_partition_id()), [*order, "__origin"]
-    if shuffle_partitions(spark) > _MAX_ORDERED_FILES:
-        ranges = tagged.repartitionByRange(_MAX_ORDERED_FILES, *keys)
-    else:
-        ranges = tagged.repartitionByRange(*keys)
-    ranges.drop("__origin").sortWithinPartitions(*order).write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    ranges = min(shuffle_partitions(rows.sparkSession), _MAX_ORDERED_FILES)
+    tagged = rows.withColumn("__origin", F.spark_partition_id())
+    return tagged.repartitionByRange(ranges, *order, "__origin").drop("__origin")
 
 
 def file_number() -> Column:

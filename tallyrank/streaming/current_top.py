@@ -16,6 +16,7 @@ from tallyrank.operators.skew import join_lookup
 from tallyrank.operators.top_n import largest_first, top_n
 from tallyrank.records import RECORD, TOP_COUNT
 from tallyrank.sources.scratch import materialize, measure
+from tallyrank.sources.sinks import store
 from tallyrank.sources.versions import MAIN_PART, VersionedTable
 from tallyrank.streaming.runner import commit_to
 
@@ -59,7 +60,7 @@ class _Lists:
 
     def publish_changes(self, label: str, deciding: DataFrame) -> None:
         with self._table.new_run(label) as run:
-            changes = _store(deciding, f"{run}/{_CHANGES}")
+            changes = store(deciding, f"{run}/{_CHANGES}")
             # A fence marks a point in the order, so it stays even if its own place has changed.
             outdated = measure(changes.selectExpr("place_id", "false AS fence"))
             before = self._table.read(_RESERVE).drop("pos")
@@ -76,7 +77,8 @@ class _Lists:
         earlier = [f"{run}/{_CHANGES}" for run in self._table.runs().values()][1:]
         if earlier:
             changes = changes.unionByName(self._table.spark.read.parquet(*earlier))
-        current = _candidates(revised_register(self._places, changes))
+        registered = join_lookup(self._places, short, ["state"], "left_semi")
+        current = _candidates(revised_register(registered, changes))
         rebuilt = self._trim(join_lookup(current, short, ["state"], "left_semi"))
         return join_lookup(stored, short, ["state"], "left_anti").unionByName(rebuilt)
 
@@ -93,15 +95,10 @@ class _Lists:
         )
 
     def _write(self, run: str, reserve: DataFrame) -> None:
-        listed = _store(reserve, f"{run}/{_RESERVE}").where(f"pos <= {self._n}")
+        listed = store(reserve, f"{run}/{_RESERVE}").where(f"pos <= {self._n}")
         columns = ["state", "pos", "place_id", "locality", "population"]
         listed.select(*columns).write.parquet(f"{run}/{MAIN_PART}")
 
 
 def _candidates(places: DataFrame) -> DataFrame:
     return places.where("population IS NOT NULL").selectExpr("place_id", *RECORD, "false AS fence")
-
-
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
