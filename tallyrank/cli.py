@@ -12,11 +12,13 @@ from tallyrank.records import TOP_COUNT
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that ``argv`` names, in the given session or in one made for it.
+    """Run the job that ``argv`` names. An unknown job or flag is reported before Spark starts.
 
-    An unknown job or flag is reported, and ends the process before Spark starts.
+    The job uses the given or active session if there is one. Otherwise a session is started with
+    the master and name from the flags, and stopped afterwards.
     """
     args = _parser().parse_args(argv)
+    spark = spark or SparkSession.getActiveSession()
     if spark is not None:
         args.run(spark, args)
         return

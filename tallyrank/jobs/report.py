@@ -11,7 +11,6 @@ from tallyrank.sources.sinks import write_single_csv
 from tallyrank.sources.text_files import read_lines
 
 TABLE_NAME = "population"
-REPORT_SCHEMA = "state string, locality string, population bigint"
 
 
 def run_report(
@@ -33,6 +32,6 @@ def run_report(
     # A record that leads the country also leads its state, so one pass serves both results.
     depth = max(ranks, PREVIEW_ROWS)
     leading = shortlist(spark.table(TABLE_NAME), ["state"], "population", depth)
-    preview(leading.frame, threshold).show(PREVIEW_ROWS, truncate=False)
+    preview(leading, threshold).show(PREVIEW_ROWS, truncate=False)
     report = top_ranks_of_stored(leading, ["state"], "population", ranks)
     write_single_csv(report, output_path, ["state", *largest_first("population", "locality")])

@@ -91,7 +91,7 @@ def add_new_months(lists: VersionedTable, lines: DataFrame, top_count: int = TOP
     records = parse(dated.where(F.col("month").isin(due)), MIN_FIELDS)
     order = largest_first("population", "line_id")
     leaders = top_n(records, ["state", "month"], order, top_count)
-    stored = materialize(leaders.select("month", "line_id", *RECORD)).frame
+    stored = materialize(leaders.select("month", "line_id", *RECORD))
     for month in due:
         _merge_month(lists, stored.where(f"month = DATE '{month}'"), month, top_count)
 

@@ -75,7 +75,7 @@ def gate_batches(
     normally few enough to broadcast.
     """
     HadoopPath(lines.sparkSession, path).require_absent()
-    verdicts = materialize(batch_verdicts(lines, max_error_share)).frame
+    verdicts = materialize(batch_verdicts(lines, max_error_share))
     held_back = measure(verdicts.where("NOT accepted").selectExpr("batch_id", "true AS __held"))
     marked = join_lookup(lines, held_back, ["batch_id"], "left")
     write_with_quarantine(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.models.folds import fold_of, sums_of_other_folds
 from tallyrank.operators.skew import join_lookup
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import materialize, materialize_sized
 
 # A state's offset counts as if this many more of its places had matched the national line.
 _PRIOR_PLACES = 1
@@ -34,15 +34,25 @@ def estimate_populations(places: DataFrame) -> DataFrame:
     The model learns from places with a population above 0, and never from the place that it
     estimates. So the estimates of known populations show how good the others are.
     """
-    described = places.select("*", fold_of("place_id"), F.expr(_BASIS)).selectExpr("*", _LOG_MEASURE)
+    measured = places.selectExpr("*", _BASIS).selectExpr("*", _LOG_MEASURE)
+    described = measured.select("*", fold_of("place_id"))
     log_estimate = f"least(greatest(intercept + slope * x, 0), {_MAX_LOG_POPULATION})"
     return (
-        join_lookup(described, materialize(_fit(described)), ["state", "basis", "fold"])
+        join_lookup(described, materialize_sized(_fit(described)), ["state", "basis", "fold"])
         .withColumn("estimate", F.expr(f"exp({log_estimate})"))
         .drop("fold", "basis", "x", "intercept", "slope")
     )
 
 
+def fill_unknown_populations(places: DataFrame) -> DataFrame:
+    """Replace each null ``population`` by its estimate, and mark those rows as ``estimated``."""
+    filled = {
+        "estimated": F.expr("population IS NULL"),
+        "population": F.expr("coalesce(population, bigint(rint(estimate)))"),
+    }
+    return estimate_populations(places).withColumns(filled).drop("estimate")
+
+
 def _fit(described: DataFrame) -> DataFrame:
     """The ``intercept`` and ``slope`` of each state and basis, for each held-out fold."""
     sums = [F.expr(f"sum(IF(y IS NULL, 0, {term})) AS {name}") for name, term in _SUMS.items()]
@@ -51,7 +61,7 @@ def _fit(described: DataFrame) -> DataFrame:
         .groupBy("state", "basis", "fold")
         .agg(*sums)
     )
-    states = materialize(sums_of_other_folds(per_fold, ["state", "basis"], _SUMS)).frame
+    states = materialize(sums_of_other_folds(per_fold, ["state", "basis"], _SUMS))
 
     # Adding 1 above and below pulls a slope with little evidence towards plain proportion.
     country = (

@@ -30,7 +30,7 @@ def score_revisions(revisions: DataFrame, places: DataFrame) -> DataFrame:
     The score estimates the chance that the revision is wrong. It is learnt from the revisions with
     a ``found_wrong`` label, and never from the label of the revision being scored.
     """
-    described = materialize(_describe(revisions, places)).frame
+    described = materialize(_describe(revisions, places))
     # The bands are fixed, so there are at most a few thousand cells over all folds.
     scored = described.join(F.broadcast(_fit(described)), [*_CELL, "fold"])
     return scored.select("revision_id", "place_id", "found_wrong", "score")

@@ -10,7 +10,7 @@ from tallyrank.functions.numbers import exact_sum
 from tallyrank.operators.ordering import with_position, with_running_total
 from tallyrank.operators.skew import join_lookup
 from tallyrank.operators.top_n import largest_first
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import materialize_sized
 
 _BANDS_PER_DOUBLING = 8
 
@@ -33,7 +33,8 @@ def largest_places_to_half(places: DataFrame) -> DataFrame:
         .groupBy("state", "total")
         .agg(F.expr("min(lowest) AS lowest"))
     )
-    candidates = join_lookup(inhabited, materialize(reach), ["state"]).where("population >= lowest")
+    with_reach = join_lookup(inhabited, materialize_sized(reach), ["state"])
+    candidates = with_reach.where("population >= lowest")
     order = largest_first("population", "place_id")
     return (
         with_running_total(candidates, ["state"], order, "population")

@@ -1,6 +1,6 @@
 """Chains of mergers, followed to the places that survive them."""
 
-from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from tallyrank.functions.numbers import exact_sum
 from tallyrank.operators.ordering import with_dense_rank
 from tallyrank.operators.skew import join_lookup
 from tallyrank.operators.top_n import first_per_group, largest_first
-from tallyrank.sources.scratch import Sized, materialize, measure
+from tallyrank.sources.scratch import Sized, materialize, materialize_sized, measure
 
 # Hops through a broadcast table need no shuffle, so one pass can afford several.
 _BROADCAST_HOPS = 3
@@ -31,20 +31,25 @@ def merger_links(places: DataFrame, notices: DataFrame) -> DataFrame:
 def follow_links(links: DataFrame) -> Sized:
     """The ``survivor_id`` at the end of each linked place's chain; null if the chain never ends.
 
-    Every place points some way along its chain, and each pass takes over the pointer of the place
-    pointed at. The distance covered at least doubles per pass, so a chain of a million links needs
-    about twenty. A pass always completes the shortest chain still open; when none is completed,
-    the rest are in circles or lead into one.
+    Every place points some way along its chain, and in each pass takes over the pointer of the
+    place it points at. The distance covered at least doubles, so a chain of a million links needs
+    about twenty passes, each over the pointers still moving. A pass always completes the shortest
+    open chain; when none is completed, the rest are in circles or lead into one.
     """
-    pointers = materialize(links.selectExpr("place_id", "into_place_id AS target", "false AS done"))
-    still_open = pointers.rows
-    while still_open:
-        pointers = materialize(pointers.frame.where("done").union(_advance(pointers)))
-        was_open, still_open = still_open, pointers.frame.where("NOT done").count()
-        if still_open == was_open:
+    start = materialize_sized(links.selectExpr("place_id", "into_place_id target", "false done"))
+    moving, still_moving, arrived = start.frame, start.rows, []
+    pointers = start.frame
+    while still_moving:
+        onward = start.bounding(pointers) if start.fits_broadcast else _pointed_at(pointers, moving)
+        moved = materialize(_advance(moving, onward))
+        pointers = onward.frame.where("done").union(moved)
+        arrived.append(moved.where("done"))
+        moving = moved.where("NOT done")
+        were_moving, still_moving = still_moving, moving.count()
+        if still_moving == were_moving:
             break
-    ends = pointers.frame.selectExpr("place_id", "IF(done, target, NULL) AS survivor_id")
-    return replace(pointers, frame=ends)
+    ends = reduce(DataFrame.union, arrived, moving)
+    return start.bounding(ends.selectExpr("place_id", "IF(done, target, NULL) AS survivor_id"))
 
 
 def rank_after_mergers(places: DataFrame, notices: DataFrame) -> DataFrame:
@@ -65,11 +70,42 @@ def rank_after_mergers(places: DataFrame, notices: DataFrame) -> DataFrame:
     return with_dense_rank(survivors, ["state"], "residents", "size_rank")
 
 
-def _advance(pointers: Sized) -> DataFrame:
-    """Move the open pointers on. One whose target has no pointer has reached its survivor."""
-    onward = replace(pointers, frame=pointers.frame.toDF("target", "next_target", "next_done"))
-    moving = pointers.frame.where("NOT done")
-    for _ in range(_BROADCAST_HOPS if pointers.fits_broadcast else 1):
+def audit_notices(places: DataFrame, notices: DataFrame) -> DataFrame:
+    """The distinct notices that ``rank_after_mergers`` does not act on, each with its ``problem``.
+
+    The problem is the first that applies of ``unknown_place``, ``into_itself``,
+    ``unknown_successor``, ``overruled`` by a rival notice, and ``endless_chain``.
+    """
+    links = materialize(merger_links(places, notices))
+    outcomes = materialize_sized(
+        places.selectExpr("place_id", "true AS known")
+        .join(notices.select("place_id").distinct(), "place_id", "left_semi")
+        .join(links.toDF("place_id", "chosen_id"), "place_id", "left")
+        .join(follow_links(links).frame, "place_id", "left")
+    )
+    successors = measure(places.selectExpr("place_id AS into_place_id", "true AS successor_known"))
+    facts = join_lookup(notices.distinct(), outcomes, ["place_id"], "left")
+    facts = join_lookup(facts, successors, ["into_place_id"], "left")
+    problem = """
+        CASE WHEN known IS NULL THEN 'unknown_place'
+             WHEN place_id = into_place_id THEN 'into_itself'
+             WHEN successor_known IS NULL THEN 'unknown_successor'
+             WHEN into_place_id != chosen_id THEN 'overruled'
+             WHEN survivor_id IS NULL THEN 'endless_chain' END AS problem
+    """
+    return facts.selectExpr(*notices.columns, problem).where("problem IS NOT NULL")
+
+
+def _pointed_at(pointers: DataFrame, moving: DataFrame) -> Sized:
+    """The pointers that a moving one points at. No other can be reached any more."""
+    targets = moving.selectExpr("target AS place_id").distinct()
+    return materialize_sized(pointers.join(targets, "place_id", "left_semi"))
+
+
+def _advance(moving: DataFrame, pointers: Sized) -> DataFrame:
+    """Move pointers on. One whose target has no pointer of its own has reached its survivor."""
+    onward = pointers.bounding(pointers.frame.toDF("target", "next_target", "next_done"))
+    for _ in range(_BROADCAST_HOPS if onward.fits_broadcast else 1):
         moving = join_lookup(moving, onward, ["target"], "left").selectExpr(
             "place_id",
             "coalesce(next_target, target) AS target",

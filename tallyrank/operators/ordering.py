@@ -15,7 +15,7 @@ from tallyrank.functions.numbers import exact_sum
 from tallyrank.operators.skew import join_lookup, join_on
 from tallyrank.operators.top_n import Order, largest_first
 from tallyrank.settings import shuffle_partitions
-from tallyrank.sources.scratch import materialize, scratch_path
+from tallyrank.sources.scratch import materialize, materialize_sized, scratch_path
 from tallyrank.sources.sinks import in_ranges, write_sorted
 
 
@@ -51,7 +51,7 @@ def with_stored_position(stored: DataFrame, by: Sequence[str], pos: str = "pos")
     before = F.zeroifnull(F.sum("__rows").over(_earlier_slices(by)))
     shifts = runs.select(*keys, (before - F.col("__start")).alias("__shift"))
     if by:
-        shifted = join_lookup(located, materialize(shifts), keys)
+        shifted = join_lookup(located, materialize_sized(shifts), keys)
     else:
         # One row per file, and a sorted export has a bounded number of files.
         shifted = join_on(located, F.broadcast(shifts), keys)
@@ -67,7 +67,7 @@ def with_dense_rank(rows: DataFrame, by: Sequence[str], value: str, name: str) -
     order = largest_first(value)
     in_slice = Window.partitionBy("__slice", *by).orderBy(*order)
     sliced = _sliced(rows, by, order).withColumn("__rank", F.dense_rank().over(in_slice))
-    stored = materialize(sliced).frame
+    stored = materialize(sliced)
 
     spans = stored.groupBy("__slice", *by).agg(
         F.expr("max(__rank) AS __values"),
@@ -102,7 +102,7 @@ def with_running_total(
     counted = _sliced(rows, by, order).withColumns(
         {"__pos": F.row_number().over(so_far), "__running": total.over(so_far)}
     )
-    stored = materialize(counted).frame
+    stored = materialize(counted)
 
     spans = stored.groupBy("__slice", *by).agg(F.expr("count(*) AS __rows"), total.alias("__sum"))
     return (

@@ -70,7 +70,7 @@ def sample_rejected(lines: DataFrame, size: int = 20, seed: int = 0) -> DataFram
     sample however the input is partitioned.
     """
     group = ["sender", "status"]
-    rejected = materialize(rejected_lines(lines).select(*group, "line_id", "line")).frame
+    rejected = materialize(rejected_lines(lines).select(*group, "line_id", "line"))
     drawn = top_n(rejected, group, [F.xxhash64("line_id", F.lit(seed)), "line_id"], size)
     sizes = rejected.groupBy(*group).agg(F.expr("count(*) AS rejected_lines"))
     return join_on(drawn, sizes, group)

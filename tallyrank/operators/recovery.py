@@ -9,7 +9,7 @@ from tallyrank.functions.text import parse_long, split_at_most, trim_blanks
 from tallyrank.operators.parsing import DETAILS, STRICT, read_fields
 from tallyrank.operators.skew import join_lookup
 from tallyrank.records import RECORD
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import materialize_sized
 
 # The delimiters that offices use, the standard one first.
 DELIMITERS = (",", ";", "|", "\t")
@@ -41,7 +41,7 @@ def parse_by_batch_delimiter(lines: DataFrame, candidates: Sequence[str] = DELIM
         .where("__choice > 0")
     )
 
-    chosen = join_lookup(trimmed, materialize(exceptions), ["batch_id"], "left")
+    chosen = join_lookup(trimmed, materialize_sized(exceptions), ["batch_id"], "left")
     fields = F.coalesce(*[F.when(choice == index, split) for index, split in enumerate(splits)])
     return (
         read_fields(chosen, fields)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyrank.operators.skew import join_on
 from tallyrank.operators.top_n import first_per_group
 from tallyrank.records import RECORD
-from tallyrank.sources.scratch import materialize, may_fit_broadcast
+from tallyrank.sources.scratch import materialize_sized, may_fit_broadcast
 
 # Of two revisions of a place, the one that is higher in these columns decides.
 REVISION_VERSION = ("revised_at", "revision_id")
@@ -29,7 +29,7 @@ def merge_newest(
     """
     if not may_fit_broadcast(changes):
         return newest(table.unionByName(changes), keys, version)
-    stored = materialize(newest(changes, keys, version))
+    stored = materialize_sized(newest(changes, keys, version))
     if not stored.fits_broadcast:
         return newest(table.unionByName(stored.frame), keys, version)
     changed = F.broadcast(stored.frame.select(*keys))

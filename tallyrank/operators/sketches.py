@@ -78,7 +78,7 @@ def approx_frequent(rows: DataFrame, value: str, share: float = 0.01) -> DataFra
             F.expr(f"approx_top_k(`{value}`, {tracked}, {tracked}) AS frequent"),
         )
     )
-    stored = materialize(lanes).frame
+    stored = materialize(lanes)
     return (
         stored.selectExpr(f"inline(frequent) AS (`{value}`, estimate)")
         .groupBy(value)

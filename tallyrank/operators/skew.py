@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.settings import shuffle_partitions
-from tallyrank.sources.scratch import Sized, materialize
+from tallyrank.sources.scratch import Sized, materialize_sized
 
 # Two levels of this many lanes merge the partial results of a million tasks, a thousand at a time.
 MERGE_LANES = 1024
@@ -47,7 +47,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Sized:
     sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(*keys).agg(F.expr("count(*) AS __rows"))
     share = F.col("__rows") / counts.agg(F.sum("__rows")).scalar()
-    return materialize(
+    return materialize_sized(
         counts.withColumn("__lanes", F.ceil(share * all_lanes))
         .where(f"__lanes > 1 AND __rows >= {_MIN_SAMPLED_ROWS}")
         .drop("__rows")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.skew import join_lookup
-from tallyrank.sources.scratch import measure
+from tallyrank.sources.scratch import materialize_sized, measure
 
 
 def unknown_states(records: DataFrame, official: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -45,3 +45,16 @@ def unknown_states(records: DataFrame, official: DataFrame, max_edits: int = 2)
         .agg(F.expr(f"min(IF(edits <= {max_edits}, struct(edits, suggestion), NULL)) AS best"))
         .select("state", "line_count", "best.suggestion", "best.edits")
     )
+
+
+def with_official_states(records: DataFrame, official: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Replace each misspelt ``state`` by its suggestion, keeping the original as ``spelling``.
+
+    A spelling that is close to no official name stays as it is. The records are read twice.
+    """
+    corrections = unknown_states(records, official, max_edits).select("state", "suggestion")
+    return (
+        join_lookup(records, materialize_sized(corrections.dropna()), ["state"], "left")
+        .withColumns({"spelling": F.col("state"), "state": F.coalesce("suggestion", "state")})
+        .drop("suggestion")
+    )

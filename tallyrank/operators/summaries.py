@@ -8,7 +8,7 @@ from tallyrank.operators.skew import join_lookup
 from tallyrank.operators.tables import above_threshold
 from tallyrank.operators.top_n import largest_first, shortlist, top_n, top_overall
 from tallyrank.records import PREVIEW_ROWS, RECORD, THRESHOLD, TOP_COUNT
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import materialize_sized
 
 
 def preview(records: DataFrame, threshold: int = THRESHOLD, n: int = PREVIEW_ROWS) -> DataFrame:
@@ -32,7 +32,7 @@ def state_summary(places: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
         F.expr("max(population) AS highest"),
     )
     return (
-        join_lookup(places.select("state", "population"), materialize(totals), ["state"])
+        join_lookup(places.select("state", "population"), materialize_sized(totals), ["state"])
         .groupBy(totals.columns)
         .agg(F.expr("max(IF(population < highest, population, NULL)) AS second_highest"))
     )
@@ -85,7 +85,7 @@ def ties_at_cut(records: DataFrame, n: int = TOP_COUNT) -> DataFrame:
 
     The cut is ``ambiguous`` if more records reach ``cut_population`` than the list can hold.
     """
-    leading = shortlist(records.select("state", "population"), ["state"], "population", n).frame
+    leading = shortlist(records.select("state", "population"), ["state"], "population", n)
     levels = leading.groupBy("state", "population").agg(F.expr("count(*) AS records_tied"))
     reached = F.sum("records_tied").over(Window.partitionBy("state").orderBy("pos"))
     return (

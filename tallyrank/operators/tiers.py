@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.numbers import EXACT
 from tallyrank.operators.skew import join_lookup
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import materialize, materialize_sized
 
 
 def size_tiers(
@@ -34,8 +34,8 @@ def size_tiers(
     )
     tiers, small_heads = [], []
     while True:
-        sizes = materialize(head).frame
-        large = materialize(_totals(sizes).where(f"size_count > {max_sizes_in_row}"))
+        sizes = materialize(head)
+        large = materialize_sized(_totals(sizes).where(f"size_count > {max_sizes_in_row}"))
         if large.rows == 0:
             small_heads.append(sizes)
             break

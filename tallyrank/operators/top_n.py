@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators.skew import hot_keys, join_lookup, join_on, lane
 from tallyrank.settings import overridden
-from tallyrank.sources.scratch import Sized, materialize
+from tallyrank.sources.scratch import materialize, materialize_sized
 
 Order = Sequence[Column | str]
 
@@ -39,7 +39,7 @@ def top_n(rows: DataFrame, by: Sequence[str], order: Order, n: int, pos: str = "
         return leaders
     # Spark cuts before the shuffle only up to this setting, which it reads when the plan runs.
     with overridden(rows.sparkSession, _GROUP_LIMIT_SETTING, str(n)):
-        return materialize(leaders).frame
+        return materialize(leaders)
 
 
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
@@ -63,7 +63,7 @@ def top_n_array(
     return leaders.groupBy(*by).agg(F.sort_array(F.collect_list(entry))["entry"].alias(name))
 
 
-def shortlist(rows: DataFrame, by: Sequence[str], value: str, ranks: int) -> Sized:
+def shortlist(rows: DataFrame, by: Sequence[str], value: str, ranks: int) -> DataFrame:
     """A stored superset of ``top_ranks`` from one pass: the rows that lead their input partition.
 
     No group is brought together, so this stays balanced however many rows tie.
@@ -85,16 +85,16 @@ def top_ranks(rows: DataFrame, by: Sequence[str], value: str, ranks: int) -> Dat
     return top_ranks_of_stored(shortlist(rows, by, value, ranks), by, value, ranks)
 
 
-def top_ranks_of_stored(stored: Sized, by: Sequence[str], value: str, ranks: int) -> DataFrame:
+def top_ranks_of_stored(stored: DataFrame, by: Sequence[str], value: str, ranks: int) -> DataFrame:
     """``top_ranks`` of a table that is cheap to read twice, such as a ``shortlist``.
 
     Only distinct values are ranked. The rows that hold them, of which there may be any number,
     are picked by a join.
     """
     keys = [*by, value]
-    values = stored.frame.select(*keys).distinct()
+    values = stored.select(*keys).distinct()
     winners = top_n(values, by, largest_first(value), ranks, pos="__rank").drop("__rank")
-    return join_lookup(stored.frame, materialize(winners), keys, "left_semi")
+    return join_lookup(stored, materialize_sized(winners), keys, "left_semi")
 
 
 def top_ranks_of_small_groups(

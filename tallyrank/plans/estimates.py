@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyrank.models.population import estimate_populations
+from tallyrank.models.population import estimate_populations, fill_unknown_populations
 from tallyrank.models.revisions import score_revisions
 from tallyrank.operators import sketches
 from tallyrank.operators.parsing import STRICT, classify, parse
-from tallyrank.records import NUMBER_ERROR
+from tallyrank.operators.top_n import largest_first, top_n
+from tallyrank.records import NUMBER_ERROR, TOP_COUNT
 from tallyrank.sources.tables import read_table
 
 
@@ -36,6 +37,13 @@ def estimate_missing_population(spark: SparkSession, data_dir: str) -> DataFrame
     return estimated.select("place_id", "population", "estimate")
 
 
+def top_n_with_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest places of each state, with unknown populations ranked by their estimate."""
+    filled = fill_unknown_populations(read_table(spark, data_dir, "places"))
+    leaders = top_n(filled, ["state"], largest_first("population", "place_id"), TOP_COUNT)
+    return leaders.select("state", "pos", "place_id", "locality", "population", "estimated")
+
+
 def score_wrong_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each revision is to carry a wrong population, learnt from those checked."""
     revisions = read_table(spark, data_dir, "place_revisions")

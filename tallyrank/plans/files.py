@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank import cli
-from tallyrank.jobs.report import REPORT_SCHEMA, run_report
+from tallyrank.jobs.report import run_report
 from tallyrank.jobs.top_n import read_top_n, run_top_n
 from tallyrank.jobs.validate import run_validate
 from tallyrank.operators import ordering
@@ -16,7 +16,7 @@ from tallyrank.plans.line_sql import (
     STRICT_LINES_SQL,
     trimmed,
 )
-from tallyrank.records import RECORD
+from tallyrank.records import RECORD, RECORD_SCHEMA
 from tallyrank.sources import sinks
 from tallyrank.sources.scratch import scratch_path
 from tallyrank.sources.tables import read_table
@@ -59,7 +59,7 @@ def job_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job and return the rows of its CSV file."""
     output = scratch_path(spark, "report")
     run_report(spark, lines_as_folder(spark, data_dir), output)
-    return sinks.read_csv(spark, output, REPORT_SCHEMA)
+    return sinks.read_csv(spark, output, RECORD_SCHEMA)
 
 
 JOB_REPORT_SQL = f"""
@@ -96,7 +96,7 @@ def top_n_into_report(spark: SparkSession, data_dir: str) -> DataFrame:
     shrunk, output = scratch_path(spark, "top-n"), scratch_path(spark, "report")
     run_top_n(spark, lines_as_folder(spark, data_dir), shrunk)
     run_report(spark, shrunk, output)
-    return sinks.read_csv(spark, output, REPORT_SCHEMA)
+    return sinks.read_csv(spark, output, RECORD_SCHEMA)
 
 
 TOP_N_INTO_REPORT_SQL = f"""
@@ -152,7 +152,7 @@ def sink_csv_single(spark: SparkSession, data_dir: str) -> DataFrame:
     large = above_threshold(read_table(spark, data_dir, "places")).select(*RECORD)
     output = scratch_path(spark, "large-places")
     sinks.write_single_csv(large, output, ["state", *largest_first("population", "locality")])
-    return sinks.read_csv(spark, output, REPORT_SCHEMA, line_breaks=True)
+    return sinks.read_csv(spark, output, RECORD_SCHEMA, line_breaks=True)
 
 
 SINK_CSV_SINGLE_SQL = f"""

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyrank.functions import text
 from tallyrank.jobs.validate import store_strict, store_typed
@@ -14,7 +13,7 @@ from tallyrank.plans.line_sql import (
     number,
     trimmed,
 )
-from tallyrank.records import OK, RECORD
+from tallyrank.records import OK, RECORD, RECORD_SCHEMA
 from tallyrank.sources.scratch import scratch_path
 from tallyrank.sources.tables import read_table
 
@@ -116,15 +115,8 @@ FROM place_fields
 
 def apply_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positional rows that fit the record schema, typed. The others go to a quarantine."""
-    schema = StructType(
-        [
-            StructField("state", StringType(), nullable=False),
-            StructField("locality", StringType(), nullable=False),
-            StructField("population", LongType(), nullable=False),
-        ]
-    )
     rows = read_table(spark, data_dir, "place_fields")
-    fitting, _ = store_typed(rows, schema, scratch_path(spark, "typed"))
+    fitting, _ = store_typed(rows, RECORD_SCHEMA, scratch_path(spark, "typed"))
     return fitting
 
 

@@ -7,9 +7,11 @@ from tallyrank.jobs.top_n import top_lines
 from tallyrank.operators import lists, ordering, top_n
 from tallyrank.operators.localities import top_localities
 from tallyrank.operators.parsing import STRICT, parse
+from tallyrank.operators.spelling import with_official_states
 from tallyrank.operators.top_n import largest_first
 from tallyrank.plans.line_sql import STRICT_LINES_SQL
 from tallyrank.records import RECORD, TOP_COUNT, TOP_RANKS
+from tallyrank.sources.scratch import materialize
 from tallyrank.sources.tables import read_table
 
 
@@ -115,6 +117,18 @@ QUALIFY pos <= 5
 """
 
 
+def top_n_corrected_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest valid records of each state, once misspelt states are put right.
+
+    A record that leads its state also leads its spelling, so only those leaders are corrected.
+    """
+    records = parse(read_table(spark, data_dir, "population_lines"), STRICT)
+    by_spelling = materialize(top_lines(records).drop("pos"))
+    corrected = with_official_states(by_spelling, read_table(spark, data_dir, "state_divisions"))
+    leaders = top_n.top_n(corrected, ["state"], largest_first("population", "line_id"), TOP_COUNT)
+    return leaders.select("state", "pos", "line_id", "spelling", "locality", "population")
+
+
 def top_n_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per state, with its five largest places as an ordered list."""
     return top_n.top_n_array(

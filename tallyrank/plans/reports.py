@@ -202,6 +202,25 @@ SELECT place_id, state, place_count, residents,
 FROM merged JOIN places ON place_id = survivor
 """
 
+
+def audit_merger_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merger notices that have no effect on the ranking, each with the reason."""
+    places = read_table(spark, data_dir, "places")
+    return mergers.audit_notices(places, read_table(spark, data_dir, "place_mergers"))
+
+
+AUDIT_MERGER_NOTICES_SQL = f"""
+WITH RECURSIVE {MERGER_CHAINS_SQL}
+SELECT DISTINCT place_id, notice.into_place_id, filed_on,
+       CASE WHEN place_id NOT IN (SELECT place_id FROM places) THEN 'unknown_place'
+            WHEN place_id = notice.into_place_id THEN 'into_itself'
+            WHEN (notice.into_place_id IN (SELECT place_id FROM places)) IS NOT TRUE
+                THEN 'unknown_successor'
+            WHEN notice.into_place_id <> links.into_place_id THEN 'overruled'
+            WHEN place_id NOT IN (SELECT place_id FROM ends) THEN 'endless_chain' END AS problem
+FROM place_mergers notice LEFT JOIN links USING (place_id) WHERE problem IS NOT NULL
+"""
+
 EDITIONS_SQL = """
 editions AS (
     SELECT state, locality, count_year, max(population) AS population FROM yearly_counts

@@ -113,12 +113,3 @@ def stream_threshold_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = VersionedTable(spark, scratch_path(spark, "alerts"))
     wait_for(start_threshold_watch(revisions, read_table(spark, data_dir, "places"), alerts))
     return alerts.read_all()
-
-
-# Within one micro-batch, the alert names the qualifying revision with the lowest id.
-STREAM_THRESHOLD_WATCH_SQL = """
-SELECT place_id, p.population AS registered_population, revision_id, r.population
-FROM place_revisions r LEFT JOIN places p USING (place_id)
-WHERE NOT withdrawn AND r.population > 999999 AND coalesce(p.population, 0) <= 999999
-QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY revision_id) = 1
-"""

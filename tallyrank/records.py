@@ -1,6 +1,15 @@
 """The population record, and the defaults that all jobs share."""
 
-RECORD = ("state", "locality", "population")
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+RECORD_SCHEMA = StructType(
+    [
+        StructField("state", StringType(), nullable=False),
+        StructField("locality", StringType(), nullable=False),
+        StructField("population", LongType(), nullable=False),
+    ]
+)
+RECORD = tuple(RECORD_SCHEMA.names)
 
 # Stands in for a state or locality that a line does not give.
 MISSING_TEXT = "N/A"

@@ -10,8 +10,9 @@ _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts out with."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -1,5 +1,7 @@
 """The few file system calls that Spark's readers and writers do not offer."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class HadoopPath:
     """A path on any file system that the session can reach, such as HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        given = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(given)
 
@@ -21,11 +24,14 @@ class HadoopPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def names(self) -> list[str]:
-        """The names in this folder, sorted; none if it does not exist."""
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a regular expression without groups."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        # Fetched as one text, "{folder/a,folder/b}", as each entry by itself would take a call.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return sorted(re.findall(f"/({pattern})[,}}]", listing))
 
     def make_folder(self) -> None:
         """Make a folder here, failing if the path is taken."""

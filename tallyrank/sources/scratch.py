@@ -1,12 +1,12 @@
 """Intermediate tables on shared storage.
 
-They are Parquet folders under ``spark.checkpoint.dir``, so they outlive any executor, cut the
-lineage of iterative jobs and come with a measured size.
+They are Parquet folders under ``spark.checkpoint.dir``, so they outlive any executor and cut the
+lineage of iterative jobs.
 """
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,10 @@ class Sized:
     def fits_broadcast(self) -> bool:
         return self.bytes <= broadcast_limit(self.frame.sparkSession)
 
+    def bounding(self, smaller: DataFrame) -> "Sized":
+        """Lend these figures, as upper bounds, to a table that cannot be larger than this one."""
+        return replace(self, frame=smaller)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application ends."""
@@ -43,10 +47,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folders[root]}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> Sized:
-    """Compute a table once, store it, and measure it while it is being written."""
-    path, size = scratch_path(frame.sparkSession, "table"), Observation()
-    stored = store(frame.observe(size, *_size_measures(frame)), path)
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute a table once and return the stored copy."""
+    return store(frame, scratch_path(frame.sparkSession, "table"))
+
+
+def materialize_sized(frame: DataFrame) -> Sized:
+    """``materialize`` a table, measuring it while it is being written."""
+    size = Observation()
+    stored = materialize(frame.observe(size, *_size_measures(frame)))
     return Sized(stored, **size.get)
 
 

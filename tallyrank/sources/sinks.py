@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyrank.functions.text import format_record
 from tallyrank.settings import shuffle_partitions
@@ -48,7 +49,9 @@ def write_single_csv(rows: DataFrame, path: str, order: Sequence[Column | str])
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = False
+) -> DataFrame:
     """Read what ``write_single_csv`` wrote. Text comes back empty rather than null.
 
     Set ``line_breaks`` if values may hold them. The file can then no longer be read in parallel.

@@ -4,6 +4,9 @@ A run writes a fresh folder and then creates an empty marker of the same name un
 Readers follow the markers only. So a stopped run is invisible, a repeated run is recognised by its
 label, and nothing is ever renamed or overwritten, which makes the scheme safe on object stores.
 One writer at a time is assumed.
+
+Old runs are never deleted here. Where only the latest run is read, a retention job may remove the
+older folders and their markers.
 """
 
 import re
@@ -17,6 +20,10 @@ from tallyrank.sources.filesystem import HadoopPath
 
 MAIN_PART = "rows"
 
+_LABEL = "[A-Za-z0-9_-]+"
+# The number of the run, its label, and a random part that tells its attempts apart.
+_RUN_NAME = rf"[0-9]{{10}}\.{_LABEL}\.[0-9a-f]{{32}}"
+
 
 class VersionedTable:
     """The runs committed under ``root``. A run may hold several named parts, each a table."""
@@ -27,7 +34,7 @@ class VersionedTable:
 
     def runs(self) -> dict[str, str]:
         """The folder of each committed run by its label, oldest first."""
-        names = HadoopPath(self.spark, f"{self.root}/_commits").names()
+        names = HadoopPath(self.spark, f"{self.root}/_commits").names(_RUN_NAME)
         return {name.split(".")[1]: f"{self.root}/{name}" for name in names}
 
     def read(self, part: str = MAIN_PART) -> DataFrame:
@@ -41,12 +48,13 @@ class VersionedTable:
     @contextmanager
     def new_run(self, label: str) -> Iterator[str]:
         """Give a folder to write parts into, and commit it if the block ends without an error."""
-        if not re.fullmatch(r"[\w-]+", label, re.ASCII):
+        if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a run label holds only letters, digits, _ and -, got {label!r}")
         runs = self.runs()
         if label in runs:
             raise ValueError(f"run {label} is already committed to {self.root}")
-        name = f"{len(runs):010d}.{label}.{uuid.uuid4().hex}"
+        number = int(_last(runs).rpartition("/")[2].partition(".")[0]) + 1 if runs else 0
+        name = f"{number:010d}.{label}.{uuid.uuid4().hex}"
         yield f"{self.root}/{name}"
         if self.runs() != runs:
             raise RuntimeError(f"another writer changed {self.root} during run {label}")
@@ -66,7 +74,7 @@ class VersionedTable:
         if label in runs:
             return False
         if runs:
-            latest = f"{list(runs.values())[-1]}/{MAIN_PART}"
+            latest = f"{_last(runs)}/{MAIN_PART}"
             rows = rows.union(rows.sparkSession.read.schema(rows.schema).parquet(latest))
         self.publish(label, reduce(rows))
         return True
@@ -76,3 +84,7 @@ class VersionedTable:
         if not runs:
             raise FileNotFoundError(f"no run has been committed to {self.root}")
         return [f"{folder}/{part}" for folder in runs.values()]
+
+
+def _last(runs: dict[str, str]) -> str:
+    return next(reversed(runs.values()))

@@ -1,15 +1,12 @@
 """Alerts over a stream of revisions."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrank.operators.skew import join_lookup
+from tallyrank.operators.skew import join_lookup, lane
 from tallyrank.operators.tables import above_threshold
-from tallyrank.operators.top_n import first_per_group
 from tallyrank.records import THRESHOLD
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.scratch import materialize_sized
 from tallyrank.sources.versions import VersionedTable
 from tallyrank.streaming.runner import commit_to
 
@@ -26,26 +23,25 @@ def start_threshold_watch(
     Places that ``places`` has above it already raise none. An alert is never repeated or cancelled.
     Read the alerts with ``alerts.read_all()``.
     """
+    register = places.selectExpr("place_id", "population AS registered_population")
 
-    def raise_alerts(label: str, arrived: DataFrame) -> None:
-        reported = materialize(first_per_group(arrived, ["place_id"], ["revision_id"]))
-        ids = replace(reported, frame=reported.frame.select("place_id"))
-
-        def of_reported(table: DataFrame) -> DataFrame:
-            """Narrow a large table first, so that a small micro-batch does not shuffle it."""
-            return join_lookup(table, ids, ["place_id"], "left_semi")
-
-        fresh = reported.frame
-        if alerts.runs():
-            fresh = fresh.join(of_reported(alerts.read_all()), "place_id", "left_anti")
-        register = places.selectExpr("place_id", "population AS registered_population")
+    def raise_alerts(label: str, first_reports: DataFrame) -> None:
+        reported = materialize_sized(first_reports)
+        # The register is narrowed first, so that a small micro-batch does not shuffle it.
+        ids = reported.bounding(reported.frame.select("place_id"))
+        concerned = join_lookup(register, ids, ["place_id"], "left_semi")
         alerts.publish(
             label,
-            fresh.join(of_reported(register), "place_id", "left")
+            reported.frame.join(concerned, "place_id", "left")
             .where(f"registered_population IS NULL OR registered_population <= {threshold}")
             .select("place_id", "registered_population", "revision_id", "population"),
         )
 
-    large = above_threshold(revisions.where("NOT withdrawn"), threshold=threshold)
-    stream = large.select("place_id", "revision_id", "population")
-    return [commit_to(stream, alerts, raise_alerts, interval)]
+    first_reports = (
+        above_threshold(revisions.where("NOT withdrawn"), threshold=threshold)
+        .select("place_id", "revision_id", "population", lane().alias("lane"))
+        # A very busy place is thinned out lane by lane before its revisions meet in one task.
+        .dropDuplicates(["place_id", "lane"])
+        .dropDuplicates(["place_id"])
+    )
+    return [commit_to(first_reports, alerts, raise_alerts, interval)]

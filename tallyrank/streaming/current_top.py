@@ -70,7 +70,7 @@ class _Lists:
 
     def _refill(self, reserve: DataFrame, changes: DataFrame) -> DataFrame:
         """Rebuild the reserves that can no longer fill their list."""
-        stored = materialize(reserve).frame
+        stored = materialize(reserve)
         short = measure(stored.where(f"fence AND pos <= {self._n}").select("state"))
         if short.rows == 0:
             return stored

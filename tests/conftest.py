@@ -51,3 +51,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up_tables.write({}, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def data_dir(request):
+    """Run a test on the sample tables, on the awkward ones and on empty ones."""
+    return request.getfixturevalue(request.param)

@@ -160,9 +160,7 @@ def test_the_command_line_starts_its_own_session(inbox, output):
     assert "number_errors: 2; format_errors: 1; successful_records: 7" in finished.stdout
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_by_name_writes_a_hundred_per_state_in_eight_files(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_job_by_name_writes_a_hundred_per_state_in_eight_files(spark, data_dir):
     written = grouped(job_by_name(spark, data_dir).orderBy("pos").collect(), lambda row: row.state)
     parsed = grouped(run_sql(data_dir, PARSE_MIN_FIELDS_SQL)[1], lambda row: row[1])
     assert written.keys() == parsed.keys()

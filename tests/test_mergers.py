@@ -6,7 +6,7 @@ from tests.support import LONG_MAX, PLACE_SCHEMA, table
 NOTICE_SCHEMA = "place_id bigint, into_place_id bigint, filed_on date"
 
 
-def test_long_chains_end_and_circles_do_not(spark):
+def test_long_chains_end_and_circles_do_not(spark, either_join):
     chain = {i: i + 1 for i in range(3000)}
     circle = {5000 + i: 5000 + (i + 1) % 64 for i in range(64)}
     tail = {4000 + i: 4001 + i for i in range(1000)}

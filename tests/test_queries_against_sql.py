@@ -17,6 +17,7 @@ QUERIES_WITH_LOOKUPS = [
     parsing.parse_other_delimiters,
     quality.batch_quality_gate,
     ranking.top_ranks_per_group,
+    reports.audit_merger_notices,
     reports.largest_places_to_half,
     reports.rank_after_mergers,
     reports.rank_size_fit,
@@ -24,7 +25,6 @@ QUERIES_WITH_LOOKUPS = [
     stored.apply_revisions,
     stored.upsert_validated_lines,
     streams.stream_current_top_n,
-    streams.stream_threshold_watch,
 ]
 
 

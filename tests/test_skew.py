@@ -2,7 +2,7 @@ import pytest
 
 from tallyrank.operators.skew import hot_keys, join_lookup
 from tallyrank.settings import broadcast_limit, overridden
-from tallyrank.sources.scratch import materialize, may_fit_broadcast, measure, scratch_path
+from tallyrank.sources.scratch import materialize_sized, may_fit_broadcast, measure, scratch_path
 from tests.support import bag, largest_partition, physical_plan, table
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -44,13 +44,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, lookup):
     with overridden(spark, BROADCAST_SETTING, str(lookup.bytes)):
         assert "BroadcastHashJoin" in physical_plan(join_lookup(rows, lookup, ["key"]))
     with overridden(spark, BROADCAST_SETTING, str(lookup.bytes - 1)):
-        stored = materialize(lookup.frame)
+        stored = materialize_sized(lookup.frame)
         assert "BroadcastHashJoin" not in physical_plan(join_lookup(rows, stored, ["key"]))
 
 
 def test_sizes_count_text_and_lists_uncompressed(spark):
     rows = spark.range(100).selectExpr("repeat('x', 1000) text", "array(repeat('y', 500)) list")
-    stored, measured = materialize(rows), measure(rows)
+    stored, measured = materialize_sized(rows), measure(rows)
     assert (stored.rows, stored.bytes) == (measured.rows, measured.bytes)
     assert stored.rows == 100
     assert 150_000 < stored.bytes < 160_000

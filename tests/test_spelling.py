@@ -4,9 +4,9 @@ from collections import Counter
 import pytest
 
 from tallyrank.operators.spelling import unknown_states
-from tallyrank.plans import quality
+from tallyrank.plans import quality, ranking
 from tallyrank.plans.line_sql import STRICT_LINES_SQL
-from tests.support import bag, run_sql, table
+from tests.support import bag, grouped, run_sql, table
 
 
 def edit_distance(a, b):
@@ -39,10 +39,22 @@ def test_no_close_name_is_missed(spark, max_edits):
     assert bag(found) == bag(compare_every_pair(states, official, max_edits))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_unknown_states_of_valid_lines(spark, request, either_join, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_unknown_states_of_valid_lines(spark, either_join, data_dir):
     _, states = run_sql(data_dir, f"WITH {STRICT_LINES_SQL} SELECT state FROM valid")
     _, official = run_sql(data_dir, "SELECT state FROM state_divisions")
     expected = compare_every_pair([row[0] for row in states], [row[0] for row in official])
     assert bag(quality.unknown_states(spark, data_dir)) == bag(expected)
+
+
+def test_top_lists_take_in_the_records_of_misspelt_states(spark, data_dir):
+    select = "SELECT line_id, state, locality, population FROM valid"
+    _, records = run_sql(data_dir, f"WITH {STRICT_LINES_SQL} {select} ORDER BY 4 DESC, line_id")
+    _, official = run_sql(data_dir, "SELECT state FROM state_divisions")
+    unknown = compare_every_pair([row[1] for row in records], [row[0] for row in official])
+    meant = {state: suggestion for state, _, suggestion, _ in unknown if suggestion}
+    expected = [
+        (state, pos, *record)
+        for state, group in grouped(records, lambda row: meant.get(row[1], row[1])).items()
+        for pos, record in enumerate(group[:5], 1)
+    ]
+    assert bag(ranking.top_n_corrected_states(spark, data_dir)) == bag(expected)

@@ -95,9 +95,7 @@ def test_each_malformed_sequence_becomes_one_replacement_character(spark, tmp_pa
     assert bag(read_lines(spark, str(tmp_path))) == bag(expected_lines([("noise", noise)]))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_file_queries_equal_reading_the_archive_directly(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_file_queries_equal_reading_the_archive_directly(spark, data_dir):
     _, files = run_sql(data_dir, "SELECT file_name, file_bytes FROM population_files")
     assert bag(scan_text_lines(spark, data_dir)) == bag(expected_lines(files))
     assert bag(load_delivered_files(spark, data_dir)) == bag(expected_ledger(files))

@@ -84,8 +84,8 @@ def test_top_ranks_with_hot_and_tiny_groups(spark, either_join, operator):
 def test_a_flood_of_ties_is_never_gathered_in_one_task(spark):
     copies = spark.range(0, 64_000, numPartitions=32).selectExpr("'A' AS state", "9 AS population")
     leading = shortlist(copies, ["state"], "population", 2)
-    per_file = leading.frame.groupBy("_metadata.file_name").count().collect()
-    assert leading.rows == 64_000
+    per_file = leading.groupBy("_metadata.file_name").count().collect()
+    assert leading.count() == 64_000
     assert max(row["count"] for row in per_file) < 64_000 / 3
 
 
