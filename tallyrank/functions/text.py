@@ -23,7 +23,10 @@ def as_column(column: Column | str) -> Column:
 
 def trim_blanks(text: Column | str) -> Column:
     """Strip every character up to U+0020 from both ends. Unicode spaces stay."""
-    return F.btrim(text, F.lit(_BLANKS))
+    text = as_column(text)
+    # Most text needs no trimming, and a look at its two end bytes is far cheaper than btrim.
+    bare = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= b"!")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(_BLANKS)))
 
 
 def parse_long(text: Column | str) -> Column:

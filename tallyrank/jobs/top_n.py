@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyrank.operators.ordering import secondary_sort
+from tallyrank.operators.layout import secondary_sort_of_small_groups
 from tallyrank.operators.parsing import MIN_FIELDS, parse
 from tallyrank.operators.top_n import largest_first, top_n
 from tallyrank.records import RECORD, TOP_COUNT
@@ -34,7 +34,7 @@ def run_top_n(
     HadoopPath(spark, output_path).require_absent()
     records = parse(read_lines(spark, input_path), MIN_FIELDS).select(*RECORD)
     leaders = top_n(records, ["state"], largest_first("population", "locality"), top_count)
-    laid_out = secondary_sort(leaders, ["state"], ["pos"], partitions)
+    laid_out = secondary_sort_of_small_groups(leaders, ["state"], ["pos"], partitions)
     write_text(laid_out.drop("pos"), output_path, SEPARATOR)
 
 

@@ -1,0 +1,62 @@
+"""Secondary sort: rows laid out for writing, each group adjacent and in order in one partition."""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from tallyrank.operators.top_n import Order
+from tallyrank.sources.filesystem import HadoopPath
+from tallyrank.sources.scratch import scratch_path
+from tallyrank.sources.sinks import write_sorted
+
+
+def secondary_sort(rows: DataFrame, by: Sequence[str], order: Order, partitions: int) -> DataFrame:
+    """Lay out groups of any size in a given number of partitions.
+
+    However few the partitions and however large a group, the sorting is shared by the whole
+    cluster, which stores the rows as even, consecutive slices. A partition then only streams its
+    slices one after another, in constant memory and without a shuffle. The executors need to reach
+    the checkpoint folder through PyArrow.
+    """
+    _require_partitions(partitions)
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "slices")
+    assigned = rows.withColumn("__partition", F.pmod(F.hash(*by), F.lit(partitions)))
+    stored = write_sorted(assigned, folder, ["__partition", *by, *order])
+    schema = stored.drop("__partition").schema
+    uri, arrow_schema = HadoopPath(spark, folder).arrow_uri(), to_arrow_schema(schema)
+
+    def stream_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(uri)
+        for share in (row for batch in batches for row in batch.to_pylist()):
+            with pq.ParquetFile(f"{root}/{share['slice']}", filesystem=storage) as source:
+                for chunk in source.iter_batches(use_threads=False):
+                    own = chunk.filter(pc.equal(chunk["__partition"], share["__partition"]))
+                    yield own.drop_columns("__partition").cast(arrow_schema)
+
+    return (
+        stored.selectExpr("__partition", "_metadata.file_name AS slice")
+        .distinct()
+        .repartitionById(partitions, "__partition")
+        .sortWithinPartitions("slice")
+        .mapInArrow(stream_slices, schema)
+    )
+
+
+def secondary_sort_of_small_groups(
+    rows: DataFrame, by: Sequence[str], order: Order, partitions: int
+) -> DataFrame:
+    """``secondary_sort`` in one shuffle, for reduced results that each partition can sort alone."""
+    _require_partitions(partitions)
+    return rows.repartition(partitions, *by).sortWithinPartitions(*by, *order)
+
+
+def _require_partitions(partitions: int) -> None:
+    if partitions < 1:
+        raise ValueError(f"at least one partition is needed, got {partitions}")

@@ -19,17 +19,6 @@ from tallyrank.sources.scratch import materialize, materialize_sized, scratch_pa
 from tallyrank.sources.sinks import in_ranges, write_sorted
 
 
-def secondary_sort(rows: DataFrame, by: Sequence[str], order: Order, partitions: int) -> DataFrame:
-    """Lay rows out for writing: each group adjacent in one of ``partitions``, in ``order``.
-
-    A group that has to lie in one file has one writer, whose sort spills to disk. Where a group
-    may span neighbouring files, ``write_sorted`` shares it among many.
-    """
-    if partitions < 1:
-        raise ValueError(f"at least one partition is needed, got {partitions}")
-    return rows.repartition(partitions, *by).sortWithinPartitions(*by, *order)
-
-
 def with_position(rows: DataFrame, by: Sequence[str], order: Order, pos: str = "pos") -> DataFrame:
     """Number all rows from 1 in ``order``, within each group or, with no ``by``, overall."""
     stored = write_sorted(rows, scratch_path(rows.sparkSession, "sorted"), [*by, *order])

@@ -6,7 +6,7 @@ from tallyrank import cli
 from tallyrank.jobs.report import run_report
 from tallyrank.jobs.top_n import read_top_n, run_top_n
 from tallyrank.jobs.validate import run_validate
-from tallyrank.operators import ordering
+from tallyrank.operators import layout, ordering
 from tallyrank.operators.parsing import MIN_FIELDS, STRICT, parse
 from tallyrank.operators.tables import above_threshold
 from tallyrank.operators.top_n import largest_first
@@ -107,7 +107,7 @@ FROM (FROM ({JOB_TOP_N_SQL})
 
 
 def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all valid records by state, then largest first, and number them as they were stored."""
+    """Export all valid records by state, then largest first, and number them as stored."""
     records = parse(read_table(spark, data_dir, "population_lines"), STRICT).select(*RECORD)
     order = ["state", *largest_first("population", "locality")]
     export = sinks.write_sorted(records, scratch_path(spark, "export"), order)
@@ -125,7 +125,7 @@ FROM valid
 def secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out all records in eight files, each state in one and largest first, and read them."""
     records = parse(read_table(spark, data_dir, "population_lines"), MIN_FIELDS).select(*RECORD)
-    laid_out = ordering.secondary_sort(records, ["state"], largest_first("population"), 8)
+    laid_out = layout.secondary_sort(records, ["state"], largest_first("population"), 8)
     stored = sinks.store(laid_out, scratch_path(spark, "by-state"))
     located = ordering.with_stored_position(
         stored.withColumn("file_no", sinks.file_number()), ["state"]

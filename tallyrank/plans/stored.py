@@ -44,10 +44,8 @@ QUALIFY pos <= 5
 def upsert_validated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest population of each locality, from two runs: earlier arrivals, then later ones."""
     lines = read_table(spark, data_dir, "population_lines")
-    arrival_day = F.expr("unix_date(date(received_at))")
-    middle = lines.agg(F.avg(arrival_day)).first()[0] or 0
-    midnight = F.expr(f"CAST(date_from_unix_date({round(middle)}) AS TIMESTAMP_NTZ)")
-    early = F.col("received_at") < midnight
+    halfway = "string(min(received_at) + (max(received_at) - min(received_at)) / 2)"
+    early = F.col("received_at") < F.lit(lines.selectExpr(halfway).first()[0]).cast("timestamp_ntz")
 
     table = VersionedTable(spark, scratch_path(spark, "latest"))
     upsert.upsert_lines(table, "earlier", lines.where(early))

@@ -14,9 +14,9 @@ class HadoopPath:
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(given)
 
-    def uri(self) -> str:
-        """The absolute, percent-encoded form of the path, with its scheme."""
-        return self._path.toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The absolute address by which PyArrow reaches the path from an executor."""
+        return re.sub(r"^s3a:", "s3:", self._path.toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -81,7 +81,7 @@ def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def file_number() -> Column:
     """The number of the part file that a row is read from, from 0."""
-    return F.expr("CAST(split(_metadata.file_name, '-', 3)[1] AS INT)")
+    return F.expr("int(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1))")
 
 
 def write_with_quarantine(

@@ -52,7 +52,7 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     """
     target = HadoopPath(archive.sparkSession, folder)
     target.make_folder()
-    uri = re.sub(r"^s3a:", "s3:", target.uri())
+    uri = target.arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(uri)

@@ -1,4 +1,4 @@
-"""Small tables made up for the tests, full of nulls, ties, hot keys and deliberately broken text."""
+"""Small tables made up for the tests, with nulls, ties, hot keys and deliberately broken text."""
 
 import gzip
 import math
@@ -42,8 +42,8 @@ COLUMNS = {
 OFFICIAL = {"Alder": "North", "Birch": "North", "Cedar": "South", "Öre": "South", "Yew": "East"}
 STATES = ["Alder"] * 8 + ["Birch", "Birch", "Cedar", "Öre", "alder", "Alder ", " Birch", "", "N/A"]
 LOCALITIES = [
-    *("a", "b", "c", "B", "", " ", " a", "a\t", "é", "é", "￮", "😀", "null"),
-    *("#x", "a\\", 'q"', '"a\\"', "\\\"\\", "a\x00b", " ", "\x85", "a;b", "\xa0"),
+    *("a", "b", "c", "B", "", " ", " a", "a\t", "é", "e\u0301", "\uffee", "😀", "null"),
+    *("#x", "a\\", 'q"', '"a\\"', "\\\"\\", "a\x00b", "\u2028", "\x85", "a;b", "\xa0"),
 ]
 NUMBERS = [0, 1, 2, 7, 7, 10, 50, 50, 999, -3, 999_999, 1_000_000, 5_000_000_000]
 EXTREMES = [LONG_MAX, LONG_MAX - 1, LONG_MIN]

@@ -54,7 +54,7 @@ def test_distinct_counts_empty_text_but_not_null(spark):
     rows = spark.range(600_000).selectExpr(
         "id < 9 AS few", "IF(id < 9, get(array('', 'a'), int(id % 3)), string(id % 200000)) AS name"
     )
-    found = {row.few: row.n for row in sketches.approx_distinct(rows, ["few"], "name", "n").collect()}
+    found = dict(sketches.approx_distinct(rows, ["few"], "name", "n").select("few", "n").collect())
     assert found == {True: 2, False: pytest.approx(200_000, rel=0.03)}
 
 

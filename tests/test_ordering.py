@@ -28,7 +28,8 @@ def places(spark, request):
 @pytest.mark.parametrize("by", GROUPINGS, ids=str)
 def test_with_position(places, by):
     order = largest_first("population", "place_id")
-    expected = places.withColumn("pos", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    window = Window.partitionBy(*by).orderBy(*order)
+    expected = places.withColumn("pos", F.row_number().over(window))
     assert bag(ordering.with_position(places, by, order)) == bag(expected)
 
 

@@ -129,5 +129,6 @@ def test_check_schema_takes_names_and_types_from_the_caller(spark):
 
 
 def test_row_counts_include_repeats_nulls_and_empty_tables(spark):
-    tables = {"pairs": table(spark, "a string, b string", [(None, None)] * 2), "none": spark.range(0)}
+    pairs = table(spark, "a string, b string", [(None, None)] * 2)
+    tables = {"pairs": pairs, "none": spark.range(0)}
     assert dict(row_counts(tables).collect()) == {"pairs": 2, "none": 0}

@@ -23,7 +23,8 @@ def compare_every_pair(states, official, max_edits=2):
     for state, count in Counter(states).items():
         if state not in official:
             edits, name = min((edit_distance(state.lower(), o.lower()), o) for o in official)
-            expected.append((state, count, *((name, edits) if edits <= max_edits else (None, None))))
+            suggestion = (name, edits) if edits <= max_edits else (None, None)
+            expected.append((state, count, *suggestion))
     return expected
 
 

@@ -17,7 +17,7 @@ ARCHIVE_SCHEMA = "file_name string, file_bytes binary"
 # Deliveries made up for the test; some are deliberately mis-encoded or oddly named.
 FILES = {
     "endings.csv": b"A,lf,1\nA,crlf,2\r\nA,cr,3\r\r\nA,last,4",
-    "not endings.csv": "A,a\x0bb\x0cc\x85d e,5\n".encode(),
+    "not endings.csv": "A,a\x0bb\x0cc\x85d\u2028e,5\n".encode(),
     "marked.csv": b"\xef\xbb\xbf\xef\xbb\xbfA,x,6\n\xef\xbb\xbfshort\n",
     "marked.csv.gz": gzip.compress(b"\xef\xbb\xbfA,x,7\n") + gzip.compress(b"A,x,(n/a)\n"),
     "mark only.csv": b"\xef\xbb\xbf",
@@ -40,7 +40,7 @@ def lines_by_file(files):
     for name, content in files:
         if not name.startswith(("_", ".")):
             content = gzip.decompress(content) if name.endswith(".gz") else content
-            lines = re.split("\r\n|\n|\r", content.decode(errors="replace").removeprefix("﻿"))
+            lines = re.split("\r\n|\n|\r", content.decode(errors="replace").removeprefix("\ufeff"))
             found[name] = lines if lines[-1] else lines[:-1]
     return found
 
@@ -116,6 +116,6 @@ def test_each_file_is_loaded_once_across_runs_and_crashes(spark, tmp_path):
     assert bag(load.loaded_files(store)) == bag(expected_ledger(FILES.items()))
     assert sorted(row.population for row in load.loaded_records(store).collect()) == [*range(1, 11)]
     assert sorted(load.loaded_rejects(store).collect()) == [
-        ("marked.csv", "format_error", "﻿short"),
+        ("marked.csv", "format_error", "\ufeffshort"),
         ("marked.csv.gz", "number_error", "A,x,(n/a)"),
     ]

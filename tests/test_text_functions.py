@@ -16,8 +16,8 @@ def short_lines(alphabet):
 
 
 def test_trim_blanks_strips_control_characters_but_not_unicode_spaces(spark):
-    lines = ["\x00\t a b \x1f", "\xa0a ", " \t ", "\x7fa", None]
-    expected = ["a b", "\xa0a ", "", "\x7fa", None]
+    lines = ["\x00\t a b \x1f", "\xa0a\u2003", " \t ", "\x7fa", None]
+    expected = ["a b", "\xa0a\u2003", "", "\x7fa", None]
     assert evaluate(spark, text.trim_blanks("line"), lines) == expected
 
 
