@@ -1,14 +1,20 @@
-"""The command line: start the validation, report or top-N job by name."""
+"""The command line: start a job by name."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
+from contextlib import suppress
+from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyrank.jobs.load import load_new_files
 from tallyrank.jobs.report import run_report
 from tallyrank.jobs.top_n import run_top_n
 from tallyrank.jobs.validate import run_validate
 from tallyrank.records import TOP_COUNT
+from tallyrank.sources.filesystem import HadoopPath
+from tallyrank.sources.versions import VersionedTable
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -41,29 +47,51 @@ def _sort(spark: SparkSession, args: argparse.Namespace) -> None:
     run_top_n(spark, args.input, args.output, args.partitions, args.top_count)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(f"loaded {load_new_files(VersionedTable(spark, args.output), args.input)} files")
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    HadoopPath(spark, args.output).require_absent()
+    args.query(spark, args.input).write.parquet(args.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyrank", description=__doc__, allow_abbrev=False)
     jobs = parser.add_subparsers(dest="job", required=True)
 
-    def add_job(name: str, alias: str, summary: str) -> argparse.ArgumentParser:
-        job = jobs.add_parser(name, aliases=[alias], help=summary, allow_abbrev=False)
-        job.add_argument("-i", "--input", required=True, help="text file, folder or pattern")
-        job.add_argument("-o", "--output", required=True, help="folder to create")
+    def add_job(run: Callable, *names: str, summary: str) -> argparse.ArgumentParser:
+        job = jobs.add_parser(
+            names[0], aliases=names[1:], help=summary, description=summary, allow_abbrev=False
+        )
+        job.add_argument("-i", "--input", required=True, help="file or folder to read")
+        job.add_argument("-o", "--output", required=True, help="folder to write")
         job.add_argument("-m", "--master", help="Spark master (default: that of spark-submit)")
         job.add_argument("-n", "--name", help="application name")
+        job.set_defaults(run=run)
         return job
 
-    validate = add_job("validate", "simple", "write the valid records and print quality counters")
-    validate.set_defaults(run=_validate)
-    report = add_job("report", "spark", "write each state's two highest population ranks as CSV")
-    report.set_defaults(run=_report)
-    sort = add_job("sort", "top-n", "write each state's largest records as text")
+    add_job(_validate, "validate", "simple", summary="write the valid records and count errors")
+    add_job(_report, "report", "spark", summary="write each state's two highest ranks as CSV")
+    sort = add_job(_sort, "sort", "top-n", summary="write each state's largest records as text")
     sort.add_argument("-p", "--partitions", type=_positive, default=1, help="most files to write")
     sort.add_argument("-t", "--top-count", type=_positive, default=TOP_COUNT, help="list length")
-    sort.set_defaults(run=_sort)
+    add_job(_load, "load", summary="validate the files that are not loaded yet into a stored table")
+    query = add_job(_query, "query", summary="write a query over a folder of tables as Parquet")
+    query.add_argument("query", type=_ready_made_query, help="such as reports.state_summary")
     return parser
 
 
+def _ready_made_query(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, name = text.partition(".")
+    with suppress(ModuleNotFoundError, AttributeError, TypeError):
+        query = getattr(import_module(f"tallyrank.plans.{module}"), name)
+        found = inspect.signature(query)
+        if list(found.parameters) == ["spark", "data_dir"] and found.return_annotation is DataFrame:
+            return query
+    raise argparse.ArgumentTypeError(f"tallyrank.plans has no query {text!r}")
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise argparse.ArgumentTypeError(f"{text!r} is not a positive integer")

@@ -6,8 +6,8 @@ from tallyrank.operators.parsing import PADDED, parse
 from tallyrank.operators.summaries import preview
 from tallyrank.operators.top_n import largest_first, shortlist, top_ranks_of_stored
 from tallyrank.records import PREVIEW_ROWS, RECORD, THRESHOLD, TOP_RANKS
+from tallyrank.sources.csv_files import write_single_csv
 from tallyrank.sources.filesystem import HadoopPath
-from tallyrank.sources.sinks import write_single_csv
 from tallyrank.sources.text_files import read_lines
 
 TABLE_NAME = "population"

@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyrank.operators.layout import secondary_sort_of_small_groups
 from tallyrank.operators.parsing import MIN_FIELDS, parse
-from tallyrank.operators.top_n import largest_first, top_n
+from tallyrank.operators.top_n import contenders, largest_n
 from tallyrank.records import RECORD, TOP_COUNT
 from tallyrank.sources.filesystem import HadoopPath
+from tallyrank.sources.layout import sort_in_place
 from tallyrank.sources.scratch import materialize
 from tallyrank.sources.sinks import file_number, write_text
 from tallyrank.sources.text_files import read_lines
@@ -33,8 +33,8 @@ def run_top_n(
     """
     HadoopPath(spark, output_path).require_absent()
     records = parse(read_lines(spark, input_path), MIN_FIELDS).select(*RECORD)
-    leaders = top_n(records, ["state"], largest_first("population", "locality"), top_count)
-    laid_out = secondary_sort_of_small_groups(leaders, ["state"], ["pos"], partitions)
+    leaders = largest_n(records, ["state"], "population", "locality", n=top_count)
+    laid_out = sort_in_place(leaders, ["state"], ["pos"], partitions)
     write_text(laid_out.drop("pos"), output_path, SEPARATOR)
 
 
@@ -60,7 +60,7 @@ def read_top_n(spark: SparkSession, path: str) -> DataFrame:
 def top_lines(records: DataFrame, top_count: int = TOP_COUNT) -> DataFrame:
     """The largest records of each state. Ties go to the lower ``line_id``."""
     candidates = records.select("line_id", *RECORD)
-    leaders = top_n(candidates, ["state"], largest_first("population", "line_id"), top_count)
+    leaders = largest_n(candidates, ["state"], "population", "line_id", n=top_count)
     return leaders.select("state", "pos", "line_id", "locality", "population")
 
 
@@ -73,8 +73,10 @@ def add_month(
     its ``run_month``. Months must be added in order, as each list builds on the one before.
     """
     first_day = month.replace(day=1)
-    received = lines.where(f"{_MONTH_RECEIVED} = DATE '{first_day}'")
-    return _merge_month(lists, parse(received, MIN_FIELDS), first_day, top_count)
+    records = parse(lines.where(f"{_MONTH_RECEIVED} = DATE '{first_day}'"), MIN_FIELDS)
+    if lists.runs():
+        records = contenders(records, lists.read(), ["state"], "population", top_count)
+    return _merge_month(lists, records, first_day, top_count)
 
 
 def add_new_months(lists: VersionedTable, lines: DataFrame, top_count: int = TOP_COUNT) -> None:
@@ -89,8 +91,7 @@ def add_new_months(lists: VersionedTable, lines: DataFrame, top_count: int = TOP
     if not due:
         return
     records = parse(dated.where(F.col("month").isin(due)), MIN_FIELDS)
-    order = largest_first("population", "line_id")
-    leaders = top_n(records, ["state", "month"], order, top_count)
+    leaders = largest_n(records, ["state", "month"], "population", "line_id", n=top_count)
     stored = materialize(leaders.select("month", "line_id", *RECORD))
     for month in due:
         _merge_month(lists, stored.where(f"month = DATE '{month}'"), month, top_count)

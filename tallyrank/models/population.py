@@ -25,6 +25,11 @@ _BASIS = """
 _LOG_MEASURE = """
     CASE basis WHEN 'dwellings' THEN ln(dwellings) WHEN 'land' THEN ln(land_km2) ELSE 0 END AS x
 """
+# Least squares would chase gross slips, so absurd household sizes are not learnt from.
+_LOG_POPULATION = """
+    IF(population > 0 AND (basis != 'dwellings' OR population / exp(x) BETWEEN 0.1 AND 100),
+       ln(population), NULL) AS y
+"""
 _SUMS = {"n": "1", "sx": "x", "sy": "y", "sxx": "x * x", "sxy": "x * y"}
 
 
@@ -57,7 +62,7 @@ def _fit(described: DataFrame) -> DataFrame:
     """The ``intercept`` and ``slope`` of each state and basis, for each held-out fold."""
     sums = [F.expr(f"sum(IF(y IS NULL, 0, {term})) AS {name}") for name, term in _SUMS.items()]
     per_fold = (
-        described.selectExpr("*", "IF(population > 0, ln(population), NULL) AS y")
+        described.selectExpr("*", _LOG_POPULATION)
         .groupBy("state", "basis", "fold")
         .agg(*sums)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.operators.localities import highest_per_locality, top_localities
-from tallyrank.operators.top_n import largest_first, top_n
+from tallyrank.operators.top_n import largest_n
 from tallyrank.records import RECORD, TOP_COUNT
 
 _EDITION = ("state", "count_year")
@@ -59,4 +59,4 @@ def top_growth(counts: DataFrame, n: int = TOP_COUNT) -> DataFrame:
             "(population - earlier) / earlier AS growth",
         )
     )
-    return top_n(grown, _EDITION, largest_first("gain", "locality"), n)
+    return largest_n(grown, _EDITION, "gain", "locality", n=n)

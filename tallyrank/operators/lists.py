@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.operators.top_n import largest_first, top_n
+from tallyrank.operators.top_n import largest_n
 
 
 def flatten_sorted(
@@ -36,4 +36,4 @@ def merge_top_lists(
 ) -> DataFrame:
     """Pool the lists of each group and keep the ``n`` entries with the highest known ``value``."""
     pooled = rows.select(*by, F.inline(entries)).dropna(subset=[value])
-    return top_n(pooled, by, largest_first(value, tie_break), n)
+    return largest_n(pooled, by, value, tie_break, n=n)

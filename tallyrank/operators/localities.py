@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.operators.top_n import largest_first, top_n
+from tallyrank.operators.top_n import largest_n
 from tallyrank.records import RECORD, TOP_COUNT
 
 
@@ -34,4 +34,4 @@ def top_localities(
     records: DataFrame, by: Sequence[str] = ("state",), n: int = TOP_COUNT
 ) -> DataFrame:
     """The ``n`` largest localities of each group, each counted once at its highest population."""
-    return top_n(highest_per_locality(records, by), by, largest_first("population", "locality"), n)
+    return largest_n(highest_per_locality(records, by), by, "population", "locality", n=n)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.functions.text import format_record
 from tallyrank.operators.parsing import DETAILS, MIN_FIELDS, PADDED, POLICIES, Policy, read_fields
-from tallyrank.operators.top_n import largest_first, top_n
+from tallyrank.operators.top_n import largest_n
 from tallyrank.records import RECORD, TOP_COUNT
 
 # A line that all policies read alike: three fields, no padding and a short unsigned number.
@@ -57,16 +57,16 @@ def top_populations_by_policy(lines: DataFrame, n: int = TOP_COUNT) -> DataFrame
     )
 
     # Plain lines are ranked once, and only their leaders are copied to each policy.
-    order, names = largest_first("population"), [policy.name for policy in POLICIES]
+    names = [policy.name for policy in POLICIES]
     candidates = (
-        top_n(records, ["state", "only"], order, n)
+        largest_n(records, ["state", "only"], "population", n=n)
         .withColumn("policy", F.explode(F.lit(names)))
         .where("only IS NULL OR only = policy")
         .drop("pos", "only")
     )
     columns = [f"max(IF(policy = '{name}', population, NULL)) {name}_population" for name in names]
     columns.append(f"count(*) = {len(names)} AND min(population) = max(population) AS agree")
-    leaders = top_n(candidates, ["state", "policy"], order, n)
+    leaders = largest_n(candidates, ["state", "policy"], "population", n=n)
     return leaders.groupBy("state", "pos").agg(*map(F.expr, columns))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators.parsing import classify, rejected_lines
 from tallyrank.operators.skew import join_on
-from tallyrank.operators.top_n import largest_first, top_n
+from tallyrank.operators.top_n import largest_n, top_n
 from tallyrank.records import BLANK, FORMAT_ERROR, NUMBER_ERROR, OK, TOP_COUNT
 from tallyrank.sources.scratch import materialize
 
@@ -60,7 +60,7 @@ def worst_batches(lines: DataFrame, n: int = TOP_COUNT) -> DataFrame:
         .groupBy("sender", "batch_id")
         .agg(F.expr("count(*) AS bad_lines"), F.expr("min_by(line, line_id) AS example"))
     )
-    return top_n(batches, ["sender"], largest_first("bad_lines", "batch_id"), n)
+    return largest_n(batches, ["sender"], "bad_lines", "batch_id", n=n)
 
 
 def sample_rejected(lines: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyrank.functions.numbers import exact, exact_sum
 from tallyrank.operators.skew import join_lookup
 from tallyrank.operators.tables import above_threshold
-from tallyrank.operators.top_n import largest_first, shortlist, top_n, top_overall
+from tallyrank.operators.top_n import largest_first, largest_n, shortlist, top_overall
 from tallyrank.records import PREVIEW_ROWS, RECORD, THRESHOLD, TOP_COUNT
 from tallyrank.sources.scratch import materialize_sized
 
@@ -44,7 +44,7 @@ def top_n_with_rest(places: DataFrame, n: int = TOP_COUNT) -> DataFrame:
     Every row has its ``place_count``, ``residents`` and ``share`` of the state's residents.
     """
     inhabited = places.where("population > 0").select("state", "place_id", "population")
-    leaders = top_n(inhabited, ["state"], largest_first("population", "place_id"), n).select(
+    leaders = largest_n(inhabited, ["state"], "population", "place_id", n=n).select(
         "state", "pos", "place_id", F.expr("1L AS place_count"), exact("population").alias("amount")
     )
     totals = inhabited.groupBy("state").agg(
@@ -69,15 +69,14 @@ def top_n_rollup(places: DataFrame, divisions: DataFrame, n: int = TOP_COUNT) ->
     A place that leads a wider area also leads its state, so the wider lists are drawn from the
     state lists and the places are read once.
     """
-    order = largest_first("population", "place_id")
     known = places.where("population IS NOT NULL").select("place_id", *RECORD)
     areas = "stack(3, 'state', state, 'division', division, 'country', 'all') AS (area_kind, area)"
     candidates = (
-        top_n(known, ["state"], order, n)
+        largest_n(known, ["state"], "population", "place_id", n=n)
         .join(divisions, "state")
         .selectExpr(areas, "place_id", "locality", "population")
     )
-    return top_n(candidates, ["area_kind", "area"], order, n)
+    return largest_n(candidates, ["area_kind", "area"], "population", "place_id", n=n)
 
 
 def ties_at_cut(records: DataFrame, n: int = TOP_COUNT) -> DataFrame:
@@ -89,7 +88,7 @@ def ties_at_cut(records: DataFrame, n: int = TOP_COUNT) -> DataFrame:
     levels = leading.groupBy("state", "population").agg(F.expr("count(*) AS records_tied"))
     reached = F.sum("records_tied").over(Window.partitionBy("state").orderBy("pos"))
     return (
-        top_n(levels, ["state"], largest_first("population"), n)
+        largest_n(levels, ["state"], "population", n=n)
         .withColumn("reached", reached)
         .where(f"reached >= {n} AND reached - records_tied < {n}")
         .selectExpr(

@@ -4,10 +4,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tallyrank.operators.skew import hot_keys, join_lookup, join_on, lane
 from tallyrank.settings import overridden
-from tallyrank.sources.scratch import materialize, materialize_sized
+from tallyrank.sources.scratch import materialize, materialize_sized, measure
 
 Order = Sequence[Column | str]
 
@@ -42,6 +43,28 @@ def top_n(rows: DataFrame, by: Sequence[str], order: Order, n: int, pos: str = "
         return materialize(leaders)
 
 
+def largest_n(
+    rows: DataFrame, by: Sequence[str], value: str, *tie_breaks: str, n: int
+) -> DataFrame:
+    """``top_n`` in the order ``largest_first``, and quicker than that where groups are large."""
+    return top_n(_nearly_sorted(rows, by, value), by, largest_first(value, *tie_breaks), n)
+
+
+def contenders(
+    rows: DataFrame, leaders: DataFrame, by: Sequence[str], value: str, n: int
+) -> DataFrame:
+    """Leave out new rows that are too small to enter ``leaders``, a stored ``top_n`` by ``value``.
+
+    Once the lists are full that is nearly all of them, and they need not be sorted. If there are
+    too many lists to broadcast their last entries, the rows are returned as they are.
+    """
+    bars = measure(leaders.where(f"pos = {n}").select(*by, F.col(value).alias("__bar")))
+    if not bars.fits_broadcast:
+        return rows
+    marked = join_lookup(rows, bars, by, "left")
+    return marked.where(f"__bar IS NULL OR `{value}` >= __bar").drop("__bar")
+
+
 def first_per_group(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """The one row of each group that comes first in ``order``."""
     return top_n(rows, by, order, 1, pos="__first").drop("__first")
@@ -69,8 +92,8 @@ def shortlist(rows: DataFrame, by: Sequence[str], value: str, ranks: int) -> Dat
     No group is brought together, so this stays balanced however many rows tie.
     """
     _require_positive(ranks)
-    order = largest_first(value)
-    leaders = _cut_lanes(rows, by, order, ranks, F.dense_rank, F.spark_partition_id())
+    prepared, order = _nearly_sorted(rows, by, value), largest_first(value)
+    leaders = _cut_lanes(prepared, by, order, ranks, F.dense_rank, F.spark_partition_id())
     # Ties compress so well that merging partitions by their size would gather them in one task.
     with overridden(rows.sparkSession, _COALESCE_SETTING, "false"):
         return materialize(leaders)
@@ -117,6 +140,20 @@ def top_ranks_of_small_groups(
     return ranked_whole(small).unionByName(top_ranks(large, by, value, ranks))
 
 
+def _nearly_sorted(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Bring each partition close to the order that a window needs, which changes no result.
+
+    Sorting by a group and then a value compares whole rows. Sorting by one integer is a radix sort,
+    and leaves long ordered runs that the real sort merely merges. The two together take about half
+    the time of the real sort alone.
+    """
+    if not by or not isinstance(rows.schema[value].dataType, IntegralType):
+        return rows
+    group = F.shiftleft(F.xxhash64(*by), 40)
+    largest_lowest = F.expr(f"{2**40 - 1} - least(greatest(`{value}`, 0), {2**40 - 1})")
+    return rows.sortWithinPartitions(group + largest_lowest)
+
+
 def _cut(
     rows: DataFrame, by: Sequence[str], order: Order, n: int, rank: Callable[[], Column], name: str
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from tallyrank.models.population import estimate_populations, fill_unknown_popul
 from tallyrank.models.revisions import score_revisions
 from tallyrank.operators import sketches
 from tallyrank.operators.parsing import STRICT, classify, parse
-from tallyrank.operators.top_n import largest_first, top_n
+from tallyrank.operators.top_n import largest_n
 from tallyrank.records import NUMBER_ERROR, TOP_COUNT
 from tallyrank.sources.tables import read_table
 
@@ -40,7 +40,7 @@ def estimate_missing_population(spark: SparkSession, data_dir: str) -> DataFrame
 def top_n_with_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest places of each state, with unknown populations ranked by their estimate."""
     filled = fill_unknown_populations(read_table(spark, data_dir, "places"))
-    leaders = top_n(filled, ["state"], largest_first("population", "place_id"), TOP_COUNT)
+    leaders = largest_n(filled, ["state"], "population", "place_id", n=TOP_COUNT)
     return leaders.select("state", "pos", "place_id", "locality", "population", "estimated")
 
 

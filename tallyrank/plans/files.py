@@ -6,7 +6,7 @@ from tallyrank import cli
 from tallyrank.jobs.report import run_report
 from tallyrank.jobs.top_n import read_top_n, run_top_n
 from tallyrank.jobs.validate import run_validate
-from tallyrank.operators import layout, ordering
+from tallyrank.operators import ordering
 from tallyrank.operators.parsing import MIN_FIELDS, STRICT, parse
 from tallyrank.operators.tables import above_threshold
 from tallyrank.operators.top_n import largest_first
@@ -17,7 +17,8 @@ from tallyrank.plans.line_sql import (
     trimmed,
 )
 from tallyrank.records import RECORD, RECORD_SCHEMA
-from tallyrank.sources import sinks
+from tallyrank.sources import layout, sinks
+from tallyrank.sources.csv_files import read_csv, write_single_csv
 from tallyrank.sources.scratch import scratch_path
 from tallyrank.sources.tables import read_table
 from tallyrank.sources.text_files import read_lines, restore_files
@@ -59,7 +60,7 @@ def job_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report job and return the rows of its CSV file."""
     output = scratch_path(spark, "report")
     run_report(spark, lines_as_folder(spark, data_dir), output)
-    return sinks.read_csv(spark, output, RECORD_SCHEMA)
+    return read_csv(spark, output, RECORD_SCHEMA)
 
 
 JOB_REPORT_SQL = f"""
@@ -96,7 +97,7 @@ def top_n_into_report(spark: SparkSession, data_dir: str) -> DataFrame:
     shrunk, output = scratch_path(spark, "top-n"), scratch_path(spark, "report")
     run_top_n(spark, lines_as_folder(spark, data_dir), shrunk)
     run_report(spark, shrunk, output)
-    return sinks.read_csv(spark, output, RECORD_SCHEMA)
+    return read_csv(spark, output, RECORD_SCHEMA)
 
 
 TOP_N_INTO_REPORT_SQL = f"""
@@ -151,8 +152,8 @@ def sink_csv_single(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the places of a million or more as one sorted CSV file, and return it as read back."""
     large = above_threshold(read_table(spark, data_dir, "places")).select(*RECORD)
     output = scratch_path(spark, "large-places")
-    sinks.write_single_csv(large, output, ["state", *largest_first("population", "locality")])
-    return sinks.read_csv(spark, output, RECORD_SCHEMA, line_breaks=True)
+    write_single_csv(large, output, ["state", *largest_first("population", "locality")])
+    return read_csv(spark, output, RECORD_SCHEMA, line_breaks=True)
 
 
 SINK_CSV_SINGLE_SQL = f"""

@@ -125,7 +125,7 @@ def top_n_corrected_states(spark: SparkSession, data_dir: str) -> DataFrame:
     records = parse(read_table(spark, data_dir, "population_lines"), STRICT)
     by_spelling = materialize(top_lines(records).drop("pos"))
     corrected = with_official_states(by_spelling, read_table(spark, data_dir, "state_divisions"))
-    leaders = top_n.top_n(corrected, ["state"], largest_first("population", "line_id"), TOP_COUNT)
+    leaders = top_n.largest_n(corrected, ["state"], "population", "line_id", n=TOP_COUNT)
     return leaders.select("state", "pos", "line_id", "spelling", "locality", "population")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.plans.line_sql import MIN_FIELDS_LINES_SQL, PADDED_LINES_SQL, STRICT_LINES_SQL
 from tallyrank.plans.stored import APPLY_REVISIONS_SQL
+from tallyrank.sources.daily import DailyTable
 from tallyrank.sources.scratch import scratch_path
 from tallyrank.sources.tables import read_table, stream_table
 from tallyrank.sources.versions import VersionedTable
@@ -77,7 +78,7 @@ QUALIFY dense_rank() OVER (PARTITION BY state ORDER BY population DESC) <= 2
 def stream_daily_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest records of each state and day of sending, from lines that came on time."""
     arriving = stream_table(spark, data_dir, "population_lines")
-    table = VersionedTable(spark, scratch_path(spark, "daily-lists"))
+    table = DailyTable(spark, scratch_path(spark, "daily-lists"))
     wait_for(lines.start_daily_top_n(arriving, table, scratch_path(spark, "late-lines")))
     return table.read().select("sent_on", "state", "pos", "line_id", "locality", "population")
 

@@ -6,28 +6,45 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyrank.operators.top_n import Order
 from tallyrank.sources.filesystem import HadoopPath
-from tallyrank.sources.scratch import scratch_path
+from tallyrank.sources.scratch import has_at_most, scratch_path
 from tallyrank.sources.sinks import write_sorted
 
+# A table of this many rows is no burden for one task, even if they all belong to one group.
+_ROWS_FOR_ONE_TASK = 500_000
 
-def secondary_sort(rows: DataFrame, by: Sequence[str], order: Order, partitions: int) -> DataFrame:
-    """Lay out groups of any size in a given number of partitions.
 
-    However few the partitions and however large a group, the sorting is shared by the whole
-    cluster, which stores the rows as even, consecutive slices. A partition then only streams its
-    slices one after another, in constant memory and without a shuffle. The executors need to reach
-    the checkpoint folder through PyArrow.
+def secondary_sort(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], partitions: int
+) -> DataFrame:
+    """Lay out groups of any size in a given number of partitions, by the method that suits."""
+    method = sort_in_place if has_at_most(rows, _ROWS_FOR_ONE_TASK) else sort_in_slices
+    return method(rows, by, order, partitions)
+
+
+def sort_in_place(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], partitions: int
+) -> DataFrame:
+    """``secondary_sort`` in one shuffle, for reduced results that each partition can sort alone."""
+    return rows.repartition(partitions, *by).sortWithinPartitions(*by, *order)
+
+
+def sort_in_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], partitions: int
+) -> DataFrame:
+    """``secondary_sort`` with the sorting shared by the whole cluster, however large a group is.
+
+    The sorted rows are stored as even, consecutive slices. A partition then only streams its slices
+    one after another, in constant memory and with nothing to shuffle or spill. The executors need
+    to reach the checkpoint folder through PyArrow.
     """
-    _require_partitions(partitions)
     spark = rows.sparkSession
     folder = scratch_path(spark, "slices")
-    assigned = rows.withColumn("__partition", F.pmod(F.hash(*by), F.lit(partitions)))
+    assigned = rows.withColumn("__partition", F.pmod(F.hash(F.struct(*by)), F.lit(partitions)))
     stored = write_sorted(assigned, folder, ["__partition", *by, *order])
     schema = stored.drop("__partition").schema
     uri, arrow_schema = HadoopPath(spark, folder).arrow_uri(), to_arrow_schema(schema)
@@ -47,16 +64,3 @@ def secondary_sort(rows: DataFrame, by: Sequence[str], order: Order, partitions:
         .sortWithinPartitions("slice")
         .mapInArrow(stream_slices, schema)
     )
-
-
-def secondary_sort_of_small_groups(
-    rows: DataFrame, by: Sequence[str], order: Order, partitions: int
-) -> DataFrame:
-    """``secondary_sort`` in one shuffle, for reduced results that each partition can sort alone."""
-    _require_partitions(partitions)
-    return rows.repartition(partitions, *by).sortWithinPartitions(*by, *order)
-
-
-def _require_partitions(partitions: int) -> None:
-    if partitions < 1:
-        raise ValueError(f"at least one partition is needed, got {partitions}")

@@ -59,10 +59,15 @@ def materialize_sized(frame: DataFrame) -> Sized:
     return Sized(stored, **size.get)
 
 
+def has_at_most(frame: DataFrame, rows: int) -> bool:
+    """Whether a table has no more than so many rows. Reading stops as soon as it has more."""
+    # After an offset, isEmpty() would start on every partition, whereas first() takes them in turn.
+    return rows >= 0 and frame.select().offset(rows).first() is None
+
+
 def may_fit_broadcast(frame: DataFrame) -> bool:
-    """False if a table has too many rows to broadcast. Reading stops as soon as that is clear."""
-    most_rows = broadcast_limit(frame.sparkSession) // _fixed_width(frame)
-    return most_rows >= 0 and frame.select().offset(most_rows).isEmpty()
+    """False if a table has too many rows to broadcast, however short they are."""
+    return has_at_most(frame, broadcast_limit(frame.sparkSession) // _fixed_width(frame))
 
 
 def measure(frame: DataFrame) -> Sized:

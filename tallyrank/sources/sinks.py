@@ -1,4 +1,4 @@
-"""Writers for text, CSV and ordered exports.
+"""Writers for text, ordered exports and quarantines.
 
 Each writes a new folder and fails if the path exists. Spark's output committer adds the
 ``_SUCCESS`` marker last, so a stopped run leaves nothing that is marked complete.
@@ -6,16 +6,14 @@ Each writes a new folder and fails if the path exists. Spark's output committer
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyrank.functions.text import format_record
 from tallyrank.settings import shuffle_partitions
 
 # Part files are numbered with five digits; beyond that, name order is no longer number order.
 _MAX_ORDERED_FILES = 100_000
-_COPIES_PER_STEP = 10_000
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -29,36 +27,6 @@ def write_text(rows: DataFrame, path: str, separator: str = ",") -> None:
     rows.select(format_record(rows.columns, separator)).write.text(path)
 
 
-def write_single_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
-    """Write a report as one sorted CSV file without a header.
-
-    A file has one writer, so this is for reduced results; ``write_sorted`` is for whole tables.
-    Equal rows travel to that writer as one row with a count. The CSV format strips characters up
-    to U+0020 from both ends of each value.
-    """
-    (
-        rows.groupBy(rows.columns)
-        .agg(F.expr("count(*) AS __copies"))
-        .repartition(1)
-        .sortWithinPartitions(*order)
-        # Copies are restored in two steps so that no array grows with their number.
-        .selectExpr("*", f"explode(sequence(__copies, 1, -{_COPIES_PER_STEP})) AS __left")
-        .selectExpr("*", f"explode(sequence(1, least(__left, {_COPIES_PER_STEP}))) AS __copy")
-        .drop("__copies", "__left", "__copy")
-        .write.csv(path)
-    )
-
-
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = False
-) -> DataFrame:
-    """Read what ``write_single_csv`` wrote. Text comes back empty rather than null.
-
-    Set ``line_breaks`` if values may hold them. The file can then no longer be read in parallel.
-    """
-    return spark.read.schema(schema).csv(path, multiLine=line_breaks, lineSep="\n").fillna("")
-
-
 def write_sorted(rows: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
     """Write Parquet files that hold the rows in ``order`` when taken by name, and read them back.
 

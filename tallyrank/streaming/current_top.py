@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyrank.operators.revisions import REVISION_COLUMNS, remaining, revised_register
 from tallyrank.operators.skew import join_lookup
-from tallyrank.operators.top_n import largest_first, top_n
+from tallyrank.operators.top_n import largest_n
 from tallyrank.records import RECORD, TOP_COUNT
 from tallyrank.sources.scratch import materialize, measure
 from tallyrank.sources.sinks import store
@@ -84,10 +84,9 @@ class _Lists:
 
     def _trim(self, candidates: DataFrame) -> DataFrame:
         """Number each state's rows and end them at the first fence, setting one if needed."""
-        order = [*largest_first("population", "place_id"), "fence"]
         first_fence = F.min(F.expr("IF(fence, pos, NULL)")).over(Window.partitionBy("state"))
         return (
-            top_n(candidates, ["state"], order, self._depth + 1)
+            largest_n(candidates, ["state"], "population", "place_id", "fence", n=self._depth + 1)
             .withColumn("fence", F.expr(f"fence OR pos > {self._depth}"))
             .withColumn("first_fence", first_fence)
             .where("first_fence IS NULL OR pos <= first_fence")

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyrank.jobs.top_n import top_lines
 from tallyrank.operators.parsing import MIN_FIELDS, PADDED, STRICT, parse, rejected_lines
 from tallyrank.operators.quality import parse_metrics
-from tallyrank.operators.top_n import largest_first, top_n, top_ranks
+from tallyrank.operators.top_n import contenders, largest_n, top_ranks
 from tallyrank.records import RECORD, TOP_COUNT, TOP_RANKS
+from tallyrank.sources.daily import DailyTable
 from tallyrank.sources.versions import VersionedTable
 from tallyrank.streaming.runner import append_to, commit_to
 
@@ -46,6 +47,8 @@ def start_top_n(
     """
 
     def merge(label: str, arrived: DataFrame) -> None:
+        if table.runs():
+            arrived = contenders(arrived, table.read(), ["state"], "population", n)
         table.fold(label, arrived, lambda records: top_lines(records, n))
 
     return [commit_to(parse(lines, MIN_FIELDS).select("line_id", *RECORD), table, merge, interval)]
@@ -64,7 +67,7 @@ def start_top_ranks(
 
 def start_daily_top_n(
     lines: DataFrame,
-    table: VersionedTable,
+    table: DailyTable,
     late_path: str,
     n: int = TOP_COUNT,
     max_delay: timedelta = timedelta(hours=24),
@@ -74,15 +77,17 @@ def start_daily_top_n(
 
     Valid lines that are undated, or were received over ``max_delay`` after they were sent, go to
     ``late_path`` instead. Lateness is judged by a line's own timestamps, so a replay of the stream
-    gives the same lists.
+    gives the same lists. A micro-batch rewrites only the days that it has lines for.
     """
     valid = parse(lines, STRICT)
     on_time = F.coalesce(F.expr("received_at - sent_at") <= F.lit(max_delay), F.lit(False))
     timely = valid.where(on_time).selectExpr(_SENT_ON, "line_id", *RECORD)
-    order = largest_first("population", "line_id")
+
+    def daily_lists(records: DataFrame) -> DataFrame:
+        return largest_n(records, ["sent_on", "state"], "population", "line_id", n=n)
 
     def merge(label: str, arrived: DataFrame) -> None:
-        table.fold(label, arrived, lambda records: top_n(records, ["sent_on", "state"], order, n))
+        table.fold(label, arrived, daily_lists)
 
     return [
         commit_to(timely, table, merge, interval),

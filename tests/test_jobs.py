@@ -136,8 +136,28 @@ def test_the_first_argument_chooses_the_job(spark, inbox, output, job, lines):
     assert len(all_lines(output)) == lines
 
 
+def test_loading_from_the_command_line_can_be_repeated(spark, inbox, output, capsys):
+    for _ in range(2):
+        cli.main(["load", "-i", inbox, "-o", output], spark)
+    assert capsys.readouterr().out.splitlines() == ["loaded 2 files", "loaded 0 files"]
+
+
+def test_a_ready_made_query_runs_from_the_command_line(spark, sample_dir, output):
+    cli.main(["query", "quality.count_rows", "-i", sample_dir, "-o", output], spark)
+    assert spark.read.parquet(output).count() == 9
+
+
 @pytest.mark.parametrize(
-    "arguments", [["shuffle"], ["sort", "-x", "1"], ["sort", "-t", "0"], ["report", "-p", "2"]]
+    "arguments",
+    [
+        ["shuffle"],
+        ["sort", "-x", "1"],
+        ["sort", "-t", "0"],
+        ["report", "-p", "2"],
+        ["query", "state_summary"],
+        ["query", "reports.read_table"],
+    ],
+    ids=" ".join,
 )
 def test_a_bad_command_is_reported_and_runs_nothing(spark, inbox, output, capsys, arguments):
     with pytest.raises(SystemExit) as stopped:

@@ -2,7 +2,13 @@ import pytest
 
 from tallyrank.operators.skew import hot_keys, join_lookup
 from tallyrank.settings import broadcast_limit, overridden
-from tallyrank.sources.scratch import materialize_sized, may_fit_broadcast, measure, scratch_path
+from tallyrank.sources.scratch import (
+    has_at_most,
+    materialize_sized,
+    may_fit_broadcast,
+    measure,
+    scratch_path,
+)
 from tests.support import bag, largest_partition, physical_plan, table
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
@@ -56,6 +62,11 @@ def test_sizes_count_text_and_lists_uncompressed(spark):
     assert 150_000 < stored.bytes < 160_000
 
 
+def test_has_at_most_reads_no_further_than_it_must(spark):
+    rows = spark.range(0, 100_000, numPartitions=100)
+    assert not has_at_most(rows.where("IF(id < 50000, true, raise_error('read too far'))"), 1500)
+
+
 def test_may_fit_broadcast_rules_out_long_tables(spark):
     with overridden(spark, BROADCAST_SETTING, "1600"):
         assert may_fit_broadcast(spark.range(100))

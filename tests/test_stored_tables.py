@@ -3,15 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyrank.jobs import upsert
 from tallyrank.jobs.top_n import add_month, add_new_months
 from tallyrank.plans import stored
 from tallyrank.records import RECORD
+from tallyrank.sources.daily import DailyTable
 from tallyrank.sources.tables import read_table
 from tallyrank.sources.versions import VersionedTable
 from tests.faults import Crash, crash_before_commit
-from tests.support import bag, run_sql
+from tests.support import bag, run_sql, table
 
 
 @pytest.fixture
@@ -54,6 +56,22 @@ def test_a_run_that_was_overtaken_is_not_committed(spark, target):
     assert list(target.runs()) == ["quick"]
 
 
+def test_a_daily_table_rewrites_only_the_days_that_a_run_touches(spark, tmp_path):
+    totals = DailyTable(spark, str(tmp_path / "totals"), day="day")
+
+    def add(label, rows):
+        arrived = table(spark, "day int, n bigint", rows)
+        return totals.fold(label, arrived, lambda r: r.groupBy("day").agg(F.sum("n").alias("n")))
+
+    add("a", [(1, 1), (2, 1), (2, 1)])
+    add("b", [(2, 10), (3, 10)])
+    add("c", [(4, 100)])
+    add("nothing", [])
+    assert not add("b", [(2, 10), (3, 10)])
+    assert sorted(totals.read().collect()) == [(1, 1), (2, 12), (3, 10), (4, 100)]
+    assert totals.read_all().count() == 5
+
+
 def test_upserts_do_not_depend_on_how_lines_are_divided(spark, awkward_dir, target):
     lines = read_table(spark, awkward_dir, "population_lines")
     newest_first = ["sent_at >= '2024-02-01'", "sent_at < '2024-02-01'", "sent_at IS NULL", "true"]
@@ -85,7 +103,8 @@ def test_monthly_lists_can_be_repeated_and_resumed(spark, awkward_dir, target):
         add_new_months(target, lines)
     assert bag(target.read()) == january
 
-    add_new_months(target, lines.where("received_at >= '2024-02-01'"))
+    assert add_month(target, lines, date(2024, 2, 1))
+    add_new_months(target, lines.where("received_at >= '2024-03-01'"))
     add_new_months(target, lines)
     assert bag(target.read_all()) == bag(run_sql(awkward_dir, stored.INCREMENTAL_TOP_N_SQL)[1])
     with pytest.raises(ValueError, match="comes before"):

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyrank.operators.lists import flatten_sorted
 from tallyrank.operators.top_n import (
+    contenders,
     largest_first,
+    largest_n,
     shortlist,
     top_n,
     top_n_array,
@@ -53,6 +55,18 @@ def test_top_n_takes_any_ordering(ties):
     assert localities(top_n(ties, ["state"], order, 1)) == "efgk"
 
 
+def test_values_other_than_integers_can_be_ranked(ties):
+    assert localities(largest_n(ties, ["state"], "locality", n=1)) == "ekno"
+    assert localities(top_ranks(ties, ["state"], "locality", 1)) == "ekno"
+
+
+def test_contenders_are_the_rows_that_reach_a_full_list(spark, ties):
+    leaders = largest_n(ties, ["state"], "population", "locality", n=2)
+    arrived = [("A", "p", 30), ("A", "q", 29), ("B", "r", None), (None, "s", 7), ("new", "t", -1)]
+    rows = table(spark, RECORD_SCHEMA, arrived)
+    assert localities(contenders(rows, leaders, ["state"], "population", 2)) == "prt"
+
+
 def test_top_overall_numbers_the_leading_rows(ties):
     leaders = top_overall(ties, largest_first("population", "locality"), 3)
     assert leaders.select("pos", "locality").collect() == [(1, "i"), (2, "j"), (3, "a")]
@@ -68,6 +82,7 @@ def test_top_n_of_any_length_equals_sorting_each_group(spark, n):
     ]
     rows = table(spark, PLACE_SCHEMA, places).repartition(3)
     assert bag(top_n(rows, ["state"], largest_first("population", "place_id"), n)) == bag(expected)
+    assert bag(largest_n(rows, ["state"], "population", "place_id", n=n)) == bag(expected)
 
 
 @pytest.mark.parametrize("operator", [top_ranks, top_ranks_of_small_groups])
