@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyrank.operators.top_n import largest_n
+from tallyrank.operators.top_n import contenders, largest_n
 from tallyrank.records import RECORD, TOP_COUNT
+from tallyrank.sources.scratch import materialize
+
+_BUCKETS_PER_ENTRY = 4
 
 
 def repeated_localities(records: DataFrame) -> DataFrame:
@@ -33,5 +36,14 @@ def highest_per_locality(records: DataFrame, by: Sequence[str] = ("state",)) ->
 def top_localities(
     records: DataFrame, by: Sequence[str] = ("state",), n: int = TOP_COUNT
 ) -> DataFrame:
-    """The ``n`` largest localities of each group, each counted once at its highest population."""
-    return largest_n(highest_per_locality(records, by), by, "population", "locality", n=n)
+    """The ``n`` largest localities of each group, each counted once at its highest population.
+
+    A first pass hashes each group's localities into a few buckets and takes their maxima. Those
+    belong to different localities, so the list reaches no lower than the ``n``-th of them. The
+    second pass then shuffles only the records at or above that bar, instead of all localities.
+    """
+    bucket = F.expr(f"pmod(xxhash64(locality), {_BUCKETS_PER_ENTRY * n}) AS __bucket")
+    maxima = records.groupBy(*by, bucket).agg(F.expr("max(population) AS population"))
+    bars = materialize(largest_n(maxima, by, "population", n=n))
+    large = contenders(records, bars, by, "population", n)
+    return largest_n(highest_per_locality(large, by), by, "population", "locality", n=n)

@@ -53,7 +53,7 @@ def largest_n(
 def contenders(
     rows: DataFrame, leaders: DataFrame, by: Sequence[str], value: str, n: int
 ) -> DataFrame:
-    """Leave out new rows that are too small to enter ``leaders``, a stored ``top_n`` by ``value``.
+    """Leave out the rows that are too small to enter ``leaders``, a stored ``top_n`` by ``value``.
 
     Once the lists are full that is nearly all of them, and they need not be sorted. If there are
     too many lists to broadcast their last entries, the rows are returned as they are.

@@ -15,7 +15,8 @@ _INDEX = "index"
 class DailyTable(VersionedTable):
     """Every run holds the rows of the days that it touched, and an index of all days so far.
 
-    The index names the run that holds the current rows of each day. ``day`` is never null.
+    The index names the run that holds the current rows of each day, so only runs that it no longer
+    names may be retired. The column ``day`` must not be null.
     """
 
     def __init__(self, spark: SparkSession, root: str, day: str = "sent_on"):

@@ -1,6 +1,8 @@
 """The few file system calls that Spark's readers and writers do not offer."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +45,15 @@ class HadoopPath:
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[None]:
+        """Make a new folder here that lasts until the block ends."""
+        self.make_folder()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
     def make_marker(self) -> None:
         """Make an empty file here, failing if the path is taken."""
         self._fs.create(self._path, False).close()

@@ -6,6 +6,9 @@ lineage of iterative jobs.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,7 +20,8 @@ from tallyrank.sources.filesystem import HadoopPath
 from tallyrank.sources.sinks import store
 
 _WORD_BYTES = 8
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 @dataclass(frozen=True)
@@ -38,13 +42,23 @@ class Sized:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage. What is written there lasts until the application ends."""
-    root = _shared_root(spark)
-    if root not in _own_folders:
-        folder = f"{root.rstrip('/')}/tallyrank-{uuid.uuid4().hex}"
-        HadoopPath(spark, folder).make_temporary_folder()
-        _own_folders[root] = folder
-    return f"{_own_folders[root]}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path on shared storage.
+
+    What is written there lasts until the application ends, or else the enclosing ``scratch_scope``.
+    """
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep this thread's intermediate tables in a new folder that goes when the block ends."""
+    folder = scratch_path(spark, "scope")
+    with HadoopPath(spark, folder).as_temporary_folder():
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -89,6 +103,15 @@ def _size_measures(frame: DataFrame) -> list[Column]:
     return [F.expr("count(*) AS rows"), F.zeroifnull(F.sum(width)).alias("bytes")]
 
 
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    if root not in _application_folders:
+        folder = f"{root.rstrip('/')}/tallyrank-{uuid.uuid4().hex}"
+        HadoopPath(spark, folder).make_temporary_folder()
+        _application_folders[root] = folder
+    return _application_folders[root]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -2,7 +2,7 @@
 
 A run writes a fresh folder and then creates an empty marker of the same name under ``_commits``.
 Readers follow the markers only. So a stopped run is invisible, a repeated run is recognised by its
-label, and nothing is ever renamed or overwritten, which makes the scheme safe on object stores.
+label, and no step relies on an atomic rename, which object stores do not offer.
 One writer at a time is assumed.
 
 Old runs are never deleted here. Where only the latest run is read, a retention job may remove the

@@ -21,6 +21,7 @@ from tallyrank.sources.versions import MAIN_PART, VersionedTable
 from tallyrank.streaming.runner import commit_to
 
 _RESERVE, _CHANGES = "reserve", "changes"
+_INITIAL = "initial"
 
 
 def start_current_top_n(
@@ -34,6 +35,8 @@ def start_current_top_n(
     """Keep the ``n`` largest places of each state current, starting from ``places``.
 
     Each reserve holds up to ``spare`` further places. Places of unknown population are not listed.
+    A refill replays the changes that earlier runs logged, so ``places`` must stay as it is and the
+    runs of ``table`` must all be kept.
     """
     lists = _Lists(places, table, n, n + spare)
     if not table.runs():
@@ -55,7 +58,7 @@ class _Lists:
         self._places, self._table, self._n, self._depth = places, table, n, depth
 
     def publish_initial(self) -> None:
-        with self._table.new_run("initial") as run:
+        with self._table.new_run(_INITIAL) as run:
             self._write(run, self._trim(_candidates(self._places)))
 
     def publish_changes(self, label: str, deciding: DataFrame) -> None:
@@ -74,7 +77,8 @@ class _Lists:
         short = measure(stored.where(f"fence AND pos <= {self._n}").select("state"))
         if short.rows == 0:
             return stored
-        earlier = [f"{run}/{_CHANGES}" for run in self._table.runs().values()][1:]
+        runs = self._table.runs()
+        earlier = [f"{folder}/{_CHANGES}" for label, folder in runs.items() if label != _INITIAL]
         if earlier:
             changes = changes.unionByName(self._table.spark.read.parquet(*earlier))
         registered = join_lookup(self._places, short, ["state"], "left_semi")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyrank.sources.scratch import scratch_scope
 from tallyrank.sources.versions import VersionedTable
 
 
@@ -32,7 +33,8 @@ def commit_to(
             # An aggregating stream saves its state only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:
-            commit(label, rows)
+            with scratch_scope(table.spark):
+                commit(label, rows)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     return _start(writer, table.root, interval)
