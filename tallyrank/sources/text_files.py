@@ -17,6 +17,7 @@ _FILE_NAME = """
          THEN url_decode(replace(_metadata.file_name, '+', '%2B'))
          ELSE _metadata.file_name END
 """
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
@@ -26,22 +27,15 @@ def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     order mark is dropped, and malformed UTF-8 becomes U+FFFD. Files whose name starts with ``_``
     or ``.`` are unfinished uploads and are skipped.
     """
-    return (
-        spark.read.text(path)
-        # Spark skips such names itself, except those that hold an equals sign.
-        .where("NOT startswith(_metadata.file_name, '_')")
-        .selectExpr(f"{_FILE_NAME} AS file_name", "make_valid_utf8(value) AS line")
-    )
+    # Spark skips such names itself, except those that hold an equals sign.
+    text = spark.read.text(path, pathGlobFilter="[^_.]*")
+    return text.selectExpr(f"{_FILE_NAME} AS file_name", "make_valid_utf8(value) AS line")
 
 
 def files_behind(lines: DataFrame) -> dict[str, str]:
     """The files that ``read_lines`` found, empty ones too: each name with a path to read it by."""
-    found = {}
-    for path in map(unquote, lines.inputFiles()):
-        name = path.rpartition("/")[2]
-        if not name.startswith(("_", ".")):
-            found[name] = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-    return found
+    paths = map(unquote, lines.inputFiles())
+    return {path.rpartition("/")[2]: _PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths}
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:

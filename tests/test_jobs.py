@@ -1,4 +1,5 @@
 import itertools
+import os
 import subprocess
 import sys
 from fractions import Fraction
@@ -172,6 +173,7 @@ def test_the_command_line_starts_its_own_session(inbox, output):
     finished = subprocess.run(
         [sys.executable, "-m", "tallyrank", "validate", *flags],
         cwd=Path(tallyrank.__file__).parents[1],
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false pyspark-shell"},
         capture_output=True,
         text=True,
         timeout=300,
