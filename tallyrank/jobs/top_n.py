@@ -70,7 +70,8 @@ def add_month(
     """Merge the lines received in a month into the stored lists; false if it was done before.
 
     Only that month's lines and the latest list take part. Every run's list is kept, marked with
-    its ``run_month``. Months must be added in order, as each list builds on the one before.
+    its ``run_month``. Months must be added in order, as each list builds on the one before, and
+    only once they are over, as a month that has a run is not read again.
     """
     first_day = month.replace(day=1)
     records = parse(lines.where(f"{_MONTH_RECEIVED} = DATE '{first_day}'"), MIN_FIELDS)

@@ -71,8 +71,8 @@ def read_fields(rows: DataFrame, fields: Column) -> DataFrame:
         number_text,
         parse_long(number_text),
     )
-    # Filters on plain derived columns are rewritten in terms of the raw line, which would split
-    # and parse it once per condition. They stop at a generator, so this one-row one saves that.
+    # Spark rewrites a filter on derived columns in terms of the raw line, which splits and parses
+    # it again for every condition. It cannot do so through a generator, hence this one-row inline.
     once = F.inline(F.array(reading)).alias("state", "locality", *DETAILS)
     return (
         rows.withColumn("__fields", fields)

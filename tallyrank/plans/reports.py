@@ -242,9 +242,9 @@ lists AS (
     WINDOW by_size AS (PARTITION BY state, count_year ORDER BY population DESC, locality)
     QUALIFY pos <= 5
 ),
-earlier AS (SELECT state, count_year + 1 AS count_year, locality, pos AS previous_pos FROM lists),
+earlier AS (SELECT state, count_year::BIGINT + 1 count_year, locality, pos previous_pos FROM lists),
 paired AS (SELECT * FROM lists FULL JOIN earlier USING (state, count_year, locality))
-SELECT * FROM paired
+SELECT * REPLACE (count_year::INT AS count_year) FROM paired
 SEMI JOIN lists USING (state, count_year) SEMI JOIN earlier USING (state, count_year)
 """
 
@@ -261,7 +261,7 @@ grown AS (
     SELECT state, locality, later.count_year, later.population - earlier.population AS gain,
            gain::DOUBLE / earlier.population AS growth
     FROM editions later JOIN editions earlier USING (state, locality)
-    WHERE later.count_year = earlier.count_year + 1
+    WHERE later.count_year = earlier.count_year::BIGINT + 1
       AND earlier.population > 0 AND later.population > earlier.population
 )
 SELECT state, count_year, (row_number() OVER by_gain)::INT AS pos, locality, gain, growth
