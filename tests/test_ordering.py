@@ -22,7 +22,8 @@ def places(spark, request):
     populations = [None, None, None, 5, 5, 5, 5, LONG_MAX, LONG_MIN, *range(-2, 4)]
     rows = [(i, rng.choice(states), rng.choice("xy"), rng.choice(populations)) for i in range(900)]
     with overridden(spark, "spark.sql.shuffle.partitions", str(request.param)):
-        yield table(spark, PLACE_SCHEMA, [*rows, (-1, "lone", "z", 1)])
+        # Ties are cut between slices only if they arrive in different partitions.
+        yield table(spark, PLACE_SCHEMA, [*rows, (-1, "lone", "z", 1)]).repartition(7, "place_id")
 
 
 @pytest.mark.parametrize("by", GROUPINGS, ids=str)

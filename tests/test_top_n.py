@@ -92,7 +92,7 @@ def test_top_ranks_with_hot_and_tiny_groups(spark, either_join, operator):
     for group in grouped(places, lambda place: place[1]).values():
         highest = sorted({place[3] for place in group}, key=descending)[:3]
         expected += [place for place in group if place[3] in highest]
-    rows = table(spark, PLACE_SCHEMA, places)
+    rows = table(spark, PLACE_SCHEMA, places).repartition(7, "place_id")
     assert bag(operator(rows, ["state"], "population", 3)) == bag(expected)
 
 
