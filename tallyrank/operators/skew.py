@@ -31,27 +31,36 @@ def join_on(
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, where null matches null."""
     aliases = {key: f"__key_{position}" for position, key in enumerate(keys)}
-    condition = " AND ".join(f"`{key}` <=> {alias}" for key, alias in aliases.items())
+
+    def equals(key: str) -> str:
+        # Only plain equality can reuse a partitioning by the key.
+        return "<=>" if rows.schema[key].nullable and other.schema[key].nullable else "="
+
+    condition = " AND ".join(f"`{key}` {equals(key)} {alias}" for key, alias in aliases.items())
     joined = rows.join(other.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Sized:
-    """The keys that would fill over a quarter of a shuffle partition, with their ``__lanes``.
+def hot_among(counts: DataFrame, count: str) -> DataFrame:
+    """The keys whose ``count`` would fill over a quarter of a shuffle partition, with ``__lanes``.
 
     There are fewer than four such keys per partition however large the table is, so the result
-    can always be broadcast. Shares are estimated from a sample; they steer only the placement of
-    rows, never a result.
+    can always be broadcast.
+    """
+    all_lanes = _LANES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    share = F.col(count) / counts.agg(F.sum(count)).scalar()
+    return counts.withColumn("__lanes", F.ceil(share * all_lanes)).where("__lanes > 1")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Sized:
+    """``hot_among`` the keys of a table.
+
+    Shares are estimated from a sample; they steer only the placement of rows, never a result.
     """
-    all_lanes = _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(*keys).agg(F.expr("count(*) AS __rows"))
-    share = F.col("__rows") / counts.agg(F.sum("__rows")).scalar()
-    return materialize_sized(
-        counts.withColumn("__lanes", F.ceil(share * all_lanes))
-        .where(f"__lanes > 1 AND __rows >= {_MIN_SAMPLED_ROWS}")
-        .drop("__rows")
-    )
+    hot = hot_among(counts, "__rows").where(f"__rows >= {_MIN_SAMPLED_ROWS}")
+    return materialize_sized(hot.drop("__rows"))
 
 
 def join_lookup(
@@ -59,21 +68,34 @@ def join_lookup(
 ) -> DataFrame:
     """``join_on`` for rows that may be skewed and a lookup table with few rows per key.
 
-    A lookup within the session's broadcast limit is broadcast. Beyond it both sides are shuffled,
-    with the rows of each hot key dealt over lanes and its lookup rows copied to each of them.
+    A lookup within the session's broadcast limit is broadcast; beyond it, this is ``join_skewed``.
     """
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.frame), keys, how)
-    # The hints stop Spark from broadcasting after all, on the strength of compressed file sizes.
+    return join_skewed(rows, lookup.frame, keys, how)
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_on`` by shuffling both sides, in lanes if ``rows`` has hot keys."""
     hot = hot_keys(rows, keys)
     if hot.rows == 0:
-        return join_on(rows, lookup.frame.hint("merge"), keys, how)
+        # The hint stops Spark from broadcasting on the strength of compressed file sizes.
+        return join_on(rows, lookup.hint("merge"), keys, how)
+    return join_in_lanes(rows, lookup, keys, hot.frame, how)
+
+
+def join_in_lanes(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """``join_on`` with the rows of each ``hot`` key dealt over lanes, and its lookup in each."""
 
     def with_lane(side: DataFrame, choice: Column) -> DataFrame:
-        marked = join_on(side, F.broadcast(hot.frame), keys, "left")
+        marked = join_on(side, F.broadcast(hot.select(*keys, "__lanes")), keys, "left")
         return marked.withColumn("__lane", choice).drop("__lanes")
 
     lanes = F.expr("coalesce(__lanes, 1)")
     dealt = with_lane(rows, lane(lanes))
-    copied = with_lane(lookup.frame, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    copied = with_lane(lookup, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return join_on(dealt, copied.hint("merge"), [*keys, "__lane"], how).drop("__lane")

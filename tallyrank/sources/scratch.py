@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,14 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_sized(frame: DataFrame) -> Sized:
-    """``materialize`` a table, measuring it while it is being written."""
+    """``materialize`` a table, and measure it."""
+    return store_sized(frame, scratch_path(frame.sparkSession, "table"))
+
+
+def store_sized(frame: DataFrame, path: str) -> Sized:
+    """``store`` a table, measuring it while it is being written."""
     size = Observation()
-    stored = materialize(frame.observe(size, *_size_measures(frame)))
+    stored = store(frame.observe(size, *_size_measures(frame)), path)
     return Sized(stored, **size.get)
 
 
@@ -119,5 +125,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyrank-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()

@@ -44,11 +44,18 @@ def test_broadcast_limit_understands_units(spark, setting, size):
         assert broadcast_limit(spark) == size
 
 
-def test_scratch_paths_are_new_and_lie_in_the_checkpoint_folder(spark):
-    first, second = scratch_path(spark, "x"), scratch_path(spark, "x")
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+def test_scratch_paths_are_new_and_lie_in_the_checkpoint_folder(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    first, second = scratch_path(session, "x"), scratch_path(session, "x")
     assert first != second
-    assert first.startswith(root)
+    assert first.startswith(str(tmp_path))
+
+
+def test_a_local_session_needs_no_checkpoint_folder_and_is_not_given_one(spark):
+    assert materialize(spark.range(3)).count() == 3
+    assert spark.sparkContext.getCheckpointDir() is None
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
