@@ -27,7 +27,8 @@ def unpack_row(frame: DataFrame, **outputs: Column) -> DataFrame:
 
 def row_key(frame: DataFrame) -> Column:
     """A ``key`` that only rows equal in all columns share. Ids may be null or repeated."""
-    return digest(*[frame[position] for position in range(len(frame.columns))]).alias("key")
+    quoted = ["`" + name.replace("`", "``") + "`" for name in frame.columns]
+    return digest(*map(F.col, quoted)).alias("key")
 
 
 def distinct_rows(frame: DataFrame) -> DataFrame:
