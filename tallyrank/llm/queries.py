@@ -48,8 +48,7 @@ windows AS (
 ),
 repeats AS (
     SELECT row_no, count(DISTINCT start + step) AS covered
-    FROM (FROM windows WHERE five IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, five) > 1),
-         range(5) steps(step)
+    FROM (FROM windows QUALIFY count(five) OVER (PARTITION BY row_no, five) > 1), range(5) r(step)
     GROUP BY row_no
 ),
 measured AS (

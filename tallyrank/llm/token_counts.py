@@ -20,7 +20,7 @@ from tallyrank.llm.batches import MEGABYTE, bounds_of, per_text, split_before
 # How far an unknown character scores below the rarest piece, and the sign for a space in pieces.
 _UNKNOWN_PENALTY = 10.0
 _SPACE_SIGN = "▁"
-# A character that is no piece is matched as one of these noncharacters, by its length in UTF-8.
+# A character that no piece has is matched as one of these noncharacters, by its length in UTF-8.
 _STAND_INS = {1: "\ufdd0", 2: "\ufdd1", 3: "\ufdd2", 4: "\ufdd3"}
 
 
@@ -37,16 +37,16 @@ class UnigramCounter:
         self, scores: Mapping[str, float], normalize: Callable[[str], str], byte_fallback: bool
     ):
         pieces = {piece.replace(_SPACE_SIGN, " "): score for piece, score in scores.items()}
-        alphabet = "".join(piece for piece in pieces if len(piece) == 1)
-        self._normalize, self._unknown = normalize, re.compile(f"[^{re.escape(alphabet)}]")
+        alphabet = "".join(sorted(set().union(*pieces)))
+        self._normalize, self._foreign = normalize, re.compile(f"[^{re.escape(alphabet)}]")
 
         # Each match gives its length, its score and its tokens; 0 tokens stands for a fused run.
         self._automaton = ahocorasick.Automaton()
-        for piece, score in sorted(pieces.items()):
-            self._automaton.add_word(piece, (len(piece), score, 1))
         unknown_score = min(pieces.values()) - _UNKNOWN_PENALTY
-        for size, stand_in in _STAND_INS.items():
-            self._automaton.add_word(stand_in, (1, unknown_score, size if byte_fallback else 0))
+        for size, char in [*[(len(char.encode()), char) for char in alphabet], *_STAND_INS.items()]:
+            self._automaton.add_word(char, (1, unknown_score, size if byte_fallback else 0))
+        for piece, score in pieces.items():
+            self._automaton.add_word(piece, (len(piece), score, 1))
         self._automaton.make_automaton()
 
         # A text may be cut where no piece and no run of unknown characters can reach across.
@@ -81,7 +81,7 @@ class UnigramCounter:
         scores, counts = [-math.inf] * len(text) + [0.0], [0] * (len(text) + 1)
         end_of_run = None
         # Matches come by their last character, and for each of those the longest first.
-        for end, (length, gain, tokens) in self._automaton.iter(self._unknown.sub(_stand_in, text)):
+        for end, (length, gain, tokens) in self._automaton.iter(self._foreign.sub(_stand_in, text)):
             score = scores[end - length] + gain
             if score > scores[end]:
                 if not tokens:
