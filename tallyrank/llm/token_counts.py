@@ -43,7 +43,7 @@ class UnigramCounter:
         # Each match gives its length, its score and its tokens; 0 tokens stands for a fused run.
         self._automaton = ahocorasick.Automaton()
         unknown_score = min(pieces.values()) - _UNKNOWN_PENALTY
-        for size, char in [*[(len(char.encode()), char) for char in alphabet], *_STAND_INS.items()]:
+        for size, char in [*[(_utf8_size(char), char) for char in alphabet], *_STAND_INS.items()]:
             self._automaton.add_word(char, (1, unknown_score, size if byte_fallback else 0))
         for piece, score in pieces.items():
             self._automaton.add_word(piece, (len(piece), score, 1))
@@ -91,7 +91,11 @@ class UnigramCounter:
 
 
 def _stand_in(unknown: re.Match) -> str:
-    return _STAND_INS[len(unknown[0].encode())]
+    return _STAND_INS[_utf8_size(unknown[0])]
+
+
+def _utf8_size(char: str) -> int:
+    return len(char.replace(" ", _SPACE_SIGN).encode())
 
 
 def with_token_counts(docs: DataFrame, counter: UnigramCounter) -> DataFrame:
