@@ -3,9 +3,12 @@
 The model is ``ln(population) = intercept + slope * ln(measure) + offset of the state``, fitted
 separately for each *basis*: the best measure that a place has. Household size differs by state,
 which the offsets capture. They are shrunk towards 0, so a rare state follows the country.
+
+Every place takes part, but least squares would chase gross slips. So a place weighs less the
+further its residents per measure lie from the median, in units of the spread that the data shows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.models.folds import fold_of, sums_of_other_folds
@@ -25,11 +28,10 @@ _BASIS = """
 _LOG_MEASURE = """
     CASE basis WHEN 'dwellings' THEN ln(dwellings) WHEN 'land' THEN ln(land_km2) ELSE 0 END AS x
 """
-# Least squares would chase gross slips, so absurd household sizes are not learnt from.
-_LOG_POPULATION = """
-    IF(population > 0 AND (basis != 'dwellings' OR population / exp(x) BETWEEN 0.1 AND 100),
-       ln(population), NULL) AS y
-"""
+# Places are summed in narrow bands of their log ratio, so that one pass also yields the weights.
+_BANDS_PER_UNIT = 32
+# A place this many interquartile ranges from the median has half the weight.
+_HALF_WEIGHT_AT = 2
 _SUMS = {"n": "1", "sx": "x", "sy": "y", "sxx": "x * x", "sxy": "x * y"}
 
 
@@ -62,11 +64,17 @@ def _fit(described: DataFrame) -> DataFrame:
     """The ``intercept`` and ``slope`` of each state and basis, for each held-out fold."""
     sums = [F.expr(f"sum(IF(y IS NULL, 0, {term})) AS {name}") for name, term in _SUMS.items()]
     per_fold = (
-        described.selectExpr("*", _LOG_POPULATION)
-        .groupBy("state", "basis", "fold")
+        described.selectExpr("*", "IF(population > 0, ln(population), NULL) AS y")
+        .groupBy("state", "basis", "fold", F.expr(f"floor((y - x) * {_BANDS_PER_UNIT}) AS band"))
         .agg(*sums)
     )
-    states = materialize(sums_of_other_folds(per_fold, ["state", "basis"], _SUMS))
+    bands = materialize(sums_of_other_folds(per_fold, ["state", "basis", "band"], _SUMS))
+    # The bands of a basis and fold are bounded by the range of a double's logarithm.
+    states = materialize(
+        bands.join(F.broadcast(_weights(bands)), ["basis", "fold", "band"], "left")
+        .groupBy("state", "basis", "fold")
+        .agg(*[F.expr(f"sum(coalesce(weight, 0) * {name}) AS {name}") for name in _SUMS])
+    )
 
     # Adding 1 above and below pulls a slope with little evidence towards plain proportion.
     country = (
@@ -81,3 +89,21 @@ def _fit(described: DataFrame) -> DataFrame:
     return states.join(F.broadcast(country), ["basis", "fold"]).selectExpr(
         "state", "basis", "fold", "slope", f"level + {offset} AS intercept"
     )
+
+
+def _weights(bands: DataFrame) -> DataFrame:
+    """The Cauchy ``weight`` of each band, around the median band of the other folds."""
+    sample = Window.partitionBy("basis", "fold")
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("reached") >= share, F.col("band"))).over(sample)
+
+    spread = _HALF_WEIGHT_AT * (quantile(0.75) - quantile(0.25) + 1)
+    weight = 1 / (1 + ((F.col("band") - quantile(0.5)) / spread) ** 2)
+    return (
+        bands.where("n > 0")
+        .groupBy("basis", "fold", "band")
+        .agg(F.expr("sum(n) AS n"))
+        .withColumn("reached", F.sum("n").over(sample.orderBy("band")) / F.sum("n").over(sample))
+        .select("basis", "fold", "band", weight.alias("weight"))
+    )
