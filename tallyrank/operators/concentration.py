@@ -49,16 +49,18 @@ def rank_size_fit(places: DataFrame) -> DataFrame:
     A ``slope`` near -1 is Zipf's law; a steeper one means that a few places dominate.
     """
     inhabited = places.where("population > 0").select("state", "population")
+    varied = inhabited.groupBy("state").agg(
+        F.expr("min(population) AS lowest"), F.expr("min(population) < max(population) AS differ")
+    )
+    ranked = with_position(inhabited, ["state"], largest_first("population"))
+    # Sizes are taken relative to the lowest, as the logarithms of huge neighbours would be equal.
     return (
-        with_position(inhabited, ["state"], largest_first("population"))
-        .selectExpr("state", "population", "ln(population) AS log_size", "ln(pos) AS log_rank")
+        join_lookup(ranked, materialize_sized(varied.where("differ")), ["state"])
+        .selectExpr("*", "log1p((population - lowest) / lowest) log_size", "ln(pos) log_rank")
         .groupBy("state")
         .agg(
             F.expr("count(*) AS place_count"),
             F.expr("regr_slope(log_size, log_rank) AS slope"),
-            F.expr("regr_intercept(log_size, log_rank) AS intercept"),
-            F.expr("min(population) < max(population) AS sizes_differ"),
+            F.expr("regr_intercept(log_size, log_rank) + ln(min(lowest)) AS intercept"),
         )
-        .where("sizes_differ")
-        .drop("sizes_differ")
     )

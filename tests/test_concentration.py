@@ -36,3 +36,9 @@ def test_the_fit_recovers_zipfs_law_and_skips_states_of_one_size(spark):
     sizes = {"zipf": [2520 // rank for rank in range(1, 11)], "flat": [7, 7, 0]}
     (fit,) = rank_size_fit(places(spark, sizes)).collect()
     assert fit == ("zipf", 10, pytest.approx(-1), pytest.approx(math.log(2520)))
+
+
+def test_the_slope_is_negative_even_between_the_largest_numbers(spark):
+    (fit,) = rank_size_fit(places(spark, {None: [LONG_MAX, LONG_MAX - 1]})).collect()
+    assert fit.slope * LONG_MAX == pytest.approx(-1 / math.log(2))
+    assert fit.intercept == pytest.approx(math.log(LONG_MAX))
