@@ -2,41 +2,66 @@
 
 import argparse
 import inspect
+import re
+import sys
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyrank.jobs.custom import set_up_job
 from tallyrank.jobs.load import load_new_files
 from tallyrank.jobs.report import run_report
 from tallyrank.jobs.top_n import run_top_n
-from tallyrank.jobs.validate import run_validate
+from tallyrank.jobs.validate import Counters, run_validate
 from tallyrank.records import TOP_COUNT
 from tallyrank.sources.filesystem import HadoopPath
 from tallyrank.sources.versions import VersionedTable
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run the job that ``argv`` names. An unknown job or flag is reported before Spark starts.
+def main() -> None:
+    """Run the job that the arguments of this process name."""
+    run(sys.argv[1:])
 
-    The job uses the given or active session if there is one. Otherwise a session is started with
-    the master and name from the flags, and stopped afterwards.
+
+def run(argv: Sequence[str], spark: SparkSession | None = None) -> object:
+    """Run the job that ``argv`` names, and return its result. Errors in ``argv`` run nothing.
+
+    The name is that of a built-in job, or the qualified name of a ``Job`` of your own. The job uses
+    the given or active session if there is one, which must then agree with the flags for master and
+    name. Otherwise a session is started with these, and stopped afterwards.
     """
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    is_own = bool(argv) and re.fullmatch(r"\w+([.:]\w+)+", argv[0])
+    args = _own_job(parser, argv) if is_own else parser.parse_args(argv)
     spark = spark or SparkSession.getActiveSession()
     if spark is not None:
-        args.run(spark, args)
-        return
+        context = spark.sparkContext
+        for asked, actual in ((args.master, context.master), (args.name, context.appName)):
+            if asked not in (None, actual):
+                parser.error(f"cannot use {asked!r}: a session is running already, as {actual!r}")
+        return args.run(spark, args)
     builder = SparkSession.builder.appName(args.name or f"tallyrank {args.job}")
     if args.master:
         builder = builder.master(args.master)
     with builder.getOrCreate() as own_session:
-        args.run(own_session, args)
+        return args.run(own_session, args)
+
 
+def _own_job(parser: argparse.ArgumentParser, argv: Sequence[str]) -> argparse.Namespace:
+    name, *arguments = argv
+    try:
+        job = set_up_job(name, arguments)
+    except Exception as error:
+        parser.error(f"cannot set up the job {name}: {error}")
+    return argparse.Namespace(job=name, master=None, name=None, run=lambda spark, _: job.run(spark))
 
-def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    print(run_validate(spark, args.input, args.output))
+
+def _validate(spark: SparkSession, args: argparse.Namespace) -> Counters:
+    counters = run_validate(spark, args.input, args.output)
+    print(counters)
+    return counters
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -64,14 +89,18 @@ def _parser() -> argparse.ArgumentParser:
         job = jobs.add_parser(
             names[0], aliases=names[1:], help=summary, description=summary, allow_abbrev=False
         )
-        job.add_argument("-i", "--input", required=True, help="file or folder to read")
-        job.add_argument("-o", "--output", required=True, help="folder to write")
+        if run in (_load, _query):
+            job.add_argument("-i", "--input", required=True, help="folder to read")
+        else:
+            listed = "files, folders and wildcard patterns, separated by commas"
+            job.add_argument("-i", "--input", required=True, type=_inputs, help=listed)
+        job.add_argument("-o", "--output", required=run is not _validate, help="folder to write")
         job.add_argument("-m", "--master", help="Spark master (default: that of spark-submit)")
         job.add_argument("-n", "--name", help="application name")
         job.set_defaults(run=run)
         return job
 
-    add_job(_validate, "validate", "simple", summary="write the valid records and count errors")
+    add_job(_validate, "validate", "simple", summary="count errors; with -o, write valid records")
     add_job(_report, "report", "spark", summary="write each state's two highest ranks as CSV")
     sort = add_job(_sort, "sort", "top-n", summary="write each state's largest records as text")
     sort.add_argument("-p", "--partitions", type=_positive, default=1, help="most files to write")
@@ -92,6 +121,14 @@ def _ready_made_query(text: str) -> Callable[[SparkSession, str], DataFrame]:
     raise argparse.ArgumentTypeError(f"tallyrank.plans has no query {text!r}")
 
 
+def _inputs(text: str) -> list[str]:
+    """Split at commas, but not at those between the braces of a pattern."""
+    paths = re.split(r",(?![^{]*\})", text)
+    if not all(paths):
+        raise argparse.ArgumentTypeError(f"{text!r} lists an empty path")
+    return paths
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise argparse.ArgumentTypeError(f"{text!r} is not a positive integer")

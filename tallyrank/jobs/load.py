@@ -2,46 +2,38 @@
 
 import uuid
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyrank.operators.parsing import classify
 from tallyrank.operators.quality import counters
 from tallyrank.records import BLANK, OK, RECORD
-from tallyrank.sources.text_files import files_behind, read_lines
+from tallyrank.sources.scratch import materialize_sized, scratch_scope
+from tallyrank.sources.sinks import store as store_rows
+from tallyrank.sources.text_files import list_files, read_files
 from tallyrank.sources.versions import VersionedTable
 
 _LINES, _LEDGER = "lines", "ledger"
 
 
-def load_new_files(store: VersionedTable, folder: str) -> int:
+def load_new_files(store: VersionedTable, folder: str, files_per_run: int = 20_000) -> int:
     """Validate the files in ``folder`` that are not loaded yet, and return their number.
 
-    A run stores their lines and a ledger entry per file, and commits both together. So a stopped
-    run leaves no trace, and the next one takes up its files. Files loaded earlier are not opened.
+    A file goes by its path within the folder. New files are taken in runs of about
+    ``files_per_run``, and Python sees the names of one run at a time. A run stores their lines and
+    a ledger entry per file, and commits both together. So a stopped run leaves no trace, and the
+    next one takes up its files. Files loaded earlier are not opened.
     """
-    spark = store.spark
-    lines = read_lines(spark, folder)
-    delivered = files_behind(lines)
-    names = list(delivered)
-    if store.runs():
-        unseen = _name_table(store, names).join(loaded_files(store), "file_name", "left_anti")
-        names = unseen.toArrow()["file_name"].to_pylist()
-        if not names:
-            return 0
-        lines = read_lines(spark, [delivered[name] for name in names])
-
-    checked = (
-        classify(lines)
-        .where(f"status != '{BLANK}'")
-        .selectExpr("file_name", "status", *RECORD, f"IF(status = '{OK}', NULL, line) AS line")
-    )
-    with store.new_run(uuid.uuid4().hex) as run:
-        checked.write.parquet(f"{run}/{_LINES}")
-        stored = spark.read.schema(checked.schema).parquet(f"{run}/{_LINES}")
-        _ledger(_name_table(store, names), stored).write.parquet(f"{run}/{_LEDGER}")
-    return len(names)
+    new = list_files(store.spark, folder).withColumnRenamed("name", "file_name")
+    is_first = store.latest() is None
+    if not is_first:
+        new = new.join(loaded_files(store), "file_name", "left_anti")
+    with scratch_scope(store.spark):
+        pending = materialize_sized(new)
+        runs = max(-(-pending.rows // files_per_run), int(is_first))
+        for run in range(runs):
+            _load(store, pending.frame.where(f"pmod(xxhash64(file_name), {runs}) = {run}"))
+    return pending.rows
 
 
 def loaded_files(store: VersionedTable) -> DataFrame:
@@ -59,8 +51,18 @@ def loaded_rejects(store: VersionedTable) -> DataFrame:
     return store.read_all(_LINES).where(f"status != '{OK}'").select("file_name", "status", "line")
 
 
-def _name_table(store: VersionedTable, names: list[str]) -> DataFrame:
-    return store.spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def _load(store: VersionedTable, files: DataFrame) -> None:
+    listed = files.collect()
+    folder_length = len(listed[0].path) - len(listed[0].file_name) if listed else 0
+    checked = (
+        classify(read_files(store.spark, [file.path for file in listed]))
+        .where(f"status != '{BLANK}'")
+        .withColumn("file_name", F.substr("path", F.lit(folder_length + 1)))
+        .selectExpr("file_name", "status", *RECORD, f"IF(status = '{OK}', NULL, line) AS line")
+    )
+    with store.new_run(uuid.uuid4().hex) as run:
+        stored = store_rows(checked, f"{run}/{_LINES}")
+        _ledger(files.select("file_name"), stored).write.parquet(f"{run}/{_LEDGER}")
 
 
 def _ledger(files: DataFrame, stored: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The report job: the largest places overall, and the top population ranks of each state."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from tallyrank.operators.parsing import PADDED, parse
@@ -8,6 +10,7 @@ from tallyrank.operators.top_n import largest_first, shortlist, top_ranks_of_sto
 from tallyrank.records import PREVIEW_ROWS, RECORD, THRESHOLD, TOP_RANKS
 from tallyrank.sources.csv_files import write_single_csv
 from tallyrank.sources.filesystem import HadoopPath
+from tallyrank.sources.scratch import scratch_scope
 from tallyrank.sources.text_files import read_lines
 
 TABLE_NAME = "population"
@@ -15,7 +18,7 @@ TABLE_NAME = "population"
 
 def run_report(
     spark: SparkSession,
-    input_path: str,
+    inputs: str | Sequence[str],
     output_path: str,
     threshold: int = THRESHOLD,
     ranks: int = TOP_RANKS,
@@ -26,12 +29,13 @@ def run_report(
     ``population``. Ties are kept. The file is sorted by state, then largest first.
     """
     HadoopPath(spark, output_path).require_absent()
-    records = parse(read_lines(spark, input_path), PADDED).select(*RECORD)
+    records = parse(read_lines(spark, inputs), PADDED).select(*RECORD)
     records.createOrReplaceTempView(TABLE_NAME)
 
     # A record that leads the country also leads its state, so one pass serves both results.
     depth = max(ranks, PREVIEW_ROWS)
-    leading = shortlist(spark.table(TABLE_NAME), ["state"], "population", depth)
-    preview(leading, threshold).show(PREVIEW_ROWS, truncate=False)
-    report = top_ranks_of_stored(leading, ["state"], "population", ranks)
-    write_single_csv(report, output_path, ["state", *largest_first("population", "locality")])
+    with scratch_scope(spark):
+        leading = shortlist(spark.table(TABLE_NAME), ["state"], "population", depth)
+        preview(leading, threshold).show(PREVIEW_ROWS, truncate=False)
+        report = top_ranks_of_stored(leading, ["state"], "population", ranks)
+        write_single_csv(report, output_path, ["state", *largest_first("population", "locality")])

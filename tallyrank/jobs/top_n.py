@@ -1,27 +1,30 @@
 """Top-N jobs: the largest records of each state, in one run or month by month."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyrank.operators.parsing import MIN_FIELDS, parse
-from tallyrank.operators.top_n import contenders, largest_n
+from tallyrank.operators.parsing import MIN_FIELDS, parse, read_fields
+from tallyrank.operators.top_n import largest_n
 from tallyrank.records import RECORD, TOP_COUNT
 from tallyrank.sources.filesystem import HadoopPath
-from tallyrank.sources.layout import sort_in_place
-from tallyrank.sources.scratch import materialize
+from tallyrank.sources.layout import secondary_sort
+from tallyrank.sources.scratch import materialize, scratch_scope
 from tallyrank.sources.sinks import file_number, write_text
 from tallyrank.sources.text_files import read_lines
 from tallyrank.sources.versions import VersionedTable
 
 SEPARATOR = ", "
-_MONTH_RECEIVED = "trunc(date(received_at), 'month')"
+MONTH = "received_month"
+
+_MONTH_RECEIVED = f"trunc(date(received_at), 'month') AS {MONTH}"
 
 
 def run_top_n(
     spark: SparkSession,
-    input_path: str,
+    inputs: str | Sequence[str],
     output_path: str,
     partitions: int = 1,
     top_count: int = TOP_COUNT,
@@ -32,9 +35,9 @@ def run_top_n(
     first, with ties in the order of their localities.
     """
     HadoopPath(spark, output_path).require_absent()
-    records = parse(read_lines(spark, input_path), MIN_FIELDS).select(*RECORD)
+    records = parse(read_lines(spark, inputs), MIN_FIELDS).select(*RECORD)
     leaders = largest_n(records, ["state"], "population", "locality", n=top_count)
-    laid_out = sort_in_place(leaders, ["state"], ["pos"], partitions)
+    laid_out = secondary_sort(leaders, ["state"], ["pos"], partitions)
     write_text(laid_out.drop("pos"), output_path, SEPARATOR)
 
 
@@ -64,46 +67,43 @@ def top_lines(records: DataFrame, top_count: int = TOP_COUNT) -> DataFrame:
     return leaders.select("state", "pos", "line_id", "locality", "population")
 
 
-def add_month(
-    lists: VersionedTable, lines: DataFrame, month: date, top_count: int = TOP_COUNT
-) -> bool:
-    """Merge the lines received in a month into the stored lists; false if it was done before.
+def archive_by_month(lines: DataFrame, path: str) -> None:
+    """Append lines to a Parquet table with a folder for each ``received_month``."""
+    lines.selectExpr("*", _MONTH_RECEIVED).write.mode("append").partitionBy(MONTH).parquet(path)
 
-    Only that month's lines and the latest list take part. Every run's list is kept, marked with
-    its ``run_month``. Months must be added in order, as each list builds on the one before, and
-    only once they are over, as a month that has a run is not read again.
-    """
-    first_day = month.replace(day=1)
-    records = parse(lines.where(f"{_MONTH_RECEIVED} = DATE '{first_day}'"), MIN_FIELDS)
-    if lists.runs():
-        records = contenders(records, lists.read(), ["state"], "population", top_count)
-    return _merge_month(lists, records, first_day, top_count)
 
+def add_closed_months(
+    lists: VersionedTable, lines: DataFrame, complete_before: date, top_count: int = TOP_COUNT
+) -> list[date]:
+    """Merge each new month that has lines into the stored lists, and return those months.
 
-def add_new_months(lists: VersionedTable, lines: DataFrame, top_count: int = TOP_COUNT) -> None:
-    """Catch up: one run as by ``add_month`` for each month that has lines but no run yet.
+    The caller vouches that ``lines`` has all that were received before ``complete_before``. Only
+    months that end by then get a run, so a month that is still open waits for a later call. Every
+    run's lists are kept, marked with their ``run_month``.
 
-    However many months are due, their lines are parsed in one pass. It cuts each month down to its
-    own top lists, which is all that its run needs.
+    The new months are read together, once, and cut to their own top lists in that pass. If the
+    lines come from ``archive_by_month``, no file of any other month is opened.
     """
-    dated, done = lines.withColumn("month", F.expr(_MONTH_RECEIVED)), lists.runs()
-    months = [row.month for row in dated.select("month").distinct().collect()]
-    due = sorted(month for month in months if month.isoformat() not in done)
-    if not due:
-        return
-    records = parse(dated.where(F.col("month").isin(due)), MIN_FIELDS)
-    leaders = largest_n(records, ["state", "month"], "population", "line_id", n=top_count)
-    stored = materialize(leaders.select("month", "line_id", *RECORD))
-    for month in due:
-        _merge_month(lists, stored.where(f"month = DATE '{month}'"), month, top_count)
-
-
-def _merge_month(lists: VersionedTable, records: DataFrame, month: date, top_count: int) -> bool:
-    label, runs = month.isoformat(), lists.runs()
-    if label not in runs and any(done > label for done in runs):
-        raise ValueError(f"{label} comes before the latest run, {max(runs)}")
+    dated = lines if MONTH in lines.columns else lines.selectExpr("*", _MONTH_RECEIVED)
+    due = dated.where(F.col(MONTH) < complete_before.replace(day=1))
+    if latest := lists.latest():
+        due = due.where(F.col(MONTH) > date.fromisoformat(latest.label))
+    # Lines without a record stay under a null state, as their month needs a run all the same.
+    records = read_fields(due, MIN_FIELDS.split("line", ",")).selectExpr(
+        MONTH, "line_id", f"IF({MIN_FIELDS.accepts}, state, NULL) state", "locality", "population"
+    )
+    with scratch_scope(lists.spark):
+        leaders = largest_n(records, ["state", MONTH], "population", "line_id", n=top_count)
+        stored = materialize(leaders)
+        months = sorted(row[MONTH] for row in stored.select(MONTH).distinct().collect())
+        for month in months:
+            own = stored.where(F.col(MONTH) == month).where("state IS NOT NULL")
+            _merge_month(lists, own, month, top_count)
+    return months
+
 
+def _merge_month(lists: VersionedTable, records: DataFrame, month: date, top_count: int) -> None:
     def merged(candidates: DataFrame) -> DataFrame:
         return top_lines(candidates, top_count).selectExpr(f"DATE '{month}' AS run_month", "*")
 
-    return lists.fold(label, records.select("line_id", *RECORD), merged)
+    lists.fold(month.isoformat(), records.select("line_id", *RECORD), merged)

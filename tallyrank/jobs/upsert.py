@@ -1,56 +1,38 @@
 """Stored tables that hold the newest version of each row."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.operators.parsing import STRICT, parse
 from tallyrank.operators.revisions import (
     REVISION_COLUMNS,
     REVISION_VERSION,
     as_revisions,
-    merge_newest,
-    newest,
     remaining,
 )
 from tallyrank.records import RECORD
-from tallyrank.sources.versions import VersionedTable
+from tallyrank.sources.keyed import KeyedTable
 
+_LINE_VERSION = ("sent_at", "line_id")
 
-def upsert(
-    table: VersionedTable,
-    label: str,
-    changes: DataFrame,
-    keys: Sequence[str],
-    version: Sequence[str],
-    initial: DataFrame | None = None,
-) -> bool:
-    """Insert new keys and update known ones as the run ``label``; false if it was done before.
 
-    The ``version`` columns are stored with each row, so an old change that arrives late, or again,
-    replaces nothing. A table without runs starts from ``initial``, or empty.
-    """
-    runs = table.runs()
-    if label in runs:
-        return False
-    current = table.read() if runs else initial
-    if current is None:
-        table.publish(label, newest(changes, keys, version))
-    else:
-        table.publish(label, merge_newest(current, changes, keys, version))
-    return True
+def locality_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The table that ``upsert_lines`` keeps."""
+    # The more varied key goes first, as sorting is quicker the sooner rows differ.
+    return KeyedTable(spark, root, ["locality", "state"], _LINE_VERSION)
 
 
-def upsert_lines(table: VersionedTable, label: str, lines: DataFrame) -> bool:
+def upsert_lines(table: KeyedTable, label: str, lines: DataFrame) -> bool:
     """Keep the population of each state and locality from its most recently sent valid line."""
-    version = ["sent_at", "line_id"]
-    changes = parse(lines, STRICT).select(*RECORD, *version)
-    # The more varied key goes first, as sorting is quicker the sooner rows differ.
-    return upsert(table, label, changes, ["locality", "state"], version)
+    return table.upsert(label, parse(lines, STRICT).select(*RECORD, *_LINE_VERSION))
+
+
+def register_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The table that ``apply_revisions`` keeps."""
+    return KeyedTable(spark, root, ["place_id"], REVISION_VERSION)
 
 
 def apply_revisions(
-    register: VersionedTable, label: str, places: DataFrame, revisions: DataFrame
+    register: KeyedTable, label: str, places: DataFrame, revisions: DataFrame
 ) -> bool:
     """Merge revisions into a stored register that starts out as ``places``.
 
@@ -58,9 +40,11 @@ def apply_revisions(
     back. ``read_register`` leaves the tombstones out.
     """
     changes = revisions.select(*REVISION_COLUMNS)
-    return upsert(register, label, changes, ["place_id"], REVISION_VERSION, as_revisions(places))
+    if register.history.latest() is None:
+        changes = changes.unionByName(as_revisions(places))
+    return register.upsert(label, changes)
 
 
-def read_register(register: VersionedTable) -> DataFrame:
+def read_register(register: KeyedTable) -> DataFrame:
     """The places of a stored register, with the ``revision_id`` that decided each, if any."""
     return remaining(register.read())

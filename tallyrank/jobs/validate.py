@@ -1,5 +1,6 @@
 """Validation jobs: keep what is well-formed, and account for the rest."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -28,17 +29,24 @@ class Counters:
     parsed_records: int
 
     def __str__(self) -> str:
-        return "; ".join(f"{name}: {count}" for name, count in vars(self).items())
+        return (
+            f"numberFormatExceptions: {self.number_errors}; formatErrors: {self.format_errors}; "
+            f"successfulRecords: {self.successful_records}"
+        )
 
 
-def run_validate(spark: SparkSession, input_path: str, output_path: str) -> Counters:
-    """Write the valid records of text files as normalised lines, and count what was found.
+def run_validate(
+    spark: SparkSession, inputs: str | Sequence[str], output_path: str | None = None
+) -> Counters:
+    """Count what text files hold, and write their valid records as normalised lines if asked to.
 
-    The counters are gathered during the write, so the input is read once and nothing is shuffled.
+    The counters are gathered during the write, so the input is read once and no line is shuffled.
     """
+    lines = classify(read_lines(spark, inputs).select("line")).select("status", *RECORD)
+    if output_path is None:
+        return Counters(**lines.agg(*counters()).first().asDict())
     HadoopPath(spark, output_path).require_absent()
     seen = Observation()
-    lines = classify(read_lines(spark, input_path).select("line")).select("status", *RECORD)
     valid = lines.observe(seen, *counters()).where(f"status = '{OK}'")
     write_text(valid.select(*RECORD), output_path)
     return Counters(**seen.get)

@@ -1,12 +1,13 @@
-"""Comparisons between consecutive yearly editions of the counts.
+"""Comparisons between consecutive yearly editions of the counts, and filling their gaps.
 
 Rows without a state, locality or population are left out, and a locality that an edition lists
-twice counts with its higher population. Gaps between editions are not bridged.
+twice counts with its higher population. The comparisons do not bridge gaps between editions.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.functions.numbers import EXACT
 from tallyrank.operators.localities import highest_per_locality, top_localities
 from tallyrank.operators.top_n import largest_n
 from tallyrank.records import RECORD, TOP_COUNT
@@ -60,3 +61,28 @@ def top_growth(counts: DataFrame, n: int = TOP_COUNT) -> DataFrame:
         )
     )
     return largest_n(grown, _EDITION, "gain", "locality", n=n)
+
+
+def fill_gaps(counts: DataFrame) -> DataFrame:
+    """Each locality's population in every edition from its first count to its last.
+
+    Where an edition lacks it, ``filled`` is true and the population is that on the straight line
+    between the counts on either side, rounded down.
+    """
+    all_editions = counts.agg(F.collect_set("count_year")).scalar()
+    history = Window.partitionBy("state", "locality").orderBy("year")
+    until_next = "filter(editions, e -> e = year OR e > year AND e < next_year)"
+    weighted = f"""CAST(population AS {EXACT}) * (next_year - count_year)
+                   + CAST(next_population AS {EXACT}) * (count_year - year)"""
+    between = "(weighted - pmod(weighted, next_year - year)) DIV (next_year - year)"
+    return (
+        highest_per_locality(counts.dropna(subset=RECORD), _EDITION)
+        .selectExpr(*RECORD, "bigint(count_year) AS year")
+        .withColumn("next_year", F.lead("year").over(history))
+        .withColumn("next_population", F.lead("population").over(history))
+        .withColumn("editions", all_editions)
+        .selectExpr("*", f"explode({until_next}) AS count_year")
+        .selectExpr("*", "count_year > year AS filled", f"{weighted} AS weighted")
+        .withColumn("population", F.expr(f"IF(filled, {between}, population)"))
+        .select("state", "locality", "count_year", "population", "filled")
+    )

@@ -47,3 +47,33 @@ def top_localities(
     bars = materialize(largest_n(maxima, by, "population", n=n))
     large = contenders(records, bars, by, "population", n)
     return largest_n(highest_per_locality(large, by), by, "population", "locality", n=n)
+
+
+def reconcile(records: DataFrame, places: DataFrame) -> DataFrame:
+    """Set the latest reported population of each state and locality against the register.
+
+    The ``status`` is the first that applies of ``unreported``, ``new``, ``ambiguous`` (several
+    places), ``confirmed`` and ``changed``. Both tables meet in one aggregation, not in a join, so a
+    locality that floods either is reduced before the shuffle.
+    """
+    reports = records.selectExpr("state", "locality", "struct(sent_at, line_id, population) report")
+    named = places.dropna(subset=["state", "locality"]).select("place_id", *RECORD)
+    status = """
+        CASE WHEN reported_population IS NULL THEN 'unreported'
+             WHEN place_count = 0 THEN 'new'
+             WHEN place_count > 1 THEN 'ambiguous'
+             WHEN reported_population = registered_population THEN 'confirmed'
+             ELSE 'changed' END AS status
+    """
+    facts = {
+        "reported_population": "max(report).population",
+        "place_count": "count(place_id)",
+        "place_id": "IF(count(place_id) = 1, max(place_id), NULL)",
+        "registered_population": "IF(count(place_id) = 1, max(population), NULL)",
+    }
+    return (
+        reports.unionByName(named, allowMissingColumns=True)
+        .groupBy("locality", "state")
+        .agg(*[F.expr(value).alias(name) for name, value in facts.items()])
+        .selectExpr("state", "locality", status, *facts)
+    )

@@ -1,4 +1,4 @@
-"""Positions, dense ranks and running totals for every row, in groups of any size.
+"""Positions, dense ranks, running totals and successors for every row, in groups of any size.
 
 A window over a group runs in one task. These operators instead cut the sorted table into *slices*
 of even size, so that a large group spans many of them. Each slice is counted by itself, and what
@@ -8,11 +8,11 @@ their bounds come from a sample and would differ between two evaluations.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyrank.functions.numbers import exact_sum
-from tallyrank.operators.skew import join_lookup, join_on
+from tallyrank.operators.skew import hot_keys, join_lookup, join_on
 from tallyrank.operators.top_n import Order, largest_first
 from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.scratch import materialize, materialize_sized, scratch_path
@@ -102,6 +102,35 @@ def with_running_total(
     )
 
 
+def with_following(
+    rows: DataFrame, by: Sequence[str], order: Order, fields: Sequence[str], name: str = "following"
+) -> DataFrame:
+    """Add a struct with ``fields`` of the next row of the group in ``order``; null for the last.
+
+    Ordinary groups take one window. Only those too large for a task are cut into slices.
+    """
+
+    def lead(*group: str) -> Column:
+        return F.lead(F.struct(*fields)).over(Window.partitionBy(*group).orderBy(*order))
+
+    hot = hot_keys(rows, by)
+    if hot.rows == 0:
+        return rows.withColumn(name, lead(*by))
+    small = join_on(rows, F.broadcast(hot.frame), by, "left_anti").withColumn(name, lead(*by))
+    large = _sliced(join_on(rows, F.broadcast(hot.frame), by, "left_semi"), by, order)
+    opens = F.row_number().over(Window.partitionBy("__slice", *by).orderBy(*order)) == 1
+    stored = materialize(large.withColumns({name: lead("__slice", *by), "__opens": opens}))
+
+    # Slices and hot groups are each a few per shuffle partition, and every pair starts with either.
+    next_slice = F.lead(F.struct(*fields)).over(Window.partitionBy(*by).orderBy("__slice"))
+    carried = stored.where("__opens").select("__slice", *by, next_slice.alias("__next"))
+    return small.unionByName(
+        join_on(stored, F.broadcast(carried), ["__slice", *by])
+        .withColumn(name, F.coalesce(name, "__next"))
+        .drop("__slice", "__opens", "__next")
+    )
+
+
 def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """Add ``__slice``, and give each slice a task of its own for the windows that follow."""
     sliced = in_ranges(rows, [*by, *order]).withColumn("__slice", F.spark_partition_id())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyrank.operators.skew import hot_keys, join_lookup, join_on, lane
-from tallyrank.settings import overridden
+from tallyrank.settings import with_setting
 from tallyrank.sources.scratch import materialize, materialize_sized, measure
 
 Order = Sequence[Column | str]
@@ -39,8 +39,7 @@ def top_n(rows: DataFrame, by: Sequence[str], order: Order, n: int, pos: str = "
     if n <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         return leaders
     # Spark cuts before the shuffle only up to this setting, which it reads when the plan runs.
-    with overridden(rows.sparkSession, _GROUP_LIMIT_SETTING, str(n)):
-        return materialize(leaders)
+    return materialize(with_setting(leaders, _GROUP_LIMIT_SETTING, str(n)))
 
 
 def largest_n(
@@ -95,8 +94,7 @@ def shortlist(rows: DataFrame, by: Sequence[str], value: str, ranks: int) -> Dat
     prepared, order = _nearly_sorted(rows, by, value), largest_first(value)
     leaders = _cut_lanes(prepared, by, order, ranks, F.dense_rank, F.spark_partition_id())
     # Ties compress so well that merging partitions by their size would gather them in one task.
-    with overridden(rows.sparkSession, _COALESCE_SETTING, "false"):
-        return materialize(leaders)
+    return materialize(with_setting(leaders, _COALESCE_SETTING, "false"))
 
 
 def top_ranks(rows: DataFrame, by: Sequence[str], value: str, ranks: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries that run the file jobs on the archived deliveries, and read back what they wrote."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyrank import cli
 from tallyrank.jobs.report import run_report
@@ -8,15 +9,14 @@ from tallyrank.jobs.top_n import read_top_n, run_top_n
 from tallyrank.jobs.validate import run_validate
 from tallyrank.operators import ordering
 from tallyrank.operators.parsing import MIN_FIELDS, STRICT, parse
-from tallyrank.operators.tables import above_threshold
-from tallyrank.operators.top_n import largest_first
+from tallyrank.operators.top_n import largest_first, top_ranks
 from tallyrank.plans.line_sql import (
     MIN_FIELDS_LINES_SQL,
     PADDED_LINES_SQL,
     STRICT_LINES_SQL,
     trimmed,
 )
-from tallyrank.records import RECORD, RECORD_SCHEMA
+from tallyrank.records import RECORD, RECORD_SCHEMA, TOP_RANKS
 from tallyrank.sources import layout, sinks
 from tallyrank.sources.csv_files import read_csv, write_single_csv
 from tallyrank.sources.scratch import scratch_path
@@ -88,10 +88,39 @@ FROM min_fields QUALIFY pos <= 5
 def job_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start the top-N job through the command line, for 100 records per state in eight files."""
     folder, output = lines_as_folder(spark, data_dir), scratch_path(spark, "top-n")
-    cli.main(["sort", "-i", folder, "-o", output, "-t", "100", "-p", "8"], spark)
+    cli.run(["sort", "-i", folder, "-o", output, "-t", "100", "-p", "8"], spark)
     return read_top_n(spark, output)
 
 
+def job_check_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the archived lines and files in one run without output, and return what it printed."""
+    inputs = f"{lines_as_folder(spark, data_dir)}/*.txt,{deliveries_as_folder(spark, data_dir)}"
+    found = cli.run(["validate", "-i", inputs], spark)
+    return spark.sql(
+        """SELECT bigint(:number_errors) AS number_errors, bigint(:format_errors) AS format_errors,
+                  bigint(:successful_records) AS successful_records, :summary AS summary""",
+        {**vars(found), "summary": str(found)},
+    )
+
+
+def job_from_caller(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a job that is not built in by its qualified name, and return the table it wrote."""
+    output = scratch_path(spark, "size-classes")
+    paths = ["-i", f"{data_dir}/places.parquet", "-o", output]
+    bounds = ["--bounds", "0,1000,10000,100000,1000000"]
+    cli.run(["tallyrank.examples.size_classes.SizeClasses", *paths, *bounds], spark)
+    return spark.read.parquet(output)
+
+
+JOB_FROM_CALLER_SQL = """
+SELECT state, CASE WHEN population >= 1000000 THEN 1000000 WHEN population >= 100000 THEN 100000
+                   WHEN population >= 10000 THEN 10000 WHEN population >= 1000 THEN 1000
+                   WHEN population >= 0 THEN 0 END::BIGINT AS lower_bound,
+       count(*) AS place_count, sum(population)::DECIMAL(38, 0) AS residents
+FROM places GROUP BY state, lower_bound
+"""
+
+
 def top_n_into_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the input with the top-N job, run the report job on its files, and return the CSV."""
     shrunk, output = scratch_path(spark, "top-n"), scratch_path(spark, "report")
@@ -135,29 +164,33 @@ def secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every place as a line of text, and return the lines as read back."""
+    """Write every place as a line of text, with spaces for line breaks, and read the lines back."""
+    names = [F.translate(name, "\r\n", "  ").alias(name) for name in ("state", "locality")]
+    records = read_table(spark, data_dir, "places").select(*names, "population")
     output = scratch_path(spark, "places")
-    sinks.write_text(read_table(spark, data_dir, "places").select(*RECORD), output, ", ")
+    sinks.write_text(records, output, ", ")
     return read_lines(spark, output).select("line")
 
 
 SINK_TEXT_SQL = """
-SELECT concat_ws(', ', coalesce(state, 'null'), coalesce(locality, 'null'),
-                 coalesce(population::VARCHAR, 'null')) AS line
+SELECT translate(concat_ws(', ', coalesce(state, 'null'), coalesce(locality, 'null'),
+                           coalesce(population::VARCHAR, 'null')), chr(13) || chr(10), '  ') AS line
 FROM places
 """
 
 
 def sink_csv_single(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the places of a million or more as one sorted CSV file, and return it as read back."""
-    large = above_threshold(read_table(spark, data_dir, "places")).select(*RECORD)
-    output = scratch_path(spark, "large-places")
-    write_single_csv(large, output, ["state", *largest_first("population", "locality")])
+    """Write each state's two highest ranks of places as one sorted CSV file, and read it back."""
+    counted = read_table(spark, data_dir, "places").where("population IS NOT NULL").select(*RECORD)
+    leading = top_ranks(counted, ["state"], "population", TOP_RANKS)
+    output = scratch_path(spark, "leading-places")
+    write_single_csv(leading, output, ["state", *largest_first("population", "locality")])
     return read_csv(spark, output, RECORD_SCHEMA, line_breaks=True)
 
 
 SINK_CSV_SINGLE_SQL = f"""
 SELECT coalesce({trimmed("state")}, '') AS state, coalesce({trimmed("locality")}, '') AS locality,
        population
-FROM places WHERE population > 999999
+FROM (FROM places WHERE population IS NOT NULL
+      QUALIFY dense_rank() OVER (PARTITION BY state ORDER BY population DESC) <= 2)
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrank.jobs.validate import gate_batches
-from tallyrank.operators import localities, policies, quality, spelling
+from tallyrank.operators import localities, policies, quality, resent, spelling
 from tallyrank.operators.parsing import STRICT, parse
 from tallyrank.operators.tables import row_counts
 from tallyrank.plans.line_sql import (
@@ -151,3 +151,56 @@ def unknown_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unofficial state spellings in valid lines, with the official state probably meant."""
     records = parse(read_table(spark, data_dir, "population_lines"), STRICT)
     return spelling.unknown_states(records, read_table(spark, data_dir, "state_divisions"))
+
+
+def job_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each locality is new, changed, confirmed, ambiguous or unreported in the lines."""
+    records = parse(read_table(spark, data_dir, "population_lines"), STRICT)
+    return localities.reconcile(records, read_table(spark, data_dir, "places"))
+
+
+JOB_RECONCILE_SQL = f"""
+WITH {STRICT_LINES_SQL},
+reported AS (
+    SELECT state, locality, population AS reported_population FROM valid
+    QUALIFY row_number() OVER (PARTITION BY state, locality
+                               ORDER BY sent_at DESC NULLS LAST, line_id DESC) = 1
+),
+registered AS (
+    SELECT state, locality, count(*) AS n, IF(n = 1, first(place_id), NULL) AS place_id,
+           IF(n = 1, first(population), NULL) AS registered_population
+    FROM places WHERE state IS NOT NULL AND locality IS NOT NULL GROUP BY state, locality
+)
+SELECT state, locality,
+       CASE WHEN reported_population IS NULL THEN 'unreported' WHEN n IS NULL THEN 'new'
+            WHEN n > 1 THEN 'ambiguous'
+            WHEN reported_population = registered_population THEN 'confirmed'
+            ELSE 'changed' END AS status,
+       reported_population, coalesce(n, 0) AS place_count, place_id, registered_population
+FROM reported FULL JOIN registered USING (state, locality)
+"""
+
+
+def resent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batches that repeat most of an earlier one, so that their records would count twice."""
+    return resent.resent_batches(read_table(spark, data_dir, "population_lines"))
+
+
+RESENT_BATCHES_SQL = f"""
+WITH {STRICT_LINES_SQL},
+arrivals AS (
+    SELECT batch_id, row_number() OVER (ORDER BY min(received_at), batch_id) AS arrival
+    FROM population_lines GROUP BY batch_id
+),
+records AS (
+    SELECT *, count(*) OVER (PARTITION BY batch_id) AS size
+    FROM (SELECT DISTINCT batch_id, state, locality, population FROM valid)
+    JOIN arrivals USING (batch_id)
+)
+SELECT b.batch_id, a.batch_id AS earlier_batch_id, count(*) AS shared_records,
+       b.size AS record_count, a.size AS earlier_record_count
+FROM records a JOIN records b USING (state, locality, population) WHERE a.arrival < b.arrival
+GROUP BY b.batch_id, a.batch_id, a.arrival, b.size, a.size
+HAVING count(*) >= 3 AND 5 * count(*) >= 4 * least(a.size, b.size)
+QUALIFY row_number() OVER (PARTITION BY b.batch_id ORDER BY count(*) DESC, a.arrival) = 1
+"""

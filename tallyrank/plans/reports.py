@@ -268,3 +268,23 @@ SELECT state, count_year, (row_number() OVER by_gain)::INT AS pos, locality, gai
 FROM grown WINDOW by_gain AS (PARTITION BY state, count_year ORDER BY gain DESC, locality)
 QUALIFY pos <= 5
 """
+
+
+def fill_yearly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each locality's yearly series, with the editions between its counts interpolated."""
+    return editions.fill_gaps(read_table(spark, data_dir, "yearly_counts"))
+
+
+FILL_YEARLY_GAPS_SQL = f"""
+WITH {EDITIONS_SQL},
+sides AS (
+    SELECT state, locality, year,
+           max([count_year, population]::HUGEINT[]) FILTER (count_year <= year) AS a,
+           min([count_year, population]::HUGEINT[]) FILTER (count_year >= year) AS b
+    FROM editions, (SELECT DISTINCT count_year AS year FROM yearly_counts) GROUP BY ALL
+)
+SELECT state, locality, year AS count_year,
+       (a[2] + rise // run - (rise % run < 0)::INT)::BIGINT AS population, a[1] < year AS filled
+FROM (SELECT *, (b[2] - a[2]) * (year - a[1]) AS rise, greatest(b[1] - a[1], 1) AS run FROM sides)
+WHERE rise IS NOT NULL
+"""

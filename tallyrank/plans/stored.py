@@ -1,13 +1,17 @@
 """Queries that build a stored table run by run, and return it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrank.jobs import load, upsert
-from tallyrank.jobs.top_n import add_new_months
+from tallyrank.jobs.top_n import add_closed_months
+from tallyrank.operators.history import place_history
 from tallyrank.plans.files import deliveries_as_folder
 from tallyrank.plans.line_sql import MIN_FIELDS_LINES_SQL, STRICT_LINES_SQL
 from tallyrank.records import RECORD
+from tallyrank.sources import sinks
 from tallyrank.sources.scratch import scratch_path
 from tallyrank.sources.tables import read_table
 from tallyrank.sources.versions import VersionedTable
@@ -25,10 +29,10 @@ def load_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update each state's top five month by month, and return the lists of every run."""
+    """Update each state's top five for every month of a complete archive, and return all lists."""
     lists = VersionedTable(spark, scratch_path(spark, "monthly-lists"))
-    add_new_months(lists, read_table(spark, data_dir, "population_lines"))
-    return lists.read_all() if lists.runs() else spark.createDataFrame([], _MONTHLY_LISTS_SCHEMA)
+    add_closed_months(lists, read_table(spark, data_dir, "population_lines"), date.max)
+    return lists.read_all() if lists.latest() else spark.createDataFrame([], _MONTHLY_LISTS_SCHEMA)
 
 
 INCREMENTAL_TOP_N_SQL = f"""
@@ -47,7 +51,7 @@ def upsert_validated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     halfway = "string(min(received_at) + (max(received_at) - min(received_at)) / 2)"
     early = F.col("received_at") < F.lit(lines.selectExpr(halfway).first()[0]).cast("timestamp_ntz")
 
-    table = VersionedTable(spark, scratch_path(spark, "latest"))
+    table = upsert.locality_table(spark, scratch_path(spark, "latest"))
     upsert.upsert_lines(table, "earlier", lines.where(early))
     upsert.upsert_lines(table, "later", lines.where(~early))
     return table.read().select(*RECORD, "line_id")
@@ -63,7 +67,7 @@ QUALIFY row_number() OVER (PARTITION BY state, locality
 
 def apply_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all revisions into a stored register, and return the places that remain."""
-    register = VersionedTable(spark, scratch_path(spark, "register"))
+    register = upsert.register_table(spark, scratch_path(spark, "register"))
     places = read_table(spark, data_dir, "places")
     upsert.apply_revisions(register, "all", places, read_table(spark, data_dir, "place_revisions"))
     return upsert.read_register(register)
@@ -79,3 +83,23 @@ SELECT place_id, state, locality, population, revision_id FROM deciding WHERE NO
 UNION ALL
 SELECT place_id, state, locality, population, NULL FROM places ANTI JOIN deciding USING (place_id)
 """
+
+
+def job_place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every place with its period of validity, and return that table."""
+    places = read_table(spark, data_dir, "places")
+    history = place_history(places, read_table(spark, data_dir, "place_revisions"))
+    return sinks.store(history, scratch_path(spark, "history"))
+
+
+JOB_PLACE_HISTORY_SQL = """
+WITH entries AS (
+    FROM (SELECT place_id, state, locality, population, false AS withdrawn FROM places
+          UNION ALL BY NAME FROM place_revisions)
+    QUALIFY row_number() OVER (PARTITION BY place_id, revised_at
+                               ORDER BY revision_id DESC NULLS LAST) = 1
+)
+SELECT place_id, revision_id, state, locality, population, revised_at AS valid_from,
+       lead(revised_at) OVER (PARTITION BY place_id ORDER BY revised_at NULLS FIRST) AS valid_to
+FROM entries QUALIFY NOT withdrawn
+"""

@@ -1,10 +1,8 @@
 """The session settings that operators size themselves by."""
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
@@ -22,14 +20,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(amount) * _BYTE_UNITS[unit]
 
 
-@contextmanager
-def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the actions run inside the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        # Of overlapping blocks, only the one that made the change undoes it.
-        if before != value:
-            spark.conf.set(key, before)
+def with_setting(frame: DataFrame, key: str, value: str) -> DataFrame:
+    """The same table, run by a private copy of its session in which one setting differs."""
+    spark = frame.sparkSession
+    private = spark._jsparkSession.cloneSession()
+    private.conf().set(key, value)
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(private, frame._jdf.logicalPlan()), spark)

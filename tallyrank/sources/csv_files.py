@@ -3,31 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyrank.sources.layout import secondary_sort
-
-_COPIES_PER_STEP = 10_000
-
 
 def write_single_csv(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Write a new folder with one sorted CSV file that has no header.
 
     A file has one writer, so this is for reduced results; ``write_sorted`` is for whole tables.
-    That writer is spared what can be: equal rows reach it as one row with a count, and a long
-    report reaches it already sorted. The CSV format strips characters up to U+0020 from both ends
-    of each value.
+    The CSV format strips characters up to U+0020 from both ends of each value.
     """
-    counted = rows.groupBy(rows.columns).agg(F.expr("count(*) AS __copies"))
-    (
-        secondary_sort(counted, [], order, partitions=1)
-        # Copies are restored in two steps so that no array grows with their number.
-        .selectExpr("*", f"explode(sequence(__copies, 1, -{_COPIES_PER_STEP})) AS __left")
-        .selectExpr("*", f"explode(sequence(1, least(__left, {_COPIES_PER_STEP}))) AS __copy")
-        .drop("__copies", "__left", "__copy")
-        .write.csv(path)
-    )
+    rows.repartition(1).sortWithinPartitions(*order).write.csv(path)
 
 
 def read_csv(

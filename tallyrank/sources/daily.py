@@ -29,11 +29,10 @@ class DailyTable(VersionedTable):
 
     def fold(self, label: str, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> bool:
         """Merge new rows into their days. ``reduce`` must not mix the rows of different days."""
-        runs = self.runs()
-        if label in runs:
+        if self.find(label):
             return False
         merged, untouched = reduce(rows), None
-        if runs:
+        if self.latest():
             arrived, before = materialize(merged).select(rows.columns), super().read(_INDEX)
             days = arrived.select(self.day).distinct()
             earlier = self._rows_of(before.join(days, self.day, "left_semi"), MAIN_PART)
@@ -49,7 +48,7 @@ class DailyTable(VersionedTable):
 
     def _rows_of(self, index: DataFrame, part: str) -> DataFrame:
         """Open only the runs that the index names, at most one per day, and the latest one."""
-        runs = self.runs()
-        labels = {row.run for row in index.select("run").distinct().collect()} | {list(runs)[-1]}
-        stored = self.spark.read.parquet(*[f"{runs[label]}/{part}" for label in sorted(labels)])
+        named = {self.find(row.run) for row in index.select("run").distinct().collect()}
+        runs = sorted(named | {self.latest()})
+        stored = self.spark.read.parquet(*[f"{run.folder}/{part}" for run in runs])
         return stored.join(index, [self.day, "run"], "left_semi").drop("run")

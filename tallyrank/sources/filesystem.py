@@ -1,24 +1,44 @@
 """The few file system calls that Spark's readers and writers do not offer."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem, S3FileSystem
+from pyspark.sql import DataFrame, SparkSession
+
+# The arguments of PyArrow's S3 client, with the Hadoop settings that mean the same.
+_S3_SETTINGS = {
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+}
 
 
 class HadoopPath:
     """A path on any file system that the session can reach, such as HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        given = self._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark, self._hadoop = spark, spark._jvm.org.apache.hadoop.fs
+        self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        given = self._hadoop.Path(path)
+        self._fs = given.getFileSystem(self._conf)
         self._path = self._fs.makeQualified(given)
 
-    def arrow_uri(self) -> str:
-        """The absolute address by which PyArrow reaches the path from an executor."""
-        return re.sub(r"^s3a:", "s3:", self._path.toUri().toASCIIString())
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def arrow_opener(self) -> Callable[[], tuple[FileSystem, str]]:
+        """A function by which an executor gets PyArrow's file system and its name for this path."""
+        if not str(self).startswith("s3a://"):
+            uri = self._path.toUri().toASCIIString()
+            return lambda: FileSystem.from_uri(uri)
+        settings = {argument: self._conf.get(key) or None for argument, key in _S3_SETTINGS.items()}
+        name = str(self).removeprefix("s3a://")
+        return lambda: (S3FileSystem(**settings), name)
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -27,14 +47,64 @@ class HadoopPath:
         return self._fs.isFile(self._path)
 
     def names(self, pattern: str) -> list[str]:
-        """The sorted names in this folder that match a regular expression without groups."""
+        """The sorted names in this small folder that match a regular expression without groups."""
         if not self.exists():
             return []
         # Fetched as one text, "{folder/a,folder/b}", as each entry by itself would take a call.
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path))
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        paths = self._hadoop.FileUtil.stat2Paths(self._fs.listStatus(self._path))
+        listing = self._spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
         return sorted(re.findall(f"/({pattern})[,}}]", listing))
 
+    def files(self) -> DataFrame:
+        """The ``path`` of every file at or below this path or wildcard pattern, empty ones too.
+
+        The listing stays in the JVM, as that of Spark's readers does.
+        """
+        fs, jvm = self._fs, self._spark._jvm
+        matches = [fs.getFileStatus(self._path)] if self.exists() else fs.globStatus(self._path)
+        if not matches:
+            raise FileNotFoundError(f"{self} does not exist or matches nothing")
+
+        def as_list(array: JavaObject) -> JavaObject:
+            wrapped = jvm.scala.Predef.genericWrapArray(array)
+            return jvm.scala.jdk.javaapi.CollectionConverters.asJava(wrapped)
+
+        walk = jvm.org.apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses
+        statuses = jvm.scala.reflect.ClassTag.apply(self._hadoop.FileStatus().getClass())
+        paths = jvm.java.util.ArrayList()
+        for match in matches:
+            below = walk(fs, match).toArray(statuses)
+            paths.addAll(as_list(self._hadoop.FileUtil.stat2Paths(below)))
+        texts = as_list(jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(paths.toArray()))
+        encoder = jvm.org.apache.spark.sql.Encoders.STRING()
+        listed = self._spark._jsparkSession.createDataset(texts, encoder).toDF()
+        return DataFrame(listed, self._spark).toDF("path")
+
+    def read(self, max_bytes: int = 2**20) -> bytes:
+        """The first bytes of a file."""
+        # Hadoop cannot name the checksum file of a local file that has a colon in its name.
+        storage = self._fs.getRaw() if self.has_local_colon() else self._fs
+        stream = storage.open(self._path)
+        try:
+            return bytes(stream.readNBytes(max_bytes))
+        finally:
+            stream.close()
+
+    def has_local_colon(self) -> bool:
+        return bool(re.fullmatch("file:.*:[^/]*", str(self), re.DOTALL))
+
+    def make_file(self, content: bytes) -> None:
+        """Make a small file here, failing if the path is taken."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def make_marker(self) -> None:
+        """Make an empty file here, failing if the path is taken."""
+        self.make_file(b"")
+
     def make_folder(self) -> None:
         """Make a folder here, failing if the path is taken."""
         self.require_absent()
@@ -54,10 +124,6 @@ class HadoopPath:
         finally:
             self._fs.delete(self._path, True)
 
-    def make_marker(self) -> None:
-        """Make an empty file here, failing if the path is taken."""
-        self._fs.create(self._path, False).close()
-
     def require_absent(self) -> None:
         if self.exists():
-            raise FileExistsError(f"{self._path.toString()} already exists")
+            raise FileExistsError(f"{self} already exists")

@@ -1,66 +1,16 @@
 """Secondary sort: rows laid out for writing, each group adjacent and in order in one partition."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from tallyrank.sources.filesystem import HadoopPath
-from tallyrank.sources.scratch import has_at_most, scratch_path
-from tallyrank.sources.sinks import write_sorted
-
-# A table of this many rows is no burden for one task, even if they all belong to one group.
-_ROWS_FOR_ONE_TASK = 500_000
 
 
 def secondary_sort(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], partitions: int
 ) -> DataFrame:
-    """Lay out groups of any size in a given number of partitions, by the method that suits."""
-    method = sort_in_place if has_at_most(rows, _ROWS_FOR_ONE_TASK) else sort_in_slices
-    return method(rows, by, order, partitions)
-
-
-def sort_in_place(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], partitions: int
-) -> DataFrame:
-    """``secondary_sort`` in one shuffle, for reduced results that each partition can sort alone."""
-    return rows.repartition(partitions, *by).sortWithinPartitions(*by, *order)
-
-
-def sort_in_slices(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], partitions: int
-) -> DataFrame:
-    """``secondary_sort`` with the sorting shared by the whole cluster, however large a group is.
+    """Lay out groups in a given number of partitions, in one shuffle and a sort that can spill.
 
-    The sorted rows are stored as even, consecutive slices. A partition then only streams its slices
-    one after another, in constant memory and with nothing to shuffle or spill. The executors need
-    to reach the checkpoint folder through PyArrow.
+    A group that must lie in one file has one writer. Where it may span neighbouring files,
+    ``write_sorted`` shares it among many.
     """
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "slices")
-    assigned = rows.withColumn("__partition", F.pmod(F.hash(F.struct(*by)), F.lit(partitions)))
-    stored = write_sorted(assigned, folder, ["__partition", *by, *order])
-    schema = stored.drop("__partition").schema
-    uri, arrow_schema = HadoopPath(spark, folder).arrow_uri(), to_arrow_schema(schema)
-
-    def stream_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
-        for share in (row for batch in batches for row in batch.to_pylist()):
-            with pq.ParquetFile(f"{root}/{share['slice']}", filesystem=storage) as source:
-                for chunk in source.iter_batches(use_threads=False):
-                    own = chunk.filter(pc.equal(chunk["__partition"], share["__partition"]))
-                    yield own.drop_columns("__partition").cast(arrow_schema)
-
-    return (
-        stored.selectExpr("__partition", "_metadata.file_name AS slice")
-        .distinct()
-        .repartitionById(partitions, "__partition")
-        .sortWithinPartitions("slice")
-        .mapInArrow(stream_slices, schema)
-    )
+    return rows.repartition(partitions, *by).sortWithinPartitions(*by, *order)

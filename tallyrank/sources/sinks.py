@@ -14,6 +14,10 @@ from tallyrank.settings import shuffle_partitions
 
 # Part files are numbered with five digits; beyond that, name order is no longer number order.
 _MAX_ORDERED_FILES = 100_000
+_UNBROKEN_LINE = r"""
+    IF(contains(line, '\n') OR contains(line, '\r'),
+       raise_error('a value holds a line break: ' || line), line)
+"""
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -23,8 +27,12 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_text(rows: DataFrame, path: str, separator: str = ",") -> None:
-    """Write each row as one line of unquoted values, keeping partitions and their order."""
-    rows.select(format_record(rows.columns, separator)).write.text(path)
+    """Write each row as one line of unquoted values, keeping partitions and their order.
+
+    A value with a line break would read back as two records, so it fails the write.
+    """
+    lines = rows.select(format_record(rows.columns, separator).alias("line"))
+    lines.selectExpr(_UNBROKEN_LINE).write.text(path)
 
 
 def write_sorted(rows: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:

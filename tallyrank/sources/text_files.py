@@ -1,41 +1,115 @@
 """Folders of delivered text files."""
 
 import re
+import uuid
 from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from functools import reduce
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyrank.sources.filesystem import HadoopPath
 
-# Spark reports file names percent-encoded, but leaves a plus sign as it is.
-_FILE_NAME = """
-    CASE WHEN contains(_metadata.file_name, '%')
-         THEN url_decode(replace(_metadata.file_name, '+', '%2B'))
-         ELSE _metadata.file_name END
-"""
+# The suffixes that Spark unpacks in any case of letters, with how such a file begins.
+_SIGNATURES = {
+    "bz2": rb"BZh[1-9](1AY&SY|\x17rE8P\x90)",
+    "deflate": rb"\x78[\x01\x9c\xda]|[\x08\x18(8HXhx].*[\x00-\x08\x0e-\x1f]",
+    "gz": rb"\x1f\x8b",
+    "gzip": rb"\x1f\x8b",
+    "lz4": rb"\x00|\x04\x22\x4d\x18",
+    "snappy": rb"\x00|\xff\x06\x00\x00",
+    "zst": rb"\x28\xb5\x2f\xfd",
+    "zstd": rb"\x28\xb5\x2f\xfd",
+}
+# Spark skips a name that ends like the first of these, and cannot open one like the second.
+_UNREADABLE = r"\._COPYING_$|^file:.*:[^/]*$"
+# The usual suffix is trusted, so that a folder of gzip files needs no look at each of them.
+_DOUBTFUL = rf"(?s){_UNREADABLE}|\.(?!gz$)(?i:{'|'.join(_SIGNATURES)})$"
 _PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
-def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
     """One row of ``file_name`` and ``line`` per line of text, blank lines included.
 
-    Lines end at LF, CRLF or CR. Compressed files are recognised by their suffix, a leading byte
-    order mark is dropped, and malformed UTF-8 becomes U+FFFD. Files whose name starts with ``_``
-    or ``.`` are unfinished uploads and are skipped.
+    An input is a file, a folder with its subfolders, or a wildcard pattern, and must exist. A file
+    that two inputs name is read twice. Names that start with ``_`` or ``.`` are unfinished uploads
+    and are skipped, and no others.
+
+    Lines end at LF, CRLF or CR. A leading byte order mark is dropped, and malformed UTF-8 becomes
+    U+FFFD. ``.gz`` means gzip. Other suffixes of compressed files count if the first bytes bear
+    them out, and otherwise the file is read as it is.
     """
-    # Spark skips such names itself, except those that hold an equals sign.
-    text = spark.read.text(path, pathGlobFilter="[^_.]*")
-    return text.selectExpr(f"{_FILE_NAME} AS file_name", "make_valid_utf8(value) AS line")
+
+    def read(path: str) -> DataFrame:
+        doubtful = list_files(spark, path).where(F.col("path").rlike(_DOUBTFUL)).collect()
+        return _read(spark, [path], [row.path for row in doubtful])
+
+    each = map(read, [inputs] if isinstance(inputs, str) else inputs)
+    return reduce(DataFrame.union, each).drop("path")
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each file that ``read_lines`` reads, and its ``name`` within the input."""
+    root = HadoopPath(spark, path)
+    # Names begin after the last folder that is spelt out.
+    base = _PATTERN_CHARACTER.split(str(root) if root.is_file() else f"{str(root).rstrip('/')}/")[0]
+    name = F.substr("path", F.lit(base.rindex("/") + 2))
+    return root.files().withColumn("name", name).where("NOT name RLIKE '(^|/)[_.]'")
+
+
+def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``read_lines`` for some of the paths that ``list_files`` found, with each line's ``path``."""
+    doubtful = [path for path in paths if re.search(_DOUBTFUL, path)]
+    readable = [path for path in paths if not re.search(_UNREADABLE, path)]
+    return _read(spark, [_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in readable], doubtful)
+
+
+def _read(spark: SparkSession, patterns: list[str], doubtful: list[str]) -> DataFrame:
+    """Read the files whose names would mislead Spark apart from the others."""
+    # Spark skips unfinished uploads itself, except those whose name holds an equals sign.
+    text = spark.read.text(patterns, pathGlobFilter="[^_.]*", recursiveFileLookup=True)
+    lines = _lines(text, _decoded("_metadata.file_path"), _decoded("_metadata.file_name"))
+    misleading = [path for path in doubtful if _misleads(spark, path)]
+    if not misleading:
+        return lines
+    return lines.where(~F.col("path").isin(misleading)).union(_read_renamed(spark, misleading))
+
+
+def _misleads(spark: SparkSession, path: str) -> bool:
+    return bool(re.search(_UNREADABLE, path)) or not _true_suffix(spark, path)
+
+
+def _true_suffix(spark: SparkSession, path: str) -> str:
+    """The suffix of a file that is compressed as it says, and otherwise nothing."""
+    suffix = path.rpartition(".")[2].lower()
+    signature = _SIGNATURES.get(suffix)
+    is_packed = signature and re.match(signature, HadoopPath(spark, path).read(256), re.DOTALL)
+    return f".{suffix}" if is_packed else ""
+
+
+def _read_renamed(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read files under numbers for names, through a mount table that only this reader sees."""
+    table = uuid.uuid4().hex
+    names = [f"{number}{_true_suffix(spark, path)}" for number, path in enumerate(paths)]
+    reader = spark.read.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    for name, path in zip(names, paths):
+        reader.option(f"fs.viewfs.mounttable.{table}.link./{name}", quote(path, ":/@"))
+    text = reader.text([f"viewfs://{table}/{name}" for name in names])
+    path = F.lit(paths)[F.expr("int(substring_index(_metadata.file_name, '.', 1))")]
+    return _lines(text, path, F.substring_index(path, "/", -1))
+
+
+def _lines(text: DataFrame, path: Column, name: Column) -> DataFrame:
+    line = F.make_valid_utf8("value")
+    return text.select(path.alias("path"), name.alias("file_name"), line.alias("line"))
 
 
-def files_behind(lines: DataFrame) -> dict[str, str]:
-    """The files that ``read_lines`` found, empty ones too: each name with a path to read it by."""
-    paths = map(unquote, lines.inputFiles())
-    return {path.rpartition("/")[2]: _PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in paths}
+def _decoded(name: str) -> Column:
+    """Spark reports file names percent-encoded, but leaves a plus sign as it is."""
+    return F.expr(f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
 
 
 def restore_files(archive: DataFrame, folder: str) -> None:
@@ -46,10 +120,10 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     """
     target = HadoopPath(archive.sparkSession, folder)
     target.make_folder()
-    uri = target.arrow_uri()
+    open_target = target.arrow_opener()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
+        storage, root = open_target()
         unfinished = f"{root}/.task-{TaskContext.get().taskAttemptId()}"
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):

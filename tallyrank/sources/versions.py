@@ -1,18 +1,20 @@
 """Parquet tables that change one labelled run at a time.
 
-A run writes a fresh folder and then creates an empty marker of the same name under ``_commits``.
+A run writes a fresh folder under its label and then creates an empty marker under ``_commits``.
 Readers follow the markers only. So a stopped run is invisible, a repeated run is recognised by its
 label, and no step relies on an atomic rename, which object stores do not offer.
 One writer at a time is assumed.
 
-Old runs are never deleted here. Where only the latest run is read, a retention job may remove the
-older folders and their markers.
+The markers lie in a tree by the digits of their numbers, so a commit lists a few small folders
+however long the history is. Old runs are never deleted here. Where only the latest run is read, a
+retention job may remove the older folders and their markers.
 """
 
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +27,12 @@ _LABEL = "[A-Za-z0-9_-]+"
 _RUN_NAME = rf"[0-9]{{10}}\.{_LABEL}\.[0-9a-f]{{32}}"
 
 
+class Run(NamedTuple):
+    number: int
+    label: str
+    folder: str
+
+
 class VersionedTable:
     """The runs committed under ``root``. A run may hold several named parts, each a table."""
 
@@ -32,33 +40,43 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def latest(self) -> Run | None:
+        """The last committed run, if there is one."""
+        return next(self._newest_first(), None)
+
+    def find(self, label: str) -> Run | None:
+        """The committed run with this label, if there is one."""
+        attempts = HadoopPath(self.spark, f"{self.root}/runs/{label}").names(_RUN_NAME)
+        return next((self._run(name) for name in attempts if self._marker(name).exists()), None)
+
     def runs(self) -> dict[str, str]:
-        """The folder of each committed run by its label, oldest first."""
-        names = HadoopPath(self.spark, f"{self.root}/_commits").names(_RUN_NAME)
-        return {name.split(".")[1]: f"{self.root}/{name}" for name in names}
+        """The folder of every committed run by its label, oldest first."""
+        return {run.label: run.folder for run in sorted(self._newest_first())}
 
     def read(self, part: str = MAIN_PART) -> DataFrame:
         """A part as the latest run wrote it."""
-        return self.spark.read.parquet(self._folders(part)[-1])
+        return self.spark.read.parquet(f"{self._require_latest().folder}/{part}")
 
     def read_all(self, part: str = MAIN_PART) -> DataFrame:
         """A part of all runs together, for tables that each run appends to."""
-        return self.spark.read.parquet(*self._folders(part))
+        self._require_latest()
+        return self.spark.read.parquet(*[f"{folder}/{part}" for folder in self.runs().values()])
 
     @contextmanager
     def new_run(self, label: str) -> Iterator[str]:
         """Give a folder to write parts into, and commit it if the block ends without an error."""
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a run label holds only letters, digits, _ and -, got {label!r}")
-        runs = self.runs()
-        if label in runs:
+        before = self.latest()
+        if self.find(label):
             raise ValueError(f"run {label} is already committed to {self.root}")
-        number = int(_last(runs).rpartition("/")[2].partition(".")[0]) + 1 if runs else 0
-        name = f"{number:010d}.{label}.{uuid.uuid4().hex}"
-        yield f"{self.root}/{name}"
-        if self.runs() != runs:
+        name = f"{before.number + 1 if before else 0:010d}.{label}.{uuid.uuid4().hex}"
+        folder = self._run(name).folder
+        HadoopPath(self.spark, folder).make_folder()
+        yield folder
+        if self.latest() != before:
             raise RuntimeError(f"another writer changed {self.root} during run {label}")
-        HadoopPath(self.spark, f"{self.root}/_commits/{name}").make_marker()
+        self._marker(name).make_marker()
 
     def publish(self, label: str, rows: DataFrame) -> None:
         """Commit a run that holds just these rows."""
@@ -70,21 +88,30 @@ class VersionedTable:
 
         The result of ``reduce`` must keep the columns of ``rows``, and may add others.
         """
-        runs = self.runs()
-        if label in runs:
+        if self.find(label):
             return False
-        if runs:
-            latest = f"{_last(runs)}/{MAIN_PART}"
-            rows = rows.union(rows.sparkSession.read.schema(rows.schema).parquet(latest))
+        if latest := self.latest():
+            reader = rows.sparkSession.read.schema(rows.schema)
+            rows = rows.union(reader.parquet(f"{latest.folder}/{MAIN_PART}"))
         self.publish(label, reduce(rows))
         return True
 
-    def _folders(self, part: str) -> list[str]:
-        runs = self.runs()
-        if not runs:
-            raise FileNotFoundError(f"no run has been committed to {self.root}")
-        return [f"{folder}/{part}" for folder in runs.values()]
-
-
-def _last(runs: dict[str, str]) -> str:
-    return next(reversed(runs.values()))
+    def _require_latest(self) -> Run:
+        if latest := self.latest():
+            return latest
+        raise FileNotFoundError(f"no run has been committed to {self.root}")
+
+    def _run(self, name: str) -> Run:
+        number, label, _ = name.split(".")
+        return Run(int(number), label, f"{self.root}/runs/{label}/{name}")
+
+    def _marker(self, name: str) -> HadoopPath:
+        return HadoopPath(self.spark, f"{self.root}/_commits/{name[:5]}/{name[5:8]}/{name}")
+
+    def _newest_first(self, branch: str = "_commits") -> Iterator[Run]:
+        entries = HadoopPath(self.spark, f"{self.root}/{branch}").names(f"{_RUN_NAME}|[0-9]+")
+        for name in reversed(entries):
+            if name.isdecimal():
+                yield from self._newest_first(f"{branch}/{name}")
+            else:
+                yield self._run(name)

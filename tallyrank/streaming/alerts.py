@@ -1,13 +1,18 @@
 """Alerts over a stream of revisions."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrank.operators.skew import join_lookup, lane
+from tallyrank.operators.skew import join_lookup
 from tallyrank.operators.tables import above_threshold
 from tallyrank.records import THRESHOLD
+from tallyrank.sources.keyed import BUCKET_ROWS, KeyedTable
 from tallyrank.sources.scratch import materialize_sized
-from tallyrank.sources.versions import VersionedTable
+from tallyrank.sources.sinks import store
+from tallyrank.sources.versions import MAIN_PART, VersionedTable
 from tallyrank.streaming.runner import commit_to
 
 
@@ -17,31 +22,43 @@ def start_threshold_watch(
     alerts: VersionedTable,
     threshold: int = THRESHOLD,
     interval: str | None = None,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> list[StreamingQuery]:
     """Append one alert for each place that a revision puts above the threshold for the first time.
 
-    Places that ``places`` has above it already raise none. An alert is never repeated or cancelled.
-    Read the alerts with ``alerts.read_all()``.
+    Places that ``places`` has above it when the watch first starts raise none. An alert is never
+    repeated or cancelled. Read the alerts with ``alerts.read_all()``.
+
+    The only state is a watch list with one entry per place: its registered population and the run
+    that alerted it, if any. A micro-batch reads only the buckets of the places that it reports.
     """
-    register = places.selectExpr("place_id", "population AS registered_population")
+    root = f"{alerts.root}/watch-list"
+    watched = KeyedTable(alerts.spark, root, ["place_id"], ["alerted_in"], "place_id", bucket_rows)
+    entry = ["place_id", "population AS registered_population", "string(NULL) AS alerted_in"]
+    watched.upsert("initial", places.selectExpr(*entry))
 
-    def raise_alerts(label: str, first_reports: DataFrame) -> None:
-        reported = materialize_sized(first_reports)
-        # The register is narrowed first, so that a small micro-batch does not shuffle it.
+    def raise_alerts(label: str, reports: DataFrame) -> None:
+        first = F.expr("min(struct(revision_id, population)) AS first")
+        reported = materialize_sized(
+            reports.groupBy("place_id").agg(first).select("place_id", "first.*")
+        )
         ids = reported.bounding(reported.frame.select("place_id"))
-        concerned = join_lookup(register, ids, ["place_id"], "left_semi")
-        alerts.publish(
-            label,
-            reported.frame.join(concerned, "place_id", "left")
+        entries = reduce(DataFrame.union, watched.layers(ids.frame))
+        known = join_lookup(entries, ids, ["place_id"], "left_semi").groupBy("place_id").agg(
+            F.expr("max(registered_population) AS registered_population"),
+            F.expr("max(alerted_in) AS alerted_in"),
+        )
+        # A run that is replayed after a crash may find its own entries.
+        due = (
+            reported.frame.join(known, "place_id", "left")
             .where(f"registered_population IS NULL OR registered_population <= {threshold}")
-            .select("place_id", "registered_population", "revision_id", "population"),
+            .where(f"alerted_in IS NULL OR alerted_in = '{label}'")
+            .select("place_id", "registered_population", "revision_id", "population")
         )
+        with alerts.new_run(label) as run:
+            raised = store(due, f"{run}/{MAIN_PART}").select("place_id", "registered_population")
+            watched.upsert(label, raised.withColumn("alerted_in", F.lit(label)))
 
-    first_reports = (
-        above_threshold(revisions.where("NOT withdrawn"), threshold=threshold)
-        .select("place_id", "revision_id", "population", lane().alias("lane"))
-        # A very busy place is thinned out lane by lane before its revisions meet in one task.
-        .dropDuplicates(["place_id", "lane"])
-        .dropDuplicates(["place_id"])
-    )
-    return [commit_to(first_reports, alerts, raise_alerts, interval)]
+    reports = above_threshold(revisions.where("NOT withdrawn"), threshold=threshold)
+    columns = ["place_id", "revision_id", "population"]
+    return [commit_to(reports.select(*columns), alerts, raise_alerts, interval)]

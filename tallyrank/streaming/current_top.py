@@ -3,24 +3,33 @@
 When a listed place drops out, the next largest has to be known. So behind each published list lies
 a longer *reserve* (Yi et al., "Efficient Maintenance of Materialized Top-k Views", 2003). If a
 state has more places than that, its reserve ends in a *fence*: a row that marks the point in the
-order up to which no place is missing. A micro-batch changes only the reserves. The register is read
-again only for a state whose fence has moved up into its published list.
+order up to which no place is missing. A micro-batch changes the reserves, and adds its changes to a
+compacted copy of the register in buckets by state. That is read only for a state whose fence has
+moved up into its published list.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyrank.operators.revisions import REVISION_COLUMNS, remaining, revised_register
+from tallyrank.operators.revisions import (
+    REVISION_COLUMNS,
+    REVISION_VERSION,
+    as_revisions,
+    remaining,
+)
 from tallyrank.operators.skew import join_lookup
 from tallyrank.operators.top_n import largest_n
 from tallyrank.records import RECORD, TOP_COUNT
-from tallyrank.sources.scratch import materialize, measure
+from tallyrank.sources.keyed import BUCKET_ROWS, KeyedTable
+from tallyrank.sources.scratch import Sized, materialize, measure
 from tallyrank.sources.sinks import store
 from tallyrank.sources.versions import MAIN_PART, VersionedTable
 from tallyrank.streaming.runner import commit_to
 
-_RESERVE, _CHANGES = "reserve", "changes"
+_RESERVE = "reserve"
 _INITIAL = "initial"
 
 
@@ -31,16 +40,18 @@ def start_current_top_n(
     n: int = TOP_COUNT,
     spare: int = 50,
     interval: str | None = None,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> list[StreamingQuery]:
     """Keep the ``n`` largest places of each state current, starting from ``places``.
 
     Each reserve holds up to ``spare`` further places. Places of unknown population are not listed.
-    A refill replays the changes that earlier runs logged, so ``places`` must stay as it is and the
-    runs of ``table`` must all be kept.
+    ``places`` is read only when the job first starts.
     """
-    lists = _Lists(places, table, n, n + spare)
-    if not table.runs():
-        lists.publish_initial()
+    root = f"{table.root}/register"
+    register = KeyedTable(table.spark, root, ["place_id"], REVISION_VERSION, "state", bucket_rows)
+    lists = _Lists(register, table, n, n + spare)
+    if table.latest() is None:
+        lists.publish_initial(places)
     # Spark's state store remembers the deciding revision of every revised place, and passes it on
     # whenever a revision of that place arrives.
     deciding = (
@@ -54,38 +65,44 @@ def start_current_top_n(
 class _Lists:
     """The published lists and their reserves, as runs of a versioned table."""
 
-    def __init__(self, places: DataFrame, table: VersionedTable, n: int, depth: int):
-        self._places, self._table, self._n, self._depth = places, table, n, depth
+    def __init__(self, register: KeyedTable, table: VersionedTable, n: int, depth: int):
+        self._register, self._table, self._n, self._depth = register, table, n, depth
 
-    def publish_initial(self) -> None:
+    def publish_initial(self, places: DataFrame) -> None:
+        self._register.upsert(_INITIAL, as_revisions(places))
         with self._table.new_run(_INITIAL) as run:
-            self._write(run, self._trim(_candidates(self._places)))
+            self._write(run, self._trim(_candidates(self._register.read())))
 
     def publish_changes(self, label: str, deciding: DataFrame) -> None:
+        changes = materialize(deciding)
+        self._register.upsert(label, changes)
         with self._table.new_run(label) as run:
-            changes = store(deciding, f"{run}/{_CHANGES}")
             # A fence marks a point in the order, so it stays even if its own place has changed.
             outdated = measure(changes.selectExpr("place_id", "false AS fence"))
             before = self._table.read(_RESERVE).drop("pos")
             kept = join_lookup(before, outdated, ["place_id", "fence"], "left_anti")
             reserve = self._trim(kept.unionByName(_candidates(remaining(changes))))
-            self._write(run, self._refill(reserve, changes))
+            self._write(run, self._refill(reserve))
 
-    def _refill(self, reserve: DataFrame, changes: DataFrame) -> DataFrame:
+    def _refill(self, reserve: DataFrame) -> DataFrame:
         """Rebuild the reserves that can no longer fill their list."""
         stored = materialize(reserve)
         short = measure(stored.where(f"fence AND pos <= {self._n}").select("state"))
         if short.rows == 0:
             return stored
-        runs = self._table.runs()
-        earlier = [f"{folder}/{_CHANGES}" for label, folder in runs.items() if label != _INITIAL]
-        if earlier:
-            changes = changes.unionByName(self._table.spark.read.parquet(*earlier))
-        registered = join_lookup(self._places, short, ["state"], "left_semi")
-        current = _candidates(revised_register(registered, changes))
-        rebuilt = self._trim(join_lookup(current, short, ["state"], "left_semi"))
+        rebuilt = self._trim(_candidates(self._places_in(short)))
         return join_lookup(stored, short, ["state"], "left_anti").unionByName(rebuilt)
 
+    def _places_in(self, states: Sized) -> DataFrame:
+        """The present places of some states. A row stands unless a later layer has its place."""
+        ids, standing = [layer.select("place_id") for layer in self._register.layers()], []
+        for age, layer in enumerate(self._register.layers(states.frame), 1):
+            rows = join_lookup(layer, states, ["state"], "left_semi")
+            if later := ids[age:]:
+                rows = rows.join(reduce(DataFrame.union, later), "place_id", "left_anti")
+            standing.append(rows)
+        return remaining(reduce(DataFrame.unionByName, standing))
+
     def _trim(self, candidates: DataFrame) -> DataFrame:
         """Number each state's rows and end them at the first fence, setting one if needed."""
         first_fence = F.min(F.expr("IF(fence, pos, NULL)")).over(Window.partitionBy("state"))

@@ -47,7 +47,7 @@ def start_top_n(
     """
 
     def merge(label: str, arrived: DataFrame) -> None:
-        if table.runs():
+        if table.latest():
             arrived = contenders(arrived, table.read(), ["state"], "population", n)
         table.fold(label, arrived, lambda records: top_lines(records, n))
 

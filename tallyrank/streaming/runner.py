@@ -29,7 +29,7 @@ def commit_to(
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
-        if label in table.runs():
+        if table.find(label):
             # An aggregating stream saves its state only when its rows are consumed.
             rows.write.format("noop").mode("append").save()
         else:

@@ -3,8 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyrank.settings import overridden
 from tests import made_up_tables
+from tests.support import overridden
 
 
 @pytest.fixture(scope="session")

@@ -137,8 +137,10 @@ def awkward(seed=0):
     revisions = [revision(i) for i in rng.sample(range(10**6), 1500)]
     chain = [(i, i + 1, None) for i in range(20, 90)]
     circle_with_tail = [(100, 101, None), (101, 102, None), (102, 103, None), (103, 102, None)]
+    lines = [delivered_line(i) for i in rng.sample(range(-9999, 9999), 3000)]
+    resent = [(row[0] + 20_000, 99, *row[2:]) for row in lines if row[1] == 44]
     return {
-        "population_lines": [delivered_line(i) for i in rng.sample(range(-9999, 9999), 3000)],
+        "population_lines": lines + resent[3:],
         "population_files": [delivered_file(i) for i in range(16)],
         "place_fields": [(i, fields()) for i in range(400)],
         "places": [place(i) for i in rng.sample(range(PLACE_COUNT), PLACE_COUNT)],

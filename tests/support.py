@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -69,6 +70,27 @@ def largest_partition(frame):
     return max(sizes.values()) / sizes.total()
 
 
+@contextmanager
+def overridden(spark, key, value):
+    """Change one session setting inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def rows_read(spark):
+    """The rows that each of the latest 200 stages has read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages.take(200))
+    return Counter({stage.stageId(): stage.inputRecords() for stage in listed})
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

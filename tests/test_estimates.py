@@ -11,9 +11,8 @@ from tallyrank.operators.quality import sample_rejected
 from tallyrank.plans import estimates
 from tallyrank.plans.line_sql import STRICT_LINES_SQL
 from tallyrank.plans.quality import sample_rejected_lines
-from tallyrank.settings import overridden
 from tallyrank.sources.tables import read_table
-from tests.support import LONG_MAX, bag, grouped, run_sql
+from tests.support import LONG_MAX, bag, grouped, overridden, run_sql
 
 
 def strict_rows(data_dir, select):

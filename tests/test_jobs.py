@@ -4,18 +4,24 @@ import subprocess
 import sys
 from fractions import Fraction
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql.types import StructType
 
 import tallyrank
 from tallyrank import cli
+from tallyrank.jobs.custom import Job
 from tallyrank.jobs.report import run_report
 from tallyrank.jobs.top_n import run_top_n
 from tallyrank.jobs.validate import Counters, gate_batches, run_validate, store_strict, store_typed
-from tallyrank.plans.files import job_by_name
+from tallyrank.plans.files import job_by_name, job_check_inputs
 from tallyrank.plans.parsing import PARSE_MIN_FIELDS_SQL
+from tallyrank.plans.quality import PARSE_METRICS_SQL
+from tallyrank.sources.filesystem import HadoopPath
+from tallyrank.sources.scratch import scratch_path
 from tests.support import grouped, numbered_lines, run_sql, table, written_lines
+from tests.test_text_files import expected_ledger
 
 # A delivery made up for the test, with several deliberately broken lines.
 DELIVERY = [
@@ -133,18 +139,18 @@ def test_the_gate_holds_back_whole_batches(spark, either_join, output):
     ("job", "lines"), [("validate", 5), ("simple", 5), ("report", 6), ("spark", 6), ("sort", 7)]
 )
 def test_the_first_argument_chooses_the_job(spark, inbox, output, job, lines):
-    cli.main([job, "-i", inbox, "-o", output], spark)
+    cli.run([job, "-i", inbox, "-o", output], spark)
     assert len(all_lines(output)) == lines
 
 
 def test_loading_from_the_command_line_can_be_repeated(spark, inbox, output, capsys):
     for _ in range(2):
-        cli.main(["load", "-i", inbox, "-o", output], spark)
+        cli.run(["load", "-i", inbox, "-o", output], spark)
     assert capsys.readouterr().out.splitlines() == ["loaded 2 files", "loaded 0 files"]
 
 
 def test_a_ready_made_query_runs_from_the_command_line(spark, sample_dir, output):
-    cli.main(["query", "quality.count_rows", "-i", sample_dir, "-o", output], spark)
+    cli.run(["query", "quality.count_rows", "-i", sample_dir, "-o", output], spark)
     assert spark.read.parquet(output).count() == 9
 
 
@@ -157,12 +163,19 @@ def test_a_ready_made_query_runs_from_the_command_line(spark, sample_dir, output
         ["report", "-p", "2"],
         ["query", "state_summary"],
         ["query", "reports.read_table"],
+        ["sort", "-m", "yarn"],
+        ["sort", "-n", "another name"],
+        ["sort", "-i", "a,,b"],
+        ["no.such.Job"],
+        ["tallyrank.jobs.custom.Job"],
+        ["tallyrank.jobs.validate.run_validate"],
+        ["tallyrank.examples.size_classes.SizeClasses", "--bounds", "few"],
     ],
     ids=" ".join,
 )
 def test_a_bad_command_is_reported_and_runs_nothing(spark, inbox, output, capsys, arguments):
     with pytest.raises(SystemExit) as stopped:
-        cli.main([*arguments, "-i", inbox, "-o", output], spark)
+        cli.run([*arguments, "-i", inbox, "-o", output], spark)
     assert stopped.value.code == 2
     assert "error" in capsys.readouterr().err
     assert not Path(output).exists()
@@ -179,7 +192,66 @@ def test_the_command_line_starts_its_own_session(inbox, output):
         timeout=300,
         check=True,
     )
-    assert "number_errors: 2; format_errors: 1; successful_records: 7" in finished.stdout
+    assert "numberFormatExceptions: 2; formatErrors: 1; successfulRecords: 7" in finished.stdout
+
+
+def test_a_new_session_gets_the_master_and_name_from_the_flags(monkeypatch):
+    session = mock.MagicMock(**{"getActiveSession.return_value": None})
+    monkeypatch.setattr(cli, "SparkSession", session)
+    monkeypatch.setattr(cli, "run_validate", mock.Mock())
+    cli.run(["validate", "-i", "in", "-m", "local[2]", "-n", "nightly check"])
+    session.builder.appName.assert_called_once_with("nightly check")
+    session.builder.appName().master.assert_called_once_with("local[2]")
+
+
+def test_validation_needs_no_output_and_reads_each_input_it_is_given(spark, inbox, capsys):
+    inputs = f"{inbox},{inbox}/{{a,b}}.csv,{inbox}/a.csv,{inbox}/b*"
+    assert cli.run(["validate", "-i", inputs], spark) == Counters(6, 3, 21, 15)
+    printed = "numberFormatExceptions: 6; formatErrors: 3; successfulRecords: 21\n"
+    assert capsys.readouterr().out == printed
+    assert [path.name for path in Path(inbox).parent.iterdir()] == ["in"]
+
+
+@pytest.mark.parametrize(("job", "lines"), [("report", 12), ("sort", 9)])
+def test_the_other_jobs_take_several_inputs_too(spark, inbox, output, job, lines):
+    cli.run([job, "-i", f"{inbox},{inbox}", "-o", output], spark)
+    assert len(all_lines(output)) == lines
+
+
+@pytest.mark.parametrize("missing", ["absent", "*.tsv"])
+def test_an_input_that_matches_nothing_fails_the_run(spark, inbox, output, missing):
+    with pytest.raises(FileNotFoundError, match="matches nothing"):
+        cli.run(["validate", "-i", f"{inbox},{inbox}/{missing}", "-o", output], spark)
+    assert not Path(output).exists()
+
+
+def test_checking_the_archives_adds_up_their_counters(spark, data_dir):
+    ((numbers, formats, _, valid),) = run_sql(data_dir, PARSE_METRICS_SQL)[1]
+    _, files = run_sql(data_dir, "SELECT file_name, file_bytes FROM population_files")
+    counts = [(valid, formats, numbers), *[entry[1:] for entry in expected_ledger(files)]]
+    valid, formats, numbers = map(sum, zip(*counts))
+    expected = (numbers, formats, valid + numbers)
+    summary = str(Counters(*expected, valid))
+    assert job_check_inputs(spark, data_dir).collect() == [(*expected, summary)]
+
+
+class Echo(Job):
+    runs = []
+
+    def run(self, spark):
+        self.runs.append(self.arguments)
+
+
+def test_a_job_of_the_callers_own_gets_its_arguments_unchanged_and_runs_once(spark):
+    cli.run([f"{__name__}.Echo", "-m", "--", "a, b", "-h"], spark)
+    assert Echo.runs == [["-m", "--", "a, b", "-h"]]
+
+
+def test_a_report_leaves_no_scratch_tables(spark, inbox, output):
+    scratch = HadoopPath(spark, scratch_path(spark, "any").rpartition("/")[0])
+    before = scratch.names("[^/,]+")
+    run_report(spark, inbox, output)
+    assert scratch.names("[^/,]+") == before
 
 
 def test_job_by_name_writes_a_hundred_per_state_in_eight_files(spark, data_dir):

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tallyrank.functions.numbers import exact_sum
 from tallyrank.operators import ordering
 from tallyrank.operators.top_n import largest_first
-from tallyrank.settings import overridden
-from tests.support import LONG_MAX, LONG_MIN, PLACE_SCHEMA, bag, table
+from tests.support import LONG_MAX, LONG_MIN, PLACE_SCHEMA, bag, overridden, table
 
 GROUPINGS = [[], ["state"], ["state", "locality"]]
 

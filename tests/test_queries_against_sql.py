@@ -16,6 +16,7 @@ QUERIES_WITH_LOOKUPS = [
     files.job_report,
     parsing.parse_other_delimiters,
     quality.batch_quality_gate,
+    quality.resent_batches,
     ranking.top_ranks_per_group,
     reports.audit_merger_notices,
     reports.largest_places_to_half,

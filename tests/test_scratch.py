@@ -1,8 +1,9 @@
+import re
 from types import SimpleNamespace
 
 import pytest
 
-from tallyrank.settings import broadcast_limit, overridden
+from tallyrank.settings import broadcast_limit, with_setting
 from tallyrank.sources.filesystem import HadoopPath
 from tallyrank.sources.scratch import (
     has_at_most,
@@ -13,6 +14,7 @@ from tallyrank.sources.scratch import (
     scratch_path,
     scratch_scope,
 )
+from tests.support import overridden, physical_plan
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -54,8 +56,11 @@ def test_scratch_paths_are_new_and_lie_in_the_checkpoint_folder(spark, tmp_path)
 
 
 def test_a_local_session_needs_no_checkpoint_folder_and_is_not_given_one(spark):
-    assert materialize(spark.range(3)).count() == 3
-    assert spark.sparkContext.getCheckpointDir() is None
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(
+        sparkContext=context, conf={}, _jvm=spark._jvm, _jsparkSession=spark._jsparkSession
+    )
+    assert scratch_path(session, "x").startswith("file:")
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
@@ -81,3 +86,9 @@ def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError), existing.as_temporary_folder():
         pass
     assert tmp_path.exists()
+
+
+def test_a_private_setting_never_shows_in_the_session(spark):
+    dividing = with_setting(spark.range(9).repartition("id"), "spark.sql.shuffle.partitions", "3")
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert re.search(r"hashpartitioning\(id#\d+L, 3\)", physical_plan(dividing))

@@ -1,9 +1,8 @@
 import pytest
 
 from tallyrank.operators.skew import hot_keys, join_lookup
-from tallyrank.settings import overridden
 from tallyrank.sources.scratch import materialize_sized, measure
-from tests.support import bag, largest_partition, physical_plan, table
+from tests.support import bag, largest_partition, overridden, physical_plan, table
 
 BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 

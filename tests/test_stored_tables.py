@@ -1,15 +1,19 @@
 """Tables that are built run by run survive repeats, reordering and crashes."""
 
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyrank.jobs import upsert
-from tallyrank.jobs.top_n import add_month, add_new_months
+from tallyrank.jobs.top_n import add_closed_months, archive_by_month
 from tallyrank.plans import stored
 from tallyrank.records import RECORD
 from tallyrank.sources.daily import DailyTable
+from tallyrank.sources.filesystem import HadoopPath
+from tallyrank.sources.keyed import KeyedTable
 from tallyrank.sources.tables import read_table
 from tallyrank.sources.versions import VersionedTable
 from tests.faults import Crash, crash_before_commit
@@ -56,6 +60,54 @@ def test_a_run_that_was_overtaken_is_not_committed(spark, target):
     assert list(target.runs()) == ["quick"]
 
 
+def test_a_commit_does_not_list_a_long_history(target):
+    for number in range(1, 5000):
+        name = f"{number:010d}.old-{number}.{'0' * 32}"
+        marker = Path(target.root, "_commits", name[:5], name[5:8], name)
+        marker.parent.mkdir(parents=True, exist_ok=True)
+        marker.touch()
+    # As a run leaves it that crashed just before its marker.
+    Path(target.root, "_commits", "00000", "050").mkdir()
+    names, listed = HadoopPath.names, []
+
+    def noting(path, pattern):
+        listed.extend(found := names(path, pattern))
+        return found
+
+    with mock.patch.object(HadoopPath, "names", noting), target.new_run("new"):
+        pass
+    assert len(listed) < 400
+    assert target.latest() == target.find("new") and target.latest().number == 5000
+    assert len(target.runs()) == 5000
+
+
+def test_a_small_upsert_leaves_the_other_files_in_use(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["id"], ["version"])
+    keyed.upsert("all", spark.range(1000).selectExpr("id", "1 AS version"))
+    before = set(keyed.read().inputFiles())
+    change = spark.range(7, 8).selectExpr("id", "2 AS version")
+    with crash_before_commit(), pytest.raises(Crash):
+        keyed.upsert("one", change)
+    assert set(keyed.read().inputFiles()) == before
+
+    assert keyed.upsert("one", change) and not keyed.upsert("one", change)
+    base, added = keyed.layers()
+    assert (set(base.inputFiles()), added.count()) == (before, 1)
+    assert bag(keyed.read()) == bag([(n, 1 + (n == 7)) for n in range(1000)])
+
+
+def test_layers_are_merged_as_they_pile_up_and_can_be_pruned(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path / "keyed"), ["id"], ["version"], "id", bucket_rows=20)
+    for run, size in enumerate([200, 30, 5, 5, 5]):
+        keyed.upsert(f"run-{run}", spark.range(size).selectExpr("id", f"{run % 4} AS version"))
+    assert [layer.count() for layer in keyed.layers()] == [200, 30, 5]
+    assert bag(keyed.read()) == bag([(n, 3 if n < 5 else int(n < 30)) for n in range(200)])
+    near = [row.id for row in keyed.layers(spark.range(77, 78))[0].collect()]
+    assert 77 in near and len(near) < 40
+    keyed.upsert("large", spark.range(100).selectExpr("id", "9 AS version"))
+    assert [layer.count() for layer in keyed.layers()] == [200]
+
+
 def test_a_daily_table_rewrites_only_the_days_that_a_run_touches(spark, tmp_path):
     totals = DailyTable(spark, str(tmp_path / "totals"), day="day")
 
@@ -72,7 +124,8 @@ def test_a_daily_table_rewrites_only_the_days_that_a_run_touches(spark, tmp_path
     assert totals.read_all().count() == 5
 
 
-def test_upserts_do_not_depend_on_how_lines_are_divided(spark, awkward_dir, target):
+def test_upserts_do_not_depend_on_how_lines_are_divided(spark, awkward_dir, tmp_path):
+    target = upsert.locality_table(spark, str(tmp_path / "table"))
     lines = read_table(spark, awkward_dir, "population_lines")
     newest_first = ["sent_at >= '2024-02-01'", "sent_at < '2024-02-01'", "sent_at IS NULL", "true"]
     for run, portion in enumerate(newest_first):
@@ -82,7 +135,8 @@ def test_upserts_do_not_depend_on_how_lines_are_divided(spark, awkward_dir, targ
     assert bag(target.read().select(*RECORD, "line_id")) == bag(expected)
 
 
-def test_late_and_repeated_revisions_change_nothing(spark, awkward_dir, target):
+def test_late_and_repeated_revisions_change_nothing(spark, awkward_dir, tmp_path):
+    target = upsert.register_table(spark, str(tmp_path / "table"))
     places = read_table(spark, awkward_dir, "places")
     revisions = read_table(spark, awkward_dir, "place_revisions")
     _, expected = run_sql(awkward_dir, stored.APPLY_REVISIONS_SQL)
@@ -96,16 +150,35 @@ def test_late_and_repeated_revisions_change_nothing(spark, awkward_dir, target):
 
 def test_monthly_lists_can_be_repeated_and_resumed(spark, awkward_dir, target):
     lines = read_table(spark, awkward_dir, "population_lines")
-    assert add_month(target, lines, date(2024, 1, 15))
+    assert add_closed_months(target, lines, date(2024, 2, 1)) == [date(2024, 1, 1)]
     january = bag(target.read())
-    assert not add_month(target, lines, date(2024, 1, 1))
+    assert add_closed_months(target, lines, date(2024, 2, 1)) == []
     with crash_before_commit(), pytest.raises(Crash):
-        add_new_months(target, lines)
+        add_closed_months(target, lines, date.max)
     assert bag(target.read()) == january
 
-    assert add_month(target, lines, date(2024, 2, 1))
-    add_new_months(target, lines.where("received_at >= '2024-03-01'"))
-    add_new_months(target, lines)
+    assert add_closed_months(target, lines, date.max) == [date(2024, 2, 1), date(2024, 4, 1)]
+    assert add_closed_months(target, lines, date.max) == []
     assert bag(target.read_all()) == bag(run_sql(awkward_dir, stored.INCREMENTAL_TOP_N_SQL)[1])
-    with pytest.raises(ValueError, match="comes before"):
-        add_month(target, lines, date(2024, 3, 1))
+
+
+def test_a_run_in_mid_month_loses_no_line_and_old_months_stay_shut(spark, awkward_dir, target):
+    lines, archive = read_table(spark, awkward_dir, "population_lines"), f"{target.root}-archive"
+    since = date.min
+    for today, closed in [(date(2024, 1, 31), []), (date(2024, 2, 2), [1]), (date.max, [2, 4])]:
+        arrived = f"date(received_at) >= '{since}' AND date(received_at) < '{today}'"
+        archive_by_month(lines.where(arrived), archive)
+        months = add_closed_months(target, spark.read.schema(lines.schema).parquet(archive), today)
+        assert [month.month for month in months] == closed
+        since = today
+        for month in months:
+            for part in Path(archive).glob(f"received_month={month}/part-*"):
+                part.write_text("deliberately corrupted for the test, so that reading it fails")
+    assert bag(target.read_all()) == bag(run_sql(awkward_dir, stored.INCREMENTAL_TOP_N_SQL)[1])
+
+
+def test_a_month_without_records_still_gets_its_run(spark, target):
+    rows = [(1, date(2024, 1, 5), "A,x,1"), (2, date(2024, 2, 5), "short")]
+    lines = table(spark, "line_id int, received_at date, line string", rows)
+    add_closed_months(target, lines, date.max)
+    assert bag(target.read_all()) == bag([(date(2024, m, 1), "A", 1, 1, "x", 1) for m in (1, 2)])

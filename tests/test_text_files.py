@@ -1,6 +1,8 @@
+import bz2
 import gzip
 import random
 import re
+import zlib
 
 import pytest
 
@@ -34,6 +36,13 @@ FILES = {
     ".unfinished.csv": b"A,x,14\n",
 }
 
+# Plain text under names that suggest otherwise, or that Spark skips or cannot open by itself.
+MISLEADING_NAMES = [
+    *[f"a.{suffix}" for suffix in ("bz2", "deflate", "snappy", "lz4", "zst", "zstd", "gzip", "GZ")],
+    *("a.csv._COPYING_", "t 10:30.csv", "50% [é],+.bz2"),
+]
+COMPRESSORS = {"b.bz2": bz2.compress, "b.deflate": zlib.compress, "b 10:30.gz": gzip.compress}
+
 
 def lines_by_file(files):
     found = {}
@@ -119,3 +128,36 @@ def test_each_file_is_loaded_once_across_runs_and_crashes(spark, tmp_path):
         ("marked.csv", "format_error", "\ufeffshort"),
         ("marked.csv.gz", "number_error", "A,x,(n/a)"),
     ]
+
+
+def test_no_file_is_lost_for_its_name(spark, tmp_path):
+    folder, names = tmp_path / "in box", [*MISLEADING_NAMES, *COMPRESSORS, "plain.csv"]
+    folder.mkdir()
+    for name in names:
+        (folder / name).write_bytes(COMPRESSORS.get(name, bytes)(b"x^2,y,1\r\nshort"))
+    (folder / "empty.bz2").touch()
+    expected = [(name, line) for name in names for line in ("x^2,y,1", "short")]
+    assert bag(read_lines(spark, str(folder))) == bag(expected)
+
+    store = VersionedTable(spark, str(tmp_path / "store"))
+    assert load.load_new_files(store, str(folder), files_per_run=6) == len(names) + 1
+    assert len(store.runs()) == 3
+    ledger = [("empty.bz2", 0, 0, 0), *[(name, 1, 1, 0) for name in names]]
+    assert bag(load.loaded_files(store)) == bag(ledger)
+
+
+@pytest.mark.parametrize("name", ["a.bz2", "a.csv._COPYING_", "t 10:30.csv"])
+def test_a_file_with_a_misleading_name_can_be_the_input_itself(spark, tmp_path, name):
+    (tmp_path / name).write_text("A,x,1")
+    assert read_lines(spark, str(tmp_path / name)).collect() == [(name, "A,x,1")]
+
+
+def test_equal_names_in_different_subfolders_are_different_files(spark, tmp_path):
+    store, folder = VersionedTable(spark, str(tmp_path / "store")), tmp_path / "in"
+    for subfolder, loaded in [("day=1", 1), ("day=2", 1), ("late/again", 1), ("_unfinished", 0)]:
+        (folder / subfolder).mkdir(parents=True)
+        (folder / subfolder / "a.csv").write_text("A,x,1")
+        assert load.load_new_files(store, str(folder)) == loaded
+    names = sorted(row.file_name for row in load.loaded_records(store).collect())
+    assert names == ["day=1/a.csv", "day=2/a.csv", "late/again/a.csv"]
+    assert read_lines(spark, str(folder)).count() == 3
