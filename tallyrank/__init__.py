@@ -1,3 +1,3 @@
 """Parse, check and rank population counts with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
