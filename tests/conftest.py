@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 from tests import made_up_tables
 from tests.support import overridden
 
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +17,11 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         # Far from UTC, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        # The tests are thousands of tiny jobs, whose time goes into compiling code.
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
