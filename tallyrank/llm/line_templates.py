@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyrank.llm.columns import SPACE, WORD, digest, indices, let, or_empty, word_count, words
 from tallyrank.llm.staging import join_counted, unpack_row, whole_row, workspace
+from tallyrank.operators.skew import join_lookup
 from tallyrank.sources.scratch import Sized, materialize, materialize_sized
 
 WILDCARD = "<*>"
@@ -62,7 +63,7 @@ class Boilerplate:
         stripped = F.concat_ws("\n", let(F.split(or_empty(text), "\n"), other_lines))
         keyed = docs.select(whole_row(), digest(F.col("text")).alias("text_key"))
         return unpack_row(
-            join_counted(keyed, self.lines, ["text_key"], "left"),
+            join_lookup(keyed, self.lines, ["text_key"], "left"),
             text=F.when(dropped.isNull(), text).otherwise(stripped),
             n_dropped_lines=F.zeroifnull(F.array_size(dropped)).cast("bigint"),
         )
@@ -81,13 +82,11 @@ def find_boilerplate(docs: DataFrame, tree: Tree = Tree(), keep_first: bool = Fa
     with workspace(docs.sparkSession) as keep:
         lines = _lines_in_busy_leaves(docs, tree)
         forms = materialize(
-            lines.groupBy("form_id", "leaf", "form").agg(
-                F.expr("count(DISTINCT text_key) AS n_texts"), F.expr("count(*) AS n_rows")
-            )
+            lines.groupBy("form_id", "leaf", "form").agg(F.expr("count(DISTINCT text_key) n_texts"))
         )
         generalised = materialize_sized(_generalise(forms, tree))
         matched = materialize(
-            join_counted(lines, generalised, ["form_id"]).select(
+            join_lookup(lines, generalised, ["form_id"]).select(
                 "text_key", "doc_id", "line_no", "template_id"
             )
         )
@@ -96,15 +95,14 @@ def find_boilerplate(docs: DataFrame, tree: Tree = Tree(), keep_first: bool = Fa
             .agg(
                 F.expr("count(DISTINCT text_key) AS n_texts"),
                 F.expr("min(struct(doc_id IS NULL, doc_id, text_key)).text_key AS first_text"),
-                F.expr("count(*) AS n_rows"),
             )
             .where(f"n_texts >= {tree.min_documents}")
         )
-        doomed = join_counted(matched, recurring, ["template_id"])
+        doomed = join_lookup(matched, recurring, ["template_id"])
         by_text = (
             (doomed.where("text_key != first_text") if keep_first else doomed)
             .groupBy("text_key")
-            .agg(F.expr("collect_set(line_no) AS dropped"), F.expr("count(*) AS n_rows"))
+            .agg(F.expr("collect_set(line_no) AS dropped"))
         )
         spelt = keep(generalised.frame.select("template_id", "template").distinct()).frame
         templates = recurring.frame.join(spelt, "template_id").select("template", "n_texts")
@@ -145,8 +143,7 @@ def _generalise(forms: DataFrame, tree: Tree) -> DataFrame:
     cells = (
         forms.selectExpr("*", "size(split(form, ' ')) AS size")
         .selectExpr("*", "posexplode(split(form, ' ')) AS (position, token)")
-        .selectExpr("*", "xxhash64(leaf, position, token) AS cell", "n_rows AS n_lines")
-        .drop("form", "leaf", "n_rows")
+        .selectExpr("*", "xxhash64(leaf, position, token) AS cell")
     )
     supports = materialize_sized(
         cells.groupBy("cell")
@@ -162,11 +159,11 @@ def _generalise(forms: DataFrame, tree: Tree) -> DataFrame:
                               position -> struct(position, '{WILDCARD}' token, 0L support))"""
     return (
         join_counted(cells, supports, ["cell"])
-        .groupBy("form_id", "size", "n_lines")
+        .groupBy("form_id", "size")
         .agg(F.expr("collect_list(struct(position, token, support)) AS supported"))
         .selectExpr("*", f"{needed} AS needed")
         .where("size(supported) >= needed")
         .selectExpr("*", f"transform(array({level}), level -> {constants})[0] AS constants")
         .selectExpr("*", f"concat_ws(' ', sort_array(constants || {wildcards}).token) AS template")
-        .selectExpr("form_id", "template", "xxhash64(template) template_id", "n_lines n_rows")
+        .selectExpr("form_id", "template", "xxhash64(template) AS template_id")
     )

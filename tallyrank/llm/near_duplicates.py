@@ -22,7 +22,7 @@ from tallyrank.llm.batches import MEGABYTE, per_text
 from tallyrank.llm.components import connected_components
 from tallyrank.llm.minhash import Similarity, link_members, shingle_sets, signatures
 from tallyrank.llm.staging import distinct_rows, join_counted, row_key, unpack_row, workspace
-from tallyrank.operators.skew import join_on
+from tallyrank.operators.skew import join_lookup, join_on
 from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.scratch import Sized, materialize, materialize_sized
 
@@ -74,9 +74,9 @@ def _classify(docs: DataFrame, similarity: Similarity, block_shingles: int) -> D
         shared = materialize_sized(
             nodes.join(roots, "node", "left")
             .where("root IS NOT NULL OR n_rows > 1")
-            .selectExpr("set_digest", "coalesce(root, node) AS root", "n_rows")
+            .selectExpr("set_digest", "coalesce(root, node) AS root")
         )
-        rooted = join_counted(signed, shared, ["set_digest"], "left")
+        rooted = join_lookup(signed, shared, ["set_digest"], "left")
         columns = ["key", "doc_id", "n_shingles", f"coalesce(root, {_NODE}) AS root"]
         return keep(rooted.selectExpr(*columns)).frame
 
@@ -138,7 +138,6 @@ def _links(
         .agg(
             F.expr(f"ceil(sum(IF(attached, 0, cost)) / {block_shingles}) AS loose_blocks"),
             F.expr(f"ceil(sum(IF(attached, cost, 0)) / {block_shingles}) AS attached_blocks"),
-            F.expr("count(*) AS n_rows"),
         )
         .where("loose_blocks > 0")
     )
@@ -209,7 +208,7 @@ def _link_across_blocks(
                   pmod(xxhash64(number), loose_blocks))"""
     partners = "sequence(0, loose_blocks + IF(attached, 0, attached_blocks) - 1)"
     placed = (
-        join_counted(members, sides, ["leader"])
+        join_lookup(members, sides, ["leader"])
         .join(payload.hint("merge"), "number")
         .selectExpr("*", f"{block} AS block", f"explode({partners}) AS partner")
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")

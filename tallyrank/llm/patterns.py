@@ -3,7 +3,8 @@
 A *pattern* is up to three lengths that fill a sequence exactly. Non-negative least squares finds
 how often to repeat each so that they use up the histogram (Krell et al., "Efficient Sequence
 Packing without Cross-contamination", 2021). The repeats are rounded, and the pieces left over are
-packed by best fit. The work and the plan depend on the capacity, not on the number of pieces.
+packed by best fit. The work and the plan depend on the capacity, not on the number of pieces:
+there are about a twelfth of its square in patterns, 350,000 for 2,048 tokens.
 """
 
 from bisect import bisect_left, insort

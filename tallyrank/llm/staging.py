@@ -41,7 +41,8 @@ def join_counted(
 ) -> DataFrame:
     """``join_lookup`` with a lookup whose ``n_rows`` tells how many of the rows have each key.
 
-    The hot keys follow from those counts, so the rows need not be sampled.
+    The hot keys follow from those counts, so the rows need not be sampled. The lookup must have
+    every key that can be hot.
     """
     if lookup.fits_broadcast:
         return join_lookup(rows, lookup, keys, how)

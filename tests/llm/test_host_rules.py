@@ -63,8 +63,8 @@ def test_a_bad_host_loses_its_clean_documents_but_an_unlucky_one_does_not(spark,
 
 def test_the_prior_recovers_the_distribution_of_rates(spark):
     rng = random.Random(2)
-    sizes = [rng.randrange(1, 60) for _ in range(5000)]
-    hosts = [(n, rng.binomialvariate(n, rng.betavariate(3, 12))) for n in sizes]
+    drawn = [(rng.randrange(1, 60), rng.betavariate(3, 12)) for _ in range(5000)]
+    hosts = [(n, sum(rng.random() < rate for _ in range(n))) for n, rate in drawn]
     prior = fit_prior(table(spark, "n_rows bigint, n_failed bigint", [*hosts, (10**9, 10**9)]))
     assert (prior.mean, prior.strength) == pytest.approx((0.2, 15), rel=0.15)
 

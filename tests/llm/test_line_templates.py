@@ -31,7 +31,7 @@ def plainly_stripped(rows, tree=Tree()):
 
     templates, users = {}, defaultdict(set)
     for (leaf, form), own in holders.items():
-        counts = [support[leaf, *cell] for cell in enumerate(form)]
+        counts = [support[(leaf, *cell)] for cell in enumerate(form)]
         share = -(-len(form) * tree.min_constant_percent // 100)
         level = sorted(counts)[-max(share, min(len(form), tree.min_constants))]
         if level >= tree.min_documents:
