@@ -14,7 +14,7 @@ from tallyrank.operators.schema import check_schema
 from tallyrank.operators.skew import join_lookup
 from tallyrank.records import BLANK, OK, RECORD
 from tallyrank.sources.filesystem import HadoopPath
-from tallyrank.sources.scratch import materialize, measure
+from tallyrank.sources.scratch import materialize, measure, scratch_scope
 from tallyrank.sources.sinks import write_text, write_with_quarantine
 from tallyrank.sources.text_files import read_lines
 
@@ -85,12 +85,13 @@ def gate_batches(
     HadoopPath(lines.sparkSession, path).require_absent()
     verdicts = materialize(batch_verdicts(lines, max_error_share))
     held_back = measure(verdicts.where("NOT accepted").selectExpr("batch_id", "true AS __held"))
-    marked = join_lookup(lines, held_back, ["batch_id"], "left")
-    write_with_quarantine(
-        classify(marked).where(f"__held OR status = '{OK}'"),
-        path,
-        passes=F.expr("__held IS NULL"),
-        record_columns=["line_id", "batch_id", *RECORD],
-        quarantine_columns=lines.columns,
-    )
+    with scratch_scope(lines.sparkSession):
+        marked = join_lookup(lines, held_back, ["batch_id"], "left")
+        write_with_quarantine(
+            classify(marked).where(f"__held OR status = '{OK}'"),
+            path,
+            passes=F.expr("__held IS NULL"),
+            record_columns=["line_id", "batch_id", *RECORD],
+            quarantine_columns=lines.columns,
+        )
     return verdicts
