@@ -16,6 +16,7 @@ from tallyrank.llm.mixing import plan_mix
 from tallyrank.llm.near_duplicates import drop_near_duplicates
 from tallyrank.llm.packing import pack
 from tallyrank.llm.queries import MIN_QUALITY, cycling_weights, standard_pieces, with_quality
+from tallyrank.llm.staging import workspace
 from tallyrank.sources.scratch import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -61,9 +62,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each to the stored result of the one before."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with workspace(spark) as keep:
+        for stage in earlier:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir)).frame
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
