@@ -11,7 +11,6 @@ from collections.abc import Callable, Mapping
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
@@ -70,8 +69,8 @@ class UnigramCounter:
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The token count of each text. Each distinct word among them is segmented once."""
-        normalized = pa.array([self._normalize(text) for text in texts.to_pylist()], pa.string())
-        words = split_before(pc.replace_substring(normalized, _SPACE_SIGN, " "), self._separators)
+        normalized = (self._normalize(text.as_py()).replace(_SPACE_SIGN, " ") for text in texts)
+        words = split_before(pa.array(normalized, pa.string()), self._separators)
         distinct = words.vocabulary.to_numpy(zero_copy_only=False)
         counts = np.fromiter(map(self._viterbi, distinct), np.int32, len(distinct))
         return pa.array(np.diff(bounds_of(counts[words.ids])[words.bounds]))
