@@ -38,6 +38,7 @@ from tallyrank.llm.batches import (
     split_words,
 )
 from tallyrank.llm.columns import or_empty
+from tallyrank.llm.staging import release_shuffles
 from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.scratch import materialize
 
@@ -94,7 +95,8 @@ def score_documents(
         return _Block(block).score(counts, order, penalty, counted_words, held_out)
 
     grams = blocks.mapInArrow(explode, _GRAMS)
-    joined = grams.groupBy("n", "shard").applyInArrow(_count_and_join, _COUNTS)
+    joined = materialize(grams.groupBy("n", "shard").applyInArrow(_count_and_join, _COUNTS))
+    release_shuffles(docs.sparkSession)
     return (
         blocks.where("scored")
         .groupBy("block")
@@ -185,13 +187,12 @@ class _Block:
         context = np.maximum(counted_words - held_out * self._sizes, 1)[self._doc]
         scores, n_seen = -np.log(context), []
         for n in range(1, order + 1):
-            totals = _decoded(counts["counts"].filter(counts["n"].to_numpy() == n))
-            count = self._counts_by_word(n, totals, held_out)
+            count = self._counts_by_word(n, counts, held_out)
             seen = count > 0
             scores[self._place >= n - 1] += math.log(penalty)
-            scores[seen] = np.log(count[seen] / np.maximum(context[seen], count[seen]))
+            np.log(count / np.maximum(context, count).clip(1), out=scores, where=seen)
             n_seen.append(np.bincount(self._doc[seen], minlength=documents))
-            context = np.roll(count, 1)
+            context[1:] = count[:-1]
         by_order = np.stack(n_seen, axis=1).ravel()
         columns = {
             "doc_id": self._row["doc_ids"][0].values,
@@ -205,15 +206,21 @@ class _Block:
         """The hash of each n-gram that lies within one document, in order."""
         return run_hashes(self._words, n)[self._place[n - 1 :] >= n - 1]
 
-    def _counts_by_word(self, n: int, totals: np.ndarray, held_out: bool) -> np.ndarray:
+    def _counts_by_word(self, n: int, answers: pa.Table, held_out: bool) -> np.ndarray:
         """The count of the n-gram that ends at each word, if ``held_out`` less its document's."""
-        hashes = self._hashes(n)
-        by_hash = np.argsort(hashes, kind="stable")
-        hashes, ends = hashes[by_hash], np.flatnonzero(self._place >= n - 1)[by_hash]
-        found = np.repeat(totals, np.diff(run_bounds(hashes)))
+        ends, gram = self._in_hash_order(n)
+        found = _decoded(answers["counts"].filter(answers["n"].to_numpy() == n))[gram]
         if held_out:
-            own = np.diff(run_bounds(hashes, self._doc[ends]))
+            own = np.diff(run_bounds(gram, self._doc[ends]))
             found -= np.repeat(own, own)
         counts = np.zeros(len(self._words), np.int64)
         counts[ends] = found
         return counts
+
+    def _in_hash_order(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """The last word of each n-gram, and its number among the distinct ones, as exploded."""
+        hashes = self._hashes(n)
+        by_hash = np.argsort(hashes, kind="stable").astype(np.int32)
+        hashes = hashes[by_hash]
+        ends = np.flatnonzero(self._place >= n - 1).astype(np.int32)[by_hash]
+        return ends, owners(run_bounds(hashes))

@@ -1,9 +1,10 @@
 """What the operators with several steps share: carrying rows, scratch space and counted joins."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from itertools import count
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,4 +64,8 @@ def release_shuffles(spark: SparkSession) -> None:
 
     It does so when their plans are garbage-collected, which may otherwise take half an hour.
     """
+    # The scheduler and its listeners hold on to the last plan until they have seen another.
+    spark.range(1, numPartitions=1).collect()
+    with suppress(Py4JJavaError):
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
     spark._jvm.System.gc()
