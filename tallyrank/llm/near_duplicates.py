@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from tallyrank.llm.batches import MEGABYTE, per_text
 from tallyrank.llm.components import connected_components
 from tallyrank.llm.minhash import Similarity, link_members, shingle_sets, signatures
-from tallyrank.llm.staging import distinct_rows, join_counted, row_key, unpack_row, workspace
+from tallyrank.llm.staging import (
+    distinct_rows,
+    join_counted,
+    release_shuffles,
+    row_key,
+    unpack_row,
+    workspace,
+)
 from tallyrank.operators.skew import join_lookup, join_on
 from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.scratch import Sized, materialize, materialize_sized
@@ -129,6 +136,7 @@ def _links(
             "number", "node", "signature", "prefix", "make_valid_utf8(row.text) AS text"
         )
     )
+    release_shuffles(docs.sparkSession)
     inside = materialize(_link_within_blocks(_members(prefixes), payload, limits, block_shingles))
     links = inside.select("node", "root")
 
