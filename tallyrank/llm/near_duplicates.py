@@ -15,7 +15,7 @@
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyrank.llm.batches import MEGABYTE, per_text
@@ -194,7 +194,7 @@ def _link_within_blocks(
         .selectExpr("*", f"explode({homes}) AS block")
     )
     schema = placed.selectExpr(*carried, "node AS root", "blocks > 1 AS attached").schema
-    return _grouped(placed, "leader", "block").applyInArrow(link, schema)
+    return _dealt(placed, F.col("block"), "block").applyInArrow(link, schema)
 
 
 def _link_across_blocks(
@@ -203,7 +203,7 @@ def _link_across_blocks(
     """Pairs of roots that links connect, from each loose block of a cell against every block."""
 
     def link(key: tuple, tile: pa.Table) -> pa.Table:
-        _, low, high = (part.as_py() for part in key)
+        *_, low, high = (part.as_py() for part in key)
         tile = tile.sort_by([("block", "descending")])
         split = int(np.count_nonzero(tile["block"].to_numpy() == high)) if low < high else 0
         before = np.where(tile["attached"].to_numpy(), 0, np.arange(len(tile)))
@@ -222,9 +222,16 @@ def _link_across_blocks(
         .selectExpr("*", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
     schema = members.selectExpr("root AS node", "root").schema
-    return _grouped(placed, "leader", "low", "high").applyInArrow(link, schema)
+    tiles = _dealt(placed, F.expr("high * loose_blocks + low"), "low", "high")
+    return tiles.applyInArrow(link, schema)
 
 
-def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group into a fixed number of tasks: near copies compress too well to size them by bytes."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+def _dealt(rows: DataFrame, turn: Column, *keys: str) -> GroupedData:
+    """Group the rows of each cell by ``keys``, and deal these groups to the tasks in ``turn``.
+
+    The number of tasks is fixed, as near copies compress too well to size them by bytes.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash("leader") + turn, F.lit(tasks)).cast("int")
+    dealt = rows.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "leader", *keys)
