@@ -52,8 +52,7 @@ def window_hashes(tokens: Column, width: int) -> Column:
 
 
 def digest(*values: Column) -> Column:
-    """A 128-bit key for values of any type. It is never null, and tells null from empty."""
+    """A key of 16 bytes for values of any type. It is never null, and tells null from empty."""
     parts = [part for value in values for part in (value.isNull(), value.cast("string"))]
-    return F.struct(
-        F.xxhash64(F.lit(0), *parts).alias("high"), F.xxhash64(F.lit(1), *parts).alias("low")
-    )
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *parts)), 16, "0") for seed in (0, 1)]
+    return F.coalesce(F.unhex(F.concat(*halves)), F.lit(b""))

@@ -38,7 +38,7 @@ BLOCK_SHINGLES = 250_000
 # Each member counts as this many more shingles, which bounds the members of a block too.
 _MEMBER_COST = 1000
 # Rows are ordered by id with null last, and then by content. A set goes by its first row.
-_NODE = "struct(doc_id IS NULL AS unnamed, doc_id, key.high, key.low)"
+_NODE = "struct(doc_id IS NULL AS unnamed, doc_id, key)"
 
 
 def find_components(
@@ -63,7 +63,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     firsts = _classify(docs, similarity, BLOCK_SHINGLES).where(f"{_NODE} = root")
     keys = firsts.select("key").distinct().hint("merge")
-    return unpack_row(distinct_rows(docs).join(keys, "key", "left_semi"))
+    # Spark would move a semi join below the merging of copies, which must come first.
+    return unpack_row(distinct_rows(docs).join(keys, "key"))
 
 
 def _classify(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
@@ -130,7 +131,7 @@ def _links(
 ) -> DataFrame:
     """Enough confirmed connections between nodes to give the components of all links."""
     limits = similarity.min_matches(), similarity.min_percent
-    keyed = prefixes.selectExpr("*", "struct(node.high, node.low) AS key")
+    keyed = prefixes.selectExpr("*", "node.key")
     payload = materialize(
         join_on(distinct_rows(docs), keyed.hint("merge"), ["key"]).selectExpr(
             "number", "node", "signature", "prefix", "make_valid_utf8(row.text) AS text"
