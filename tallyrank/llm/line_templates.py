@@ -23,6 +23,8 @@ WILDCARD = "<*>"
 _VARIABLE = r"[0-9]|://|.@."
 # A token is variable if the line's constant part is over this many times as common.
 _SUPPORT_GAP = 2
+# The most 64-bit words of the Bloom filter of busy leaves, which bounds its broadcast.
+_SIEVE_WORDS = 2**21
 
 
 @dataclass(frozen=True)
@@ -113,13 +115,17 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: Tree) -> DataFrame:
     """The lines of the leaves that have enough lines for a template to recur, with their ``form``.
 
     That is a line's tokens, with a wildcard for those variable on sight unless all of them are.
+    A Bloom filter picks the lines, so their texts need no shuffle. The few others that it lets
+    through, or the many once it is full, find no support later and change no result.
     """
     leading = F.regexp_extract("line", f"(?:{WORD}{SPACE}*){{1,{tree.leading_tokens}}}", 0)
+    leaf = F.xxhash64(word_count("line"), _masked(words(leading)))
     lines = (
         docs.select("doc_id", "text", digest(F.col("text")).alias("text_key"))
         .select("*", F.posexplode(F.split(or_empty("text"), "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
-        .withColumn("leaf", F.xxhash64(word_count("line"), _masked(words(leading))))
+        # Through a generator, so that no later condition can compute the leaf again.
+        .withColumn("leaf", F.explode(F.array(leaf)))
         .drop("text")
     )
 
@@ -127,11 +133,17 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: Tree) -> DataFrame:
         all_variable = F.forall(tokens, lambda token: token.rlike(_VARIABLE))
         return F.concat_ws(" ", F.when(all_variable, tokens).otherwise(_masked(tokens)))
 
-    with workspace(docs.sparkSession) as keep:
-        leaves = lines.groupBy("leaf").agg(F.expr("count(*) AS n_rows"))
-        busy = materialize_sized(leaves.where(f"n_rows >= {tree.min_documents}"))
-        formed = join_counted(lines, busy, ["leaf"]).withColumn("form", let(words("line"), form))
-        return keep(formed.withColumn("form_id", F.xxhash64("form")).drop("line", "n_rows")).frame
+    bits = " | ".join(f"shiftleft(1L, int(leaf >> {shift}) & 63)" for shift in (40, 46, 52, 58))
+    located = [f"pmod(leaf, {_SIEVE_WORDS}) AS word", f"{bits} AS bits"]
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    sieve = materialize(busy.selectExpr(*located).groupBy("word").agg(F.expr("bit_or(bits) busy")))
+    return materialize(
+        lines.selectExpr("*", *located)
+        .join(F.broadcast(sieve), "word")
+        .where("bits & busy = bits")
+        .select("doc_id", "text_key", "line_no", "leaf", let(words("line"), form).alias("form"))
+        .withColumn("form_id", F.xxhash64("form"))
+    )
 
 
 def _masked(tokens: Column) -> Column:
