@@ -93,9 +93,11 @@ def find_boilerplate(docs: DataFrame, tree: Tree = Tree(), keep_first: bool = Fa
             )
         )
         recurring = keep(
-            matched.groupBy("template_id")
+            matched.groupBy("template_id", "text_key")
+            .agg(F.expr("min(doc_id) AS doc_id"))
+            .groupBy("template_id")
             .agg(
-                F.expr("count(DISTINCT text_key) AS n_texts"),
+                F.expr("count(*) AS n_texts"),
                 F.expr("min(struct(doc_id IS NULL, doc_id, text_key)).text_key AS first_text"),
             )
             .where(f"n_texts >= {tree.min_documents}")
