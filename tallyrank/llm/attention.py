@@ -6,6 +6,7 @@ Multiple Instance Learning", 2018).
 """
 
 from dataclasses import dataclass
+from io import BytesIO
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +51,17 @@ class GatedAttention:
     centre: np.ndarray
     weights: Weights
 
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> "GatedAttention":
+        centre, *weights = np.load(BytesIO(saved)).values()
+        return cls(centre, Weights(*weights))
+
+    def to_bytes(self) -> bytes:
+        """The network as a NumPy archive."""
+        saved = BytesIO()
+        np.savez(saved, self.centre, *self.weights)
+        return saved.getvalue()
+
     def forward(self, bags: Bags) -> Activations:
         w, starts, bag = self.weights, bags.bounds[:-1], owners(bags.bounds)
         inputs = (bags.features - self.centre) * _FEATURE_SCALE

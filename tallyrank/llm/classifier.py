@@ -25,17 +25,22 @@ def train_classifier(
     """Learn a ``label`` of 0 or 1 from the texts alone; None if no document has one.
 
     Training takes a repeatable sample of the labelled documents, whole: at most ``max_documents``
-    with at most ``max_bytes`` of text together.
+    with at most ``max_bytes`` of text together. One task fits it and returns only the weights.
 
     Null labels and null ids are left out. Several labels for one id count as their mean, and of
     several texts under one id, one is learnt from.
     """
-    sample = _sample(docs, labels, label, max_documents, max_bytes, seed).toArrow()
-    if not sample.num_rows:
-        return None
-    texts = sample["text"].combine_chunks()
-    parts = [describe_passages(texts[part]) for part in portions(texts, MEGABYTE)]
-    return fit_attention(Bags.concatenate(parts), sample["label"].to_numpy(), seed)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("doc_id")
+        texts = sample["text"].combine_chunks()
+        bags = Bags.concatenate([describe_passages(texts[p]) for p in portions(texts, MEGABYTE)])
+        network = fit_attention(bags, sample["label"].to_numpy(), seed)
+        return pa.table({"network": [network.to_bytes()]})
+
+    sample = training_sample(docs, labels, label, max_documents, max_bytes, seed)
+    fitted = sample.groupBy().applyInArrow(fit, "network binary").collect()
+    return GatedAttention.from_bytes(fitted[0].network) if fitted else None
 
 
 def with_scores(docs: DataFrame, network: GatedAttention | None) -> DataFrame:
@@ -54,10 +59,10 @@ def with_scores(docs: DataFrame, network: GatedAttention | None) -> DataFrame:
     return docs.withColumn("score", per_text(score, "double", MEGABYTE))
 
 
-def _sample(
+def training_sample(
     docs: DataFrame, labels: DataFrame, label: str, max_documents: int, max_bytes: int, seed: int
 ) -> DataFrame:
-    """The ``text`` and ``label`` of the sample. Only the chosen ids are broadcast."""
+    """The rows that ``train_classifier`` learns from. Only the chosen ids are broadcast."""
     shuffled = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
     chosen = (
         labels.groupBy("doc_id")
@@ -75,5 +80,5 @@ def _sample(
         .where(F.octet_length("text") <= max_bytes)
         .withColumn("bytes", F.sum(F.octet_length("text")).over(Window.orderBy(*shuffled)))
         .where(F.col("bytes") <= max_bytes)
-        .select("text", "label")
+        .select("doc_id", "text", "label")
     )

@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyrank.llm import classifier, queries
+from tallyrank.llm import queries
 from tallyrank.llm.attention import fit_attention
 from tallyrank.llm.batches import bounds_of
-from tallyrank.llm.classifier import train_classifier, with_scores
+from tallyrank.llm.classifier import train_classifier, training_sample, with_scores
 from tallyrank.llm.inputs import read_table
 from tallyrank.llm.passages import Bags, describe_passages
 from tests.llm.corpus import ODD_ROWS, kept_clashing_names, prose, texts
@@ -78,12 +78,11 @@ def test_without_labels_every_document_passes(spark):
     assert [row.score for row in with_scores(docs, network).collect()] == [1.0] * 3
 
 
-@pytest.mark.parametrize(("bound", "size"), [({"max_documents": 7}, 7), ({"max_bytes": 55}, 5)])
-def test_training_keeps_to_its_bounds(spark, monkeypatch, bound, size):
-    monkeypatch.setattr(classifier, "fit_attention", lambda bags, labels, seed: len(labels))
+@pytest.mark.parametrize(("documents", "size", "taken"), [(7, 1000, 7), (1000, 55, 5)])
+def test_training_keeps_to_its_bounds(spark, documents, size, taken):
     docs = texts(spark, [(n % 30, "ten bytes.") for n in range(90)])
     labels = table(spark, LABELS, [(n, 1) for n in range(300)])
-    assert train_classifier(docs, labels, **bound) == size
+    assert training_sample(docs, labels, "quality", documents, size, seed=0).count() == taken
 
 
 def test_the_query_predicts_labels_that_it_never_saw(spark, sample_dir, tmp_path):
