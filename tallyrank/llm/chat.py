@@ -5,12 +5,13 @@ from collections.abc import Collection, Iterator
 from itertools import groupby, pairwise
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyrank.llm.batches import MEGABYTE, run_bounds
-from tallyrank.llm.chat_template import TURN_END, ChatTemplate
+from tallyrank.llm.batches import MEGABYTE, portions, run_bounds
+from tallyrank.llm.chat_template import ChatTemplate
 from tallyrank.llm.columns import or_empty
 from tallyrank.llm.staging import join_counted
 from tallyrank.operators.ordering import with_running_total
@@ -19,9 +20,7 @@ from tallyrank.sources.scratch import materialize_sized
 _TURN_ORDER = ("unnumbered", "turn", "role", "text")
 _MARKER_BYTES = 32
 
-_ENCODED = pa.schema(
-    {"text": pa.string(), "input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())}
-)
+_ENCODED = "text string, input_ids array<int>, loss_mask array<boolean>"
 _READ_BACK = pa.schema({"n_turns": pa.int64(), "turns": pa.string(), "loss": pa.string()})
 _AUDIT = pa.schema(
     {
@@ -54,16 +53,15 @@ def format_conversations(
     Repeated rows are separate turns. Rows with a null id form one conversation. Other columns are
     ignored, and an empty table gives no rows.
     """
-    beyond = len(TURN_END) if train_on_end else 0
 
-    @F.arrow_udf(from_arrow_schema(_ENCODED))
+    @F.arrow_udf(_ENCODED)
     def encode(roles: pa.Array, texts: pa.Array) -> pa.Array:
-        encoded = []
-        for speakers, sayings in zip(roles.to_pylist(), texts):
-            text, spans = template.render(list(zip(speakers, sayings.as_py())))
-            trained = [(a, b + beyond) for (a, b), r in zip(spans, speakers) if r in trained_roles]
-            encoded.append((text, *template.encode(text, trained)))
-        return pa.array(encoded, pa.struct(_ENCODED))
+        joined, encoded = pc.binary_join(texts.cast(pa.list_(pa.string())), ""), []
+        for part in portions(joined, 8 * MEGABYTE):
+            said = zip(roles[part].to_pylist(), texts[part].to_pylist())
+            conversations = [list(zip(*columns)) for columns in said]
+            encoded.append(template.encode(conversations, trained_roles, train_on_end))
+        return pa.concat_arrays(encoded)
 
     return (
         _in_parts(turns, part_bytes)
@@ -87,9 +85,9 @@ def audit(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
         found = []
         for ids, mask in zip(input_ids, loss_masks):
             ids, mask = ids.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False)
-            turns = template.parse(template.decode(ids))
+            turns = template.parse(template.encoder.decode(ids))
             runs = [ids[start:stop] for start, stop in pairwise(run_bounds(mask)) if mask[start]]
-            loss = "".join(template.unescape(template.decode(run)) for run in runs)
+            loss = "".join(template.unescape(template.encoder.decode(run)) for run in runs)
             found.append((len(turns), "".join(f"{role}\n{text}\n" for role, text in turns), loss))
         return pa.array(found, pa.struct(_READ_BACK))
 

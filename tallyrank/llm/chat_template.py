@@ -1,20 +1,26 @@
 """The chat template: how turns are marked, and how control strings in their texts are escaped."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import permutations
 
 import numpy as np
-from tokenizers import AddedToken, Tokenizer
+import pyarrow as pa
+
+from tallyrank.llm.batches import as_bytes, bounds_of
+from tallyrank.llm.tokenizing import ByteLevelEncoder
 
 # A turn is its start, the role, the separator, the text and its end.
 TURN_START, SEPARATOR, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 # The control strings of other widespread templates, which a later tool might act on.
 FOREIGN_CONTROLS = ("<s>", "</s>", "[INST]", "[/INST]")
 
+# The role and the text of each turn.
+Turns = Sequence[tuple[str, str]]
+
 
 class ChatTemplate:
-    r"""Renders and encodes conversations for a tokenizer that decodes to exactly what it encoded.
+    r"""Renders and encodes conversations for a byte-level tokenizer.
 
     Each marker is one added token, so no token lies partly in a text. In roles and texts, the
     markers, the tokenizer's own added tokens and the ``reserved`` strings get a backslash after
@@ -22,13 +28,9 @@ class ChatTemplate:
     """
 
     def __init__(self, tokenizer_path: str, reserved: Sequence[str] = FOREIGN_CONTROLS):
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        markers = (TURN_START, SEPARATOR, TURN_END)
-        self.tokenizer.add_special_tokens([AddedToken(m, normalized=False) for m in markers])
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        controls = sorted({*added, *reserved})
+        self.encoder = ByteLevelEncoder(tokenizer_path, [TURN_START, SEPARATOR, TURN_END])
+        added = self.encoder.tokenizer.get_added_tokens_decoder().values()
+        controls = sorted({*[token.content for token in added], *reserved})
         _require_unambiguous(controls)
 
         halves = [(re.escape(control[0]), re.escape(control[1:])) for control in controls]
@@ -41,34 +43,44 @@ class ChatTemplate:
     def unescape(self, text: str) -> str:
         return self._escaped.sub(lambda found: found[0][0], text)
 
-    def render(self, turns: Sequence[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-        """The text of a conversation, and the span of each turn's text in it, in code points."""
-        parts, spans, length = [], [], 0
+    def render(self, turns: Turns) -> tuple[str, list[tuple[int, int]]]:
+        """The text of a conversation, and the span of each turn's text in it, in UTF-8 bytes."""
+        parts = []
         for role, text in turns:
-            head, body = f"{TURN_START}{self.escape(role)}{SEPARATOR}", self.escape(text)
-            spans.append((length + len(head), length + len(head) + len(body)))
-            parts.append(head + body + TURN_END)
-            length += len(parts[-1])
-        return "".join(parts), spans
+            parts += [f"{TURN_START}{self.escape(role)}{SEPARATOR}", self.escape(text), TURN_END]
+        bounds = bounds_of([len(part.encode()) for part in parts]).tolist()
+        return "".join(parts), list(zip(bounds[1::3], bounds[2::3]))
 
-    def parse(self, rendered: str) -> list[tuple[str, str]]:
+    def parse(self, rendered: str) -> Turns:
         """The turns that ``render`` was given."""
         turns = [turn.removeprefix(TURN_START) for turn in rendered.split(TURN_END)[:-1]]
         return [tuple(map(self.unescape, turn.split(SEPARATOR))) for turn in turns]
 
-    def encode(self, text: str, spans: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a text, encoded once, and a mask of the tokens that overlap the spans."""
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T
-        starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
-        firsts = np.searchsorted(token_ends, starts, side="right")
-        mask = np.zeros(len(encoding), bool)
-        for first, stop in zip(firsts, np.searchsorted(token_starts, ends)):
+    def encode(
+        self, conversations: Sequence[Turns], trained_roles: Collection[str], train_on_end: bool
+    ) -> pa.StructArray:
+        """The ``text``, ``input_ids`` and ``loss_mask`` of each conversation.
+
+        The rendered texts are encoded once, whole. The spans to train on and the tokens are both
+        sorted by offset, so a binary search finds the tokens that each span overlaps.
+        """
+        rendered, spans = zip(*map(self.render, conversations))
+        texts, beyond = pa.array(rendered, pa.string()), len(TURN_END) * train_on_end
+        trained = [
+            (shift + start, shift + end + beyond)
+            for shift, turns, own in zip(as_bytes(texts)[1].tolist(), conversations, spans)
+            for (role, _), (start, end) in zip(turns, own)
+            if role in trained_roles
+        ]
+        starts, ends = np.array(trained, np.int64).reshape(-1, 2).T
+
+        ids, bounds = self.encoder.encode(texts)
+        offsets, mask = self.encoder.offsets(ids), np.zeros(len(ids), bool)
+        firsts = np.searchsorted(offsets[1:], starts, side="right")
+        for first, stop in zip(firsts, np.searchsorted(offsets[:-1], ends)):
             mask[first:stop] = True
-        return np.array(encoding.ids, np.int32), mask
-
-    def decode(self, ids: np.ndarray) -> str:
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        lists = [pa.ListArray.from_arrays(bounds, flat) for flat in (ids.view(np.int32), mask)]
+        return pa.StructArray.from_arrays([texts, *lists], ["text", "input_ids", "loss_mask"])
 
 
 def _require_unambiguous(controls: Sequence[str]) -> None:

@@ -1,10 +1,11 @@
 """Token ids of a byte-level BPE tokenizer, with each distinct word of a batch encoded once."""
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyrank.llm.batches import as_bytes, bounds_of, split_before
@@ -19,8 +20,9 @@ class ByteLevelEncoder:
     text are those of its words, each taken with the white space before it.
     """
 
-    def __init__(self, path: str):
-        self._tokenizer = tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, special_tokens: Sequence[str] = ()):
+        self.tokenizer = tokenizer = Tokenizer.from_file(path)
+        tokenizer.add_special_tokens([AddedToken(one, normalized=False) for one in special_tokens])
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
         if (
             not isinstance(splitter, ByteLevel)
@@ -50,10 +52,17 @@ class ByteLevelEncoder:
         encoded = [self._ids(part.tobytes().decode()) for part in np.split(data, cuts[1:-1])]
 
         ids = np.concatenate(encoded)
-        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), byte_bounds)
+        id_bounds = np.searchsorted(self.offsets(ids), byte_bounds)
         by_word = pa.LargeListArray.from_arrays(id_bounds, ids).take(words.ids)
         return by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.bounds]
 
+    def offsets(self, ids: np.ndarray) -> np.ndarray:
+        """The bounds of each token among the UTF-8 bytes that the ids were encoded from."""
+        return bounds_of(self._token_bytes[ids])
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
     def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, np.uint32)

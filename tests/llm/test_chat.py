@@ -3,6 +3,7 @@
 import hashlib
 from itertools import compress
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,11 +50,14 @@ def source_digests(rows):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.tuples(HOSTILE, HOSTILE), max_size=3))
 def test_no_text_can_forge_a_marker_or_move_the_mask(template, turns):
-    rendered, spans = template.render(turns)
-    ids, mask = template.encode(rendered, spans[1:])
-    assert template.parse(template.decode(ids)) == turns
-    assert sum(ids >= template.tokenizer.token_to_id("<|endoftext|>")) == 3 * len(turns)
-    assert template.decode(ids[mask]) == "".join(template.escape(text) for _, text in turns[1:])
+    trained = {role for role, _ in turns[1:]}
+    _, found = template.encode([[("", "another é ")], turns], trained, False).to_pylist()
+    ids, mask = np.array(found["input_ids"], int), np.array(found["loss_mask"], bool)
+    assert found["input_ids"] == template.encoder.tokenizer.encode(found["text"]).ids
+    assert template.parse(template.encoder.decode(ids)) == turns
+    assert sum(ids >= template.encoder.tokenizer.token_to_id("<|endoftext|>")) == 3 * len(turns)
+    masked = "".join(template.escape(text) for role, text in turns if role in trained)
+    assert template.encoder.decode(ids[mask]) == masked
     assert not any(control in template.escape(text) for _, text in turns for control in CONTROLS)
 
 
@@ -90,7 +94,7 @@ def test_the_end_of_a_turn_can_be_trained_on(spark, template):
     assert row.text == (
         "<|im_start|>user<|im_sep|>Hi<|im_end|><|im_start|>bot<|im_sep|>Hello<|im_end|>"
     )
-    trained = map(template.tokenizer.id_to_token, compress(row.input_ids, row.loss_mask))
+    trained = map(template.encoder.tokenizer.id_to_token, compress(row.input_ids, row.loss_mask))
     assert list(trained) == ["Hello", TURN_END]
 
 
