@@ -17,9 +17,10 @@ from tallyrank.streaming.runner import wait_for
 def stream_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that continuous validation has written. Rejected lines go to a quarantine."""
     arriving = stream_table(spark, data_dir, "population_lines")
-    records = scratch_path(spark, "records")
-    wait_for(lines.start_validation(arriving, records, scratch_path(spark, "quarantine")))
-    return spark.read.parquet(records)
+    path = scratch_path(spark, "validated")
+    wait_for(lines.start_validation(arriving, path))
+    records, _ = lines.read_validated(spark, path)
+    return records
 
 
 STREAM_VALIDATE_SQL = f"""

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tallyrank.functions.text import format_record
 from tallyrank.settings import shuffle_partitions
 
+# The partition column that tells records from quarantined rows.
+TABLE = "table"
+
 # Part files are numbered with five digits; beyond that, name order is no longer number order.
 _MAX_ORDERED_FILES = 100_000
 _UNBROKEN_LINE = r"""
@@ -73,18 +76,36 @@ def write_with_quarantine(
     other. In the files, columns that belong to the other table are null. Returns the records and
     the quarantine as read back.
     """
+    routed = route_to_tables(rows, passes, record_columns, quarantine_columns)
+    routed.write.partitionBy(TABLE).parquet(path)
+    stored = rows.sparkSession.read.schema(routed.schema).parquet(path)
+    return split_tables(stored, record_columns, quarantine_columns)
+
+
+def route_to_tables(
+    rows: DataFrame,
+    passes: Column,
+    record_columns: Sequence[str],
+    quarantine_columns: Sequence[str],
+) -> DataFrame:
+    """Each row with the name of its ``table``, and null in the columns of the other one."""
     only_records = [name for name in record_columns if name not in quarantine_columns]
     only_quarantine = [name for name in quarantine_columns if name not in record_columns]
-    kept = F.col("table") == "records"
-    routed = rows.withColumn("table", F.when(passes, "records").otherwise("quarantine")).select(
+    kept = F.col(TABLE) == "records"
+    return rows.withColumn(TABLE, F.when(passes, "records").otherwise("quarantine")).select(
         *[name for name in record_columns if name in quarantine_columns],
         *[F.when(kept, F.col(name)).alias(name) for name in only_records],
         *[F.when(~kept, F.col(name)).alias(name) for name in only_quarantine],
-        "table",
+        TABLE,
     )
-    routed.write.partitionBy("table").parquet(path)
-    stored = rows.sparkSession.read.schema(routed.schema).parquet(path)
+
+
+def split_tables(
+    routed: DataFrame, record_columns: Sequence[str], quarantine_columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The records and the quarantine among the rows of ``route_to_tables``."""
+    kept = F.col(TABLE) == "records"
     return (
-        stored.where(kept).select(*record_columns),
-        stored.where(~kept).select(*quarantine_columns),
+        routed.where(kept).select(*record_columns),
+        routed.where(~kept).select(*quarantine_columns),
     )

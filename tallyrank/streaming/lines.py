@@ -2,32 +2,44 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyrank.jobs.top_n import top_lines
-from tallyrank.operators.parsing import MIN_FIELDS, PADDED, STRICT, parse, rejected_lines
+from tallyrank.operators.parsing import MIN_FIELDS, PADDED, STRICT, classify, parse
 from tallyrank.operators.quality import parse_metrics
 from tallyrank.operators.top_n import contenders, largest_n, top_ranks
-from tallyrank.records import RECORD, TOP_COUNT, TOP_RANKS
+from tallyrank.records import BLANK, OK, RECORD, TOP_COUNT, TOP_RANKS
 from tallyrank.sources.daily import DailyTable
+from tallyrank.sources.sinks import TABLE, route_to_tables, split_tables
 from tallyrank.sources.versions import VersionedTable
 from tallyrank.streaming.runner import append_to, commit_to
 
 _SENT_ON = "date(sent_at) AS sent_on"
+_RECORD_COLUMNS = ("line_id", *RECORD)
+_QUARANTINE_COLUMNS = ("line_id", "status", "line")
+_VALIDATED = f"""line_id bigint, state string, locality string, population bigint,
+                 status string, line string, {TABLE} string"""
 
 
 def start_validation(
-    lines: DataFrame, records_path: str, quarantine_path: str, interval: str | None = None
+    lines: DataFrame, path: str, interval: str | None = None
 ) -> list[StreamingQuery]:
-    """Append valid records to one table, and rejected lines with their ``status`` to another."""
-    records = parse(lines, STRICT).select("line_id", *RECORD)
-    rejected = rejected_lines(lines).select("line_id", "status", "line")
-    return [
-        append_to(records, records_path, interval),
-        append_to(rejected, quarantine_path, interval),
-    ]
+    """Append valid records to one table, and rejected lines with their ``status`` to another.
+
+    Both lie under ``path``. They come from one pass and share each commit, so neither is ever
+    ahead of the other. Open them with ``read_validated``.
+    """
+    checked = classify(lines).where(F.col("status") != BLANK)
+    routed = route_to_tables(checked, F.col("status") == OK, _RECORD_COLUMNS, _QUARANTINE_COLUMNS)
+    return [append_to(routed, path, interval, partition_by=[TABLE])]
+
+
+def read_validated(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The records and the quarantine that ``start_validation`` has committed so far."""
+    stored = spark.read.schema(_VALIDATED).parquet(path)
+    return split_tables(stored, _RECORD_COLUMNS, _QUARANTINE_COLUMNS)
 
 
 def start_parse_metrics(
@@ -79,9 +91,8 @@ def start_daily_top_n(
     ``late_path`` instead. Lateness is judged by a line's own timestamps, so a replay of the stream
     gives the same lists. A micro-batch rewrites only the days that it has lines for.
     """
-    valid = parse(lines, STRICT)
     on_time = F.coalesce(F.expr("received_at - sent_at") <= F.lit(max_delay), F.lit(False))
-    timely = valid.where(on_time).selectExpr(_SENT_ON, "line_id", *RECORD)
+    timely = parse(lines.where(on_time), STRICT).selectExpr(_SENT_ON, "line_id", *RECORD)
 
     def daily_lists(records: DataFrame) -> DataFrame:
         return largest_n(records, ["sent_on", "state"], "population", "line_id", n=n)
@@ -91,5 +102,5 @@ def start_daily_top_n(
 
     return [
         commit_to(timely, table, merge, interval),
-        append_to(valid.where(~on_time), late_path, interval),
+        append_to(parse(lines.where(~on_time), STRICT), late_path, interval),
     ]

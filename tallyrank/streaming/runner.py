@@ -9,9 +9,12 @@ from tallyrank.sources.scratch import scratch_scope
 from tallyrank.sources.versions import VersionedTable
 
 
-def append_to(stream: DataFrame, path: str, interval: str | None) -> StreamingQuery:
+def append_to(
+    stream: DataFrame, path: str, interval: str | None, partition_by: Sequence[str] = ()
+) -> StreamingQuery:
     """Append to a Parquet table. Spark's readers see a micro-batch only once it is complete."""
-    return _start(stream.writeStream.format("parquet").option("path", path), path, interval)
+    writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
+    return _start(writer.option("path", path), path, interval)
 
 
 def commit_to(
