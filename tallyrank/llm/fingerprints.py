@@ -26,17 +26,20 @@ def sketch(text: Column | str, fraction: float = FRACTION) -> Column:
     A text of fewer words is one shingle. A null or wordless text has an empty sketch, and so may a
     short one. Only sketches of the same fraction can be compared or merged.
     """
-    if not 0 < fraction <= 1:
-        raise ValueError(f"a fraction is above 0 and at most 1, got {fraction}")
-    highest = int(fraction * _HASH_RANGE) - 1
+    return _up_to(_shingle_hashes(text), _threshold(fraction))
 
-    def shingles(tokens: Column) -> Column:
-        short = F.size(tokens).between(1, SHINGLE_WORDS - 1)
-        whole = F.array(F.xxhash64(tokens))
-        return F.when(short, whole).otherwise(window_hashes(tokens, SHINGLE_WORDS))
 
-    hashes = F.transform(let(words(text), shingles), lambda h: F.shiftrightunsigned(h, 1))
-    return F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h <= highest)))
+def fingerprint(text: Column | str, fraction: float = FRACTION) -> Column:
+    """The ``sketch`` of a text or, where that would be empty, its least shingle hash.
+
+    Unrelated short texts would otherwise look alike. Only a null or wordless text has no hash.
+    """
+    threshold = _threshold(fraction)
+
+    def lowest(hashes: Column) -> Column:
+        return let(F.greatest(F.array_min(hashes), threshold), lambda top: _up_to(hashes, top))
+
+    return let(_shingle_hashes(text), lowest)
 
 
 def merge(first: Column, second: Column) -> Column:
@@ -65,10 +68,8 @@ def compare_texts(rows: DataFrame, others: Sequence[str], fraction: float = FRAC
     containment of ``text`` in it. They replace columns of the same names. Every row is treated by
     itself, without a shuffle, so repeated rows all come back and an empty table gives none.
     """
-    texts = ["text", *others]
-    sketched = rows.select(
-        whole_row(), *[sketch(name, fraction).alias(f"sketch_{i}") for i, name in enumerate(texts)]
-    )
+    prints = [fingerprint(name, fraction) for name in ("text", *others)]
+    sketched = rows.select(whole_row(), *[one.alias(f"sketch_{i}") for i, one in enumerate(prints)])
     own, *theirs = map(F.col, sketched.columns[1:])
     outputs = {"fingerprint": as_hex(own)}
     for name, other in zip(others, theirs):
@@ -98,3 +99,22 @@ def containment_in(docs: DataFrame, collection: DataFrame, fraction: float = FRA
         .agg(F.count("hash").alias("n_hashes"), F.count("known").alias("n_known"))
         .selectExpr("doc_id", "n_hashes", "try_divide(n_known, n_hashes) AS containment")
     )
+
+
+def _threshold(fraction: float) -> Column:
+    if not 0 < fraction <= 1:
+        raise ValueError(f"a fraction is above 0 and at most 1, got {fraction}")
+    return F.lit(int(fraction * _HASH_RANGE) - 1)
+
+
+def _shingle_hashes(text: Column | str) -> Column:
+    def shingles(tokens: Column) -> Column:
+        short = F.size(tokens).between(1, SHINGLE_WORDS - 1)
+        whole = F.array(F.xxhash64(tokens))
+        return F.when(short, whole).otherwise(window_hashes(tokens, SHINGLE_WORDS))
+
+    return F.transform(let(words(text), shingles), lambda h: F.shiftrightunsigned(h, 1))
+
+
+def _up_to(hashes: Column, highest: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.filter(hashes, lambda h: h <= highest)))
