@@ -9,12 +9,13 @@ original's merging line by line, so no result depends on the order of the docume
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.llm.columns import SPACE, WORD, digest, indices, let, or_empty, word_count, words
 from tallyrank.llm.staging import join_counted, unpack_row, whole_row, workspace
 from tallyrank.operators.skew import join_lookup
+from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.scratch import Sized, materialize, materialize_sized
 
 WILDCARD = "<*>"
@@ -25,6 +26,8 @@ _VARIABLE = r"[0-9]|://|.@."
 _SUPPORT_GAP = 2
 # The most 64-bit words of the Bloom filter of busy leaves, which bounds its broadcast.
 _SIEVE_WORDS = 2**21
+# A leaf with more tokens than this is counted by many tasks, with the same result.
+_LEAF_TOKENS = 20_000
 
 
 @dataclass(frozen=True)
@@ -33,13 +36,22 @@ class Tree:
 
     Lines branch by so many ``leading_tokens``. A template keeps at least ``min_constant_percent``
     of a line's tokens, and at least ``min_constants`` or all of them, as a few common words agree
-    by chance. It recurs if ``min_documents`` different texts have it.
+    by chance. It recurs if ``min_documents`` different texts have it. A passage of more than
+    ``max_short_tokens`` is not repeated by chance, so ``min_passage_documents`` are enough for it.
     """
 
     leading_tokens: int = 2
     min_constant_percent: int = 60
     min_constants: int = 4
     min_documents: int = 5
+    max_short_tokens: int = 50
+    min_passage_documents: int = 2
+
+    def texts_needed(self) -> Column:
+        """In how many different texts a template of ``size`` tokens must occur to recur."""
+        for_passage = min(self.min_documents, self.min_passage_documents)
+        is_passage = F.col("size") > self.max_short_tokens
+        return F.when(is_passage, for_passage).otherwise(self.min_documents)
 
 
 @dataclass(frozen=True)
@@ -84,23 +96,26 @@ def find_boilerplate(docs: DataFrame, tree: Tree = Tree(), keep_first: bool = Fa
     with workspace(docs.sparkSession) as keep:
         lines = _lines_in_busy_leaves(docs, tree)
         forms = materialize(
-            lines.groupBy("form_id", "leaf", "form").agg(F.expr("count(DISTINCT text_key) n_texts"))
+            lines.groupBy("form_id", "leaf", "size", "form").agg(
+                F.expr("count(DISTINCT text_key) n_texts")
+            )
         )
         generalised = materialize_sized(_generalise(forms, tree))
         matched = materialize(
             join_lookup(lines, generalised, ["form_id"]).select(
-                "text_key", "doc_id", "line_no", "template_id"
+                "text_key", "doc_id", "line_no", "size", "template_id"
             )
         )
         recurring = keep(
-            matched.groupBy("template_id", "text_key")
+            matched.groupBy("template_id", "size", "text_key")
             .agg(F.expr("min(doc_id) AS doc_id"))
-            .groupBy("template_id")
+            .groupBy("template_id", "size")
             .agg(
                 F.expr("count(*) AS n_texts"),
                 F.expr("min(struct(doc_id IS NULL, doc_id, text_key)).text_key AS first_text"),
             )
-            .where(f"n_texts >= {tree.min_documents}")
+            .where(F.col("n_texts") >= tree.texts_needed())
+            .drop("size")
         )
         doomed = join_lookup(matched, recurring, ["template_id"])
         by_text = (
@@ -121,29 +136,32 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: Tree) -> DataFrame:
     through, or the many once it is full, find no support later and change no result.
     """
     leading = F.regexp_extract("line", f"(?:{WORD}{SPACE}*){{1,{tree.leading_tokens}}}", 0)
-    leaf = F.xxhash64(word_count("line"), _masked(words(leading)))
+    leaf = F.xxhash64("size", _masked(words(leading)))
     lines = (
         docs.select("doc_id", "text", digest(F.col("text")).alias("text_key"))
         .select("*", F.posexplode(F.split(or_empty("text"), "\n")).alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
-        # Through a generator, so that no later condition can compute the leaf again.
+        # Through generators, so that no later condition can compute them again.
+        .withColumn("size", F.explode(F.array(word_count("line").cast("int"))))
         .withColumn("leaf", F.explode(F.array(leaf)))
         .drop("text")
     )
 
     def form(tokens: Column) -> Column:
         all_variable = F.forall(tokens, lambda token: token.rlike(_VARIABLE))
-        return F.concat_ws(" ", F.when(all_variable, tokens).otherwise(_masked(tokens)))
+        unmasked = ~F.col("line").rlike(_VARIABLE) | all_variable
+        return F.concat_ws(" ", F.when(unmasked, tokens).otherwise(_masked(tokens)))
 
     bits = " | ".join(f"shiftleft(1L, int(leaf >> {shift}) & 63)" for shift in (40, 46, 52, 58))
     located = [f"pmod(leaf, {_SIEVE_WORDS}) AS word", f"{bits} AS bits"]
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents)
+    busy = lines.groupBy("leaf", "size").count().where(F.col("count") >= tree.texts_needed())
     sieve = materialize(busy.selectExpr(*located).groupBy("word").agg(F.expr("bit_or(bits) busy")))
     return materialize(
         lines.selectExpr("*", *located)
         .join(F.broadcast(sieve), "word")
         .where("bits & busy = bits")
-        .select("doc_id", "text_key", "line_no", "leaf", let(words("line"), form).alias("form"))
+        .withColumn("form", let(words("line"), form))
+        .select("doc_id", "text_key", "line_no", "leaf", "size", "form")
         .withColumn("form_id", F.xxhash64("form"))
     )
 
@@ -152,18 +170,42 @@ def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda t: F.when(t.rlike(_VARIABLE), WILDCARD).otherwise(t))
 
 
-def _generalise(forms: DataFrame, tree: Tree) -> DataFrame:
-    """The ``template`` of each form that has enough tokens with enough support to recur."""
-    cells = (
-        forms.selectExpr("*", "size(split(form, ' ')) AS size")
-        .selectExpr("*", "posexplode(split(form, ' ')) AS (position, token)")
-        .selectExpr("*", "xxhash64(leaf, position, token) AS cell")
+def _supported_tokens(forms: DataFrame, tree: Tree) -> DataFrame:
+    """The tokens of each form that are ``supported`` well enough at their position to recur.
+
+    A small leaf is split into tokens in the task that counts them, so they need no shuffle.
+    """
+
+    def cells(some: DataFrame) -> DataFrame:
+        tokens = some.selectExpr("*", "posexplode(split(form, ' ')) AS (position, token)")
+        return tokens.selectExpr("*", "xxhash64(leaf, position, token) AS cell")
+
+    enough = F.col("support") >= tree.texts_needed()
+    leaves = forms.groupBy("leaf").agg(F.expr("sum(size) AS n_tokens"))
+    large = materialize_sized(leaves.where(f"n_tokens > {_LEAF_TOKENS}").select("leaf"))
+    small = join_lookup(forms, large, ["leaf"], "left_anti")
+    supported = (
+        cells(small.repartition(shuffle_partitions(forms.sparkSession), "leaf"))
+        .withColumn("support", F.sum("n_texts").over(Window.partitionBy("cell", "leaf")))
+        .where(enough)
     )
+    spread = cells(join_lookup(forms, large, ["leaf"], "left_semi"))
     supports = materialize_sized(
-        cells.groupBy("cell")
+        spread.groupBy("cell", "size")
         .agg(F.expr("sum(n_texts) AS support"), F.expr("count(*) AS n_rows"))
-        .where(f"support >= {tree.min_documents}")
+        .where(enough)
+        .drop("size")
+    )
+    listed = F.expr("collect_list(struct(position, token, support)) AS supported")
+    in_small, in_large = (
+        part.groupBy("form_id", "leaf", "size").agg(listed)
+        for part in (supported, join_counted(spread, supports, ["cell"]))
     )
+    return in_small.union(in_large)
+
+
+def _generalise(forms: DataFrame, tree: Tree) -> DataFrame:
+    """The ``template`` of each form that has enough tokens with enough support to recur."""
     needed = f"""int(greatest((size * {tree.min_constant_percent} + 99) DIV 100,
                               least(size, {tree.min_constants})))"""
     # The constant part of a line is as common as the least supported of the tokens it needs.
@@ -172,9 +214,7 @@ def _generalise(forms: DataFrame, tree: Tree) -> DataFrame:
     wildcards = f"""transform(array_except(sequence(0, size - 1), constants.position),
                               position -> struct(position, '{WILDCARD}' token, 0L support))"""
     return (
-        join_counted(cells, supports, ["cell"])
-        .groupBy("form_id", "size")
-        .agg(F.expr("collect_list(struct(position, token, support)) AS supported"))
+        _supported_tokens(forms, tree)
         .selectExpr("*", f"{needed} AS needed")
         .where("size(supported) >= needed")
         .selectExpr("*", f"transform(array({level}), level -> {constants})[0] AS constants")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyrank.llm import queries
+from tallyrank.llm import line_templates, queries
 from tallyrank.llm.inputs import read_table
 from tallyrank.llm.line_templates import Tree, find_boilerplate
 from tests.llm.corpus import ODD_ROWS, kept_clashing_names, prose, texts, words_of
@@ -22,6 +22,10 @@ def plainly_stripped(rows, tree=Tree()):
         leaf = (len(tokens), *masked[: tree.leading_tokens])
         return leaf, tuple(masked if set(masked) != {"<*>"} else tokens)
 
+    def floor(tokens):
+        is_passage = len(tokens) > tree.max_short_tokens
+        return tree.min_passage_documents if is_passage else tree.min_documents
+
     holders, support = defaultdict(set), Counter()
     for text in {text for _, text in rows if text}:
         for line in filter(words_of, text.split("\n")):
@@ -34,14 +38,14 @@ def plainly_stripped(rows, tree=Tree()):
         counts = [support[(leaf, *cell)] for cell in enumerate(form)]
         share = -(-len(form) * tree.min_constant_percent // 100)
         level = sorted(counts)[-max(share, min(len(form), tree.min_constants))]
-        if level >= tree.min_documents:
-            least = max(level / 2, tree.min_documents)
+        if level >= floor(form):
+            least = max(level / 2, floor(form))
             templates[leaf, form] = tuple(t if n >= least else "<*>" for t, n in zip(form, counts))
             users[templates[leaf, form]] |= own
 
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        kept = [x for x in lines if len(users[templates.get(parsed(x))]) < tree.min_documents]
+        kept = [x for x in lines if len(users[templates.get(parsed(x))]) < floor(words_of(x))]
         yield doc_id, text and "\n".join(kept), len(lines) - len(kept)
 
 
@@ -82,6 +86,28 @@ def test_the_first_text_can_keep_a_template(spark):
     assert [row.doc_id for row in result if "rights" in row.text] == [3]
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_passage_recurs_from_two_texts(spark, keep_first):
+    passage, short, copied = prose("passage", 51), prose("short", 50), prose("copied", 80)
+    rows = [(n, f"{prose(n)}\n{passage}\n{short}") for n in (1, 2)]
+    untouched = [(3, copied), (4, copied), (5, f"{prose(5)}\n{prose(5)}")]
+    docs = texts(spark, rows + untouched).select("doc_id", "text")
+
+    expected = [(n, f"{prose(n)}\n{short}", 1) for n in (1, 2)]
+    if keep_first:
+        expected[0] = (*rows[0], 0)
+    result = find_boilerplate(docs, keep_first=keep_first).strip(docs)
+    assert bag(result) == bag(expected + [(*row, 0) for row in untouched])
+
+
+def test_large_and_small_leaves_are_counted_alike(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(line_templates, "_LEAF_TOKENS", 150)
+    rows = [(n, f"{prose(n < 2)} {prose(n, 1)}") for n in range(5)] + [(5, prose("alone"))]
+    docs = texts(spark, rows).select("doc_id", "text")
+    expected = [*[(n, "", 1) for n in range(5)], (*rows[5], 0)]
+    assert bag(find_boilerplate(docs).strip(docs)) == bag(expected)
+
+
 @pytest.mark.parametrize("tree", [Tree(), Tree(1, 50, 2, 3)], ids=["standard", "loose"])
 def test_crowded_leaves_equal_a_plain_tree(spark, no_broadcasts, tree):
     rng, tokens = random.Random(4), ["a", "b", "c", "d", "e", "7", "81", "f", "g"]
