@@ -29,9 +29,13 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each recurring line from all texts but its first, and the documents left empty."""
+    """Drop each recurring line from all texts but its first, and the documents left empty.
+
+    Near copies keep the passages of their original, as the next stage drops them whole by those.
+    """
     docs = docs.select(*COLUMNS)
-    stripped = find_boilerplate(docs, keep_first=True).strip(docs)
+    found = find_boilerplate(docs, keep_first=True, near_copy_percent=NEAR_COPIES.min_percent)
+    stripped = found.strip(docs)
     return _recounted(stripped.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(WORD)))
 
 

@@ -4,15 +4,28 @@ Lines are sorted into a tree of fixed depth, by their number of tokens and then
 tokens (He et al., "Drain: An Online Log Parsing Approach with Fixed Depth Tree", 2017). In each
 *leaf*, the *support* of a token is how often it stands at its position. The *template* of a line
 keeps its well-supported tokens and has a wildcard for the others. Counting takes the place of the
-original's merging line by line, so no result depends on the order of the documents.
+original's merging line by line, so no result depends on the order of the documents. A line
+whose own template is rare still follows a recurring one of its leaf if enough tokens agree.
 """
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrank.llm.columns import SPACE, WORD, digest, indices, let, or_empty, word_count, words
+from tallyrank.llm.columns import (
+    SHINGLE_WORDS,
+    SPACE,
+    WORD,
+    digest,
+    indices,
+    let,
+    or_empty,
+    window_hashes,
+    word_count,
+    words,
+)
 from tallyrank.llm.staging import join_counted, unpack_row, whole_row, workspace
 from tallyrank.operators.skew import join_lookup
 from tallyrank.settings import shuffle_partitions
@@ -53,6 +66,11 @@ class Tree:
         is_passage = F.col("size") > self.max_short_tokens
         return F.when(is_passage, for_passage).otherwise(self.min_documents)
 
+    def tokens_needed(self) -> Column:
+        """How many tokens a line of ``size`` tokens must have in common with its template."""
+        share = f"(size * {self.min_constant_percent} + 99) DIV 100"
+        return F.expr(f"int(greatest({share}, least(size, {self.min_constants})))")
+
 
 @dataclass(frozen=True)
 class Boilerplate:
@@ -70,29 +88,33 @@ class Boilerplate:
         All other lines and columns stay as they are, and so does a null text.
         """
         text, dropped = F.col("row.text"), F.col("dropped")
-
-        def other_lines(lines: Column) -> Column:
-            return F.transform(F.array_except(indices(F.size(lines)), dropped), lambda n: lines[n])
-
-        stripped = F.concat_ws("\n", let(F.split(or_empty(text), "\n"), other_lines))
         keyed = docs.select(whole_row(), digest(F.col("text")).alias("text_key"))
         return unpack_row(
             join_lookup(keyed, self.lines, ["text_key"], "left"),
-            text=F.when(dropped.isNull(), text).otherwise(stripped),
+            text=_without(text, dropped),
             n_dropped_lines=F.zeroifnull(F.array_size(dropped)).cast("bigint"),
         )
 
 
-def find_boilerplate(docs: DataFrame, tree: Tree = Tree(), keep_first: bool = False) -> Boilerplate:
+def find_boilerplate(
+    docs: DataFrame,
+    tree: Tree = Tree(),
+    keep_first: bool = False,
+    near_copy_percent: int | None = None,
+) -> Boilerplate:
     """Find the lines whose template recurs across the documents.
 
     With ``keep_first``, each template stays in the text with the smallest ``doc_id``; null comes
-    last, and ties go by content. A widely copied article then survives once.
+    last, and ties go by content. A widely copied article then survives once. With
+    ``near_copy_percent`` as well, its passages also stay in the texts that come out at least that
+    similar to it, so that ``drop_near_duplicates`` can still recognise them and drop them whole.
 
     Equal texts count once and are treated alike, so exact copies and repeated rows make no
     boilerplate, and neither do repeats within a text. Lines without a word always stay. Null and
     empty texts have no lines. An empty table has no templates.
     """
+    if near_copy_percent is not None and not keep_first:
+        raise ValueError("near_copy_percent needs keep_first")
     with workspace(docs.sparkSession) as keep:
         lines = _lines_in_busy_leaves(docs, tree)
         forms = materialize(
@@ -101,31 +123,50 @@ def find_boilerplate(docs: DataFrame, tree: Tree = Tree(), keep_first: bool = Fa
             )
         )
         generalised = materialize_sized(_generalise(forms, tree))
-        matched = materialize(
-            join_lookup(lines, generalised, ["form_id"]).select(
-                "text_key", "doc_id", "line_no", "size", "template_id"
-            )
-        )
-        recurring = keep(
-            matched.groupBy("template_id", "size", "text_key")
-            .agg(F.expr("min(doc_id) AS doc_id"))
-            .groupBy("template_id", "size")
-            .agg(
-                F.expr("count(*) AS n_texts"),
-                F.expr("min(struct(doc_id IS NULL, doc_id, text_key)).text_key AS first_text"),
-            )
+        counted = materialize_sized(
+            _count_texts(join_lookup(lines, generalised, ["form_id"]))
             .where(F.col("n_texts") >= tree.texts_needed())
-            .drop("size")
+            .select("template_id", "leaf", "size", "n_texts")
+        )
+        members = materialize(join_lookup(generalised.frame, counted, ["template_id"]))
+        spelt = keep(members.drop("form_id").distinct())
+        others = forms.join(members.select("form_id"), "form_id", "left_anti")
+        assigned = materialize_sized(
+            members.select("form_id", "template_id").union(_variants(others, spelt, tree))
         )
+        matched = materialize(join_lookup(lines.drop("form"), assigned, ["form_id"]))
+        recurring = keep(_count_texts(matched).drop("leaf", "size"))
         doomed = join_lookup(matched, recurring, ["template_id"])
-        by_text = (
-            (doomed.where("text_key != first_text") if keep_first else doomed)
-            .groupBy("text_key")
-            .agg(F.expr("collect_set(line_no) AS dropped"))
+        if keep_first:
+            doomed = doomed.where("text_key != first_text")
+        by_text = doomed.groupBy("text_key").agg(F.expr("collect_set(line_no) AS dropped"))
+        if near_copy_percent is not None:
+            passages = doomed.where(f"size > {tree.max_short_tokens}")
+            by_text = _spare_near_copies(docs, by_text, passages, near_copy_percent)
+        templates = recurring.frame.join(spelt.frame.drop("n_texts"), "template_id")
+        return Boilerplate(templates.select("template", "n_texts"), keep(by_text))
+
+
+def _without(text: Column, dropped: Column) -> Column:
+    def other_lines(lines: Column) -> Column:
+        return F.transform(F.array_except(indices(F.size(lines)), dropped), lambda n: lines[n])
+
+    stripped = F.concat_ws("\n", let(F.split(or_empty(text), "\n"), other_lines))
+    return F.when(dropped.isNull(), text).otherwise(stripped)
+
+
+def _count_texts(matched: DataFrame) -> DataFrame:
+    """The ``n_texts`` and the ``first_text`` of each template that some lines follow."""
+    template = ["template_id", "leaf", "size"]
+    return (
+        matched.groupBy(*template, "text_key")
+        .agg(F.expr("min(doc_id) AS doc_id"))
+        .groupBy(*template)
+        .agg(
+            F.expr("count(*) AS n_texts"),
+            F.expr("min(struct(doc_id IS NULL, doc_id, text_key)).text_key AS first_text"),
         )
-        spelt = keep(generalised.frame.select("template_id", "template").distinct()).frame
-        templates = recurring.frame.join(spelt, "template_id").select("template", "n_texts")
-        return Boilerplate(templates, keep(by_text))
+    )
 
 
 def _lines_in_busy_leaves(docs: DataFrame, tree: Tree) -> DataFrame:
@@ -206,8 +247,6 @@ def _supported_tokens(forms: DataFrame, tree: Tree) -> DataFrame:
 
 def _generalise(forms: DataFrame, tree: Tree) -> DataFrame:
     """The ``template`` of each form that has enough tokens with enough support to recur."""
-    needed = f"""int(greatest((size * {tree.min_constant_percent} + 99) DIV 100,
-                              least(size, {tree.min_constants})))"""
     # The constant part of a line is as common as the least supported of the tokens it needs.
     level = "sort_array(supported.support, false)[needed - 1]"
     constants = f"filter(supported, t -> {_SUPPORT_GAP} * t.support >= level)"
@@ -215,9 +254,105 @@ def _generalise(forms: DataFrame, tree: Tree) -> DataFrame:
                               position -> struct(position, '{WILDCARD}' token, 0L support))"""
     return (
         _supported_tokens(forms, tree)
-        .selectExpr("*", f"{needed} AS needed")
+        .withColumn("needed", tree.tokens_needed())
         .where("size(supported) >= needed")
         .selectExpr("*", f"transform(array({level}), level -> {constants})[0] AS constants")
         .selectExpr("*", f"concat_ws(' ', sort_array(constants || {wildcards}).token) AS template")
         .selectExpr("form_id", "template", "xxhash64(template) AS template_id")
     )
+
+
+def _variants(forms: DataFrame, templates: Sized, tree: Tree) -> DataFrame:
+    """For each form, the most common template of its leaf that it has enough tokens of, if any.
+
+    Positions are dealt into one block more than may differ, so such a template shares a whole block
+    with the form. A form meets all its candidates only if the most common of them does not agree.
+    """
+    n_blocks = F.col("size") - tree.tokens_needed() + 1
+
+    def blocks(spelling: str) -> Column:
+        def hashed(tokens: Column, start: Column) -> Column:
+            positions = F.sequence(start, F.col("size") - 1, n_blocks)
+            return F.xxhash64("leaf", start, F.transform(positions, lambda at: tokens[at]))
+
+        def each(tokens: Column) -> Column:
+            return F.transform(indices(n_blocks), lambda start: hashed(tokens, start))
+
+        return F.explode(let(F.split(spelling, " "), each)).alias("block")
+
+    leaves = templates.bounding(templates.frame.select("leaf").distinct())
+    forms = materialize(join_lookup(forms, leaves, ["leaf"], "left_semi"))
+    probes = forms.select("form_id", blocks("form"))
+    ranked = templates.frame.selectExpr("*", "struct(n_texts, template_id) AS choice")
+    index = materialize_sized(ranked.select("choice", blocks("template")))
+    spelt = templates.bounding(templates.frame.select("template_id", "template"))
+    best = F.expr("max(choice) AS choice")
+    equal = "zip_with(split(form, ' '), split(template, ' '), (own, other) -> own = other)"
+
+    def agreeing(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.selectExpr("*", "choice.template_id")
+        compared = join_lookup(pairs.join(forms.hint("merge"), "form_id"), spelt, ["template_id"])
+        enough = F.expr(f"size(array_remove({equal}, false))") >= tree.tokens_needed()
+        return compared.where(enough).select("form_id", "choice")
+
+    leaders = index.bounding(index.frame.groupBy("block").agg(best))
+    likeliest = materialize(join_lookup(probes, leaders, ["block"]).groupBy("form_id").agg(best))
+    settled = materialize(agreeing(likeliest))
+    unsettled = likeliest.join(settled, "form_id", "left_anti")
+    retried = forms.join(unsettled, "form_id", "left_semi").select("form_id", blocks("form"))
+    candidates = join_lookup(retried, index, ["block"]).select("form_id", "choice").distinct()
+    found = settled.union(agreeing(candidates).groupBy("form_id").agg(best))
+    return found.select("form_id", "choice.template_id")
+
+
+def _spare_near_copies(
+    docs: DataFrame, by_text: DataFrame, passages: DataFrame, min_percent: int
+) -> DataFrame:
+    """The ``dropped`` lines by text, except the passages that a near copy has from its original.
+
+    The original of a text is the one that keeps most of its passages. The two are compared as they
+    would come out, so a passage never stays in a text that is no near duplicate afterwards.
+    """
+    lines = materialize_sized(by_text)
+    sources = materialize_sized(
+        passages.groupBy("text_key", "first_text")
+        .agg(F.expr("collect_set(struct(line_no, size)) AS shared"))
+        .withColumn("n_tokens", F.expr("aggregate(shared.size, 0L, (total, n) -> total + n)"))
+        .groupBy("text_key")
+        .agg(F.expr("max(struct(n_tokens, first_text, shared)) AS source"))
+        .selectExpr("text_key", "source.first_text", "source.shared.line_no AS shared")
+    )
+    keyed = docs.select("text", digest(F.col("text")).alias("text_key"))
+    wanted = sources.frame.selectExpr("explode(array(text_key, first_text)) AS text_key").distinct()
+    involved = join_lookup(keyed, sources.bounding(wanted), ["text_key"], "left_semi")
+    texts = join_lookup(materialize(involved.distinct()), lines, ["text_key"], "left")
+
+    def shingles(dropped: Column) -> Column:
+        text = or_empty(_without(F.col("text"), dropped))
+        lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+        return F.array_distinct(window_hashes(words(lowered), SHINGLE_WORDS))
+
+    unshared = F.array_except("dropped", "shared")
+    original = shingles(F.col("dropped")).alias("original")
+    firsts = sources.frame.selectExpr("first_text AS text_key").distinct()
+    originals = materialize_sized(
+        texts.join(firsts, "text_key").select(F.col("text_key").alias("first_text"), original)
+    )
+    copies = join_lookup(texts, sources, ["text_key"])
+
+    def is_alike(own: Column) -> Column:
+        common = F.size(F.array_intersect(own, "original")).cast("bigint")
+        both = F.size(own).cast("bigint") + F.size("original")
+        return common * (100 + min_percent) >= both * min_percent
+
+    alike = materialize(
+        join_lookup(copies, originals, ["first_text"])
+        .where(let(shingles(unshared), is_alike))
+        .select("text_key", "first_text", "shared")
+    )
+    # An original that is a near copy itself may not come out as it was compared.
+    changing = alike.selectExpr("text_key AS first_text")
+    spared = join_lookup(alike, sources.bounding(changing), ["first_text"], "left_anti")
+    return lines.frame.join(spared, "text_key", "left").select(
+        "text_key", F.coalesce(unshared, "dropped").alias("dropped")
+    )

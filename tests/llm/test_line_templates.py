@@ -3,13 +3,14 @@
 import random
 import re
 from collections import Counter, defaultdict
+from operator import eq
 
 import pytest
 
 from tallyrank.llm import line_templates, queries
 from tallyrank.llm.inputs import read_table
 from tallyrank.llm.line_templates import Tree, find_boilerplate
-from tests.llm.corpus import ODD_ROWS, kept_clashing_names, prose, texts, words_of
+from tests.llm.corpus import ODD_ROWS, edited, kept_clashing_names, prose, texts, words_of
 from tests.support import bag
 
 
@@ -26,6 +27,10 @@ def plainly_stripped(rows, tree=Tree()):
         is_passage = len(tokens) > tree.max_short_tokens
         return tree.min_passage_documents if is_passage else tree.min_documents
 
+    def needed(form):
+        share = -(-len(form) * tree.min_constant_percent // 100)
+        return max(share, min(len(form), tree.min_constants))
+
     holders, support = defaultdict(set), Counter()
     for text in {text for _, text in rows if text}:
         for line in filter(words_of, text.split("\n")):
@@ -36,16 +41,23 @@ def plainly_stripped(rows, tree=Tree()):
     templates, users = {}, defaultdict(set)
     for (leaf, form), own in holders.items():
         counts = [support[(leaf, *cell)] for cell in enumerate(form)]
-        share = -(-len(form) * tree.min_constant_percent // 100)
-        level = sorted(counts)[-max(share, min(len(form), tree.min_constants))]
+        level = sorted(counts)[-needed(form)]
         if level >= floor(form):
             least = max(level / 2, floor(form))
             templates[leaf, form] = tuple(t if n >= least else "<*>" for t, n in zip(form, counts))
             users[templates[leaf, form]] |= own
 
+    recurring = defaultdict(set)
+    for (leaf, _), template in templates.items():
+        if len(users[template]) >= floor(template):
+            recurring[leaf].add(template)
+
+    def goes(leaf, form):
+        return any(sum(map(eq, form, template)) >= needed(form) for template in recurring[leaf])
+
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        kept = [x for x in lines if len(users[templates.get(parsed(x))]) < floor(words_of(x))]
+        kept = [x for x in lines if not goes(*parsed(x))]
         yield doc_id, text and "\n".join(kept), len(lines) - len(kept)
 
 
@@ -108,6 +120,34 @@ def test_large_and_small_leaves_are_counted_alike(spark, no_broadcasts, monkeypa
     assert bag(find_boilerplate(docs).strip(docs)) == bag(expected)
 
 
+def test_rare_variants_follow_a_recurring_template(spark):
+    def varied(positions):
+        words = prose("passage").split(" ")
+        own = prose(str(positions)).split(" ")
+        return " ".join(own[at] if at in positions else word for at, word in enumerate(words))
+
+    notice, other = "Sent from my old phone in haste", "Sent by my old phone in haste"
+    decoy = "Sent by night mail phone or wire"
+    common = [varied([])] * 12 + [notice] * 12 + [other] * 6 + [decoy] * 7
+    # The last one shares a block with the more common decoy, but agrees only with the other.
+    variants = [varied([30]), varied(range(36, 60)), notice.replace("old", "new"), f"{other}!"]
+    rows = [(n, f"{prose(n)}\n{line}") for n, line in enumerate(common + variants)]
+    too_far = (99, varied(range(35, 60)))
+    docs = texts(spark, [*rows, too_far]).select("doc_id", "text")
+
+    found = find_boilerplate(docs)
+    assert bag(found.strip(docs)) == bag([*[(n, prose(n), 1) for n, _ in rows], (*too_far, 0)])
+    assert dict(found.templates.collect()) == {varied([]): 14, notice: 13, other: 7, decoy: 7}
+
+
+def test_only_near_copies_keep_the_passages_of_their_original(spark, without_python):
+    passage, ending = prose("passage", 100), prose("ending", 40)
+    rows = [(1, f"{passage}\n{ending}"), (2, f"{passage}\n{edited(ending, 0)}")]
+    docs = texts(spark, [*rows, (3, f"{passage}\n{prose(3)}")]).select("doc_id", "text")
+    result = find_boilerplate(docs, keep_first=True, near_copy_percent=80).strip(docs)
+    assert bag(result) == bag([*[(*row, 0) for row in rows], (3, prose(3), 1)])
+
+
 @pytest.mark.parametrize("tree", [Tree(), Tree(1, 50, 2, 3)], ids=["standard", "loose"])
 def test_crowded_leaves_equal_a_plain_tree(spark, no_broadcasts, tree):
     rng, tokens = random.Random(4), ["a", "b", "c", "d", "e", "7", "81", "f", "g"]
