@@ -3,7 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import cache, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -28,6 +28,7 @@ _SIGNATURES = {
 _UNREADABLE = r"\._COPYING_$|^file:.*:[^/]*$"
 # The usual suffix is trusted, so that a folder of gzip files needs no look at each of them.
 _DOUBTFUL = rf"(?s){_UNREADABLE}|\.(?!gz$)(?i:{'|'.join(_SIGNATURES)})$"
+_HEAD_BYTES = 256
 _PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -44,8 +45,8 @@ def read_lines(spark: SparkSession, inputs: str | Sequence[str]) -> DataFrame:
     """
 
     def read(path: str) -> DataFrame:
-        doubtful = list_files(spark, path).where(F.col("path").rlike(_DOUBTFUL)).collect()
-        return _read(spark, [path], [row.path for row in doubtful])
+        doubtful = list_files(spark, path).where(F.col("path").rlike(_DOUBTFUL))
+        return _read(spark, [path], _misleading(doubtful))
 
     each = map(read, [inputs] if isinstance(inputs, str) else inputs)
     return reduce(DataFrame.union, each).drop("path")
@@ -64,36 +65,73 @@ def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """``read_lines`` for some of the paths that ``list_files`` found, with each line's ``path``."""
     doubtful = [path for path in paths if re.search(_DOUBTFUL, path)]
     readable = [path for path in paths if not re.search(_UNREADABLE, path)]
-    return _read(spark, [_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in readable], doubtful)
+    patterns = [_PATTERN_CHARACTER.sub(r"\\\g<0>", path) for path in readable]
+    if not doubtful:
+        return _read(spark, patterns, {})
+    return _read(spark, patterns, _misleading(spark.createDataFrame(pa.table({"path": doubtful}))))
 
 
-def _read(spark: SparkSession, patterns: list[str], doubtful: list[str]) -> DataFrame:
+def _read(spark: SparkSession, patterns: list[str], misleading: dict[str, str]) -> DataFrame:
     """Read the files whose names would mislead Spark apart from the others."""
     # Spark skips unfinished uploads itself, except those whose name holds an equals sign.
     text = spark.read.text(patterns, pathGlobFilter="[^_.]*", recursiveFileLookup=True)
     lines = _lines(text, _decoded("_metadata.file_path"), _decoded("_metadata.file_name"))
-    misleading = [path for path in doubtful if _misleads(spark, path)]
     if not misleading:
         return lines
-    return lines.where(~F.col("path").isin(misleading)).union(_read_renamed(spark, misleading))
+    return lines.where(~F.col("path").isin(*misleading)).union(_read_renamed(spark, misleading))
 
 
-def _misleads(spark: SparkSession, path: str) -> bool:
-    return bool(re.search(_UNREADABLE, path)) or not _true_suffix(spark, path)
+def _misleading(doubtful: DataFrame) -> dict[str, str]:
+    """Each ``path`` whose name would mislead Spark, with its suffix if that is true to the content.
 
+    Tasks look at the first bytes and report only these files. What they cannot open, as on a file
+    system that PyArrow does not know, is looked at through Hadoop instead.
+    """
+    spark, first = doubtful.sparkSession, doubtful.first()
+    if first is None:
+        return {}
+    root = re.match("[^/]*(//[^/]*)?/", first.path)[0]
+    open_root = HadoopPath(spark, root).arrow_opener()
+
+    def true_suffix(path: str, head: bytes) -> str:
+        suffix = path.rpartition(".")[2].lower()
+        signature = _SIGNATURES.get(suffix)
+        return f".{suffix}" if signature and re.match(signature, head, re.DOTALL) else ""
+
+    def misleads(path: str, suffix: str | None) -> bool:
+        return not suffix or bool(re.search(_UNREADABLE, path))
+
+    def sniff(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        connect = cache(open_root)
+
+        def look_at(path: str) -> str | None:
+            try:
+                storage, base = connect()
+                name = f"{base.rstrip('/')}/{path.removeprefix(root)}"
+                with storage.open_input_stream(name, compression=None) as stream:
+                    return true_suffix(path, stream.read(_HEAD_BYTES))
+            except (OSError, pa.ArrowException):
+                return None
+
+        schema = pa.schema({"path": pa.string(), "suffix": pa.string()})
+        for batch in batches:
+            seen = ({"path": path, "suffix": look_at(path)} for path in batch["path"].to_pylist())
+            yield pa.RecordBatch.from_pylist([file for file in seen if misleads(**file)], schema)
 
-def _true_suffix(spark: SparkSession, path: str) -> str:
-    """The suffix of a file that is compressed as it says, and otherwise nothing."""
-    suffix = path.rpartition(".")[2].lower()
-    signature = _SIGNATURES.get(suffix)
-    is_packed = signature and re.match(signature, HadoopPath(spark, path).read(256), re.DOTALL)
-    return f".{suffix}" if is_packed else ""
+    found = {}
+    reported = doubtful.select("path").mapInArrow(sniff, "path string, suffix string")
+    for path, suffix in reported.collect():
+        if suffix is None:
+            suffix = true_suffix(path, HadoopPath(spark, path).read(_HEAD_BYTES))
+        if misleads(path, suffix):
+            found[path] = suffix
+    return found
 
 
-def _read_renamed(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _read_renamed(spark: SparkSession, suffixes: dict[str, str]) -> DataFrame:
     """Read files under numbers for names, through a mount table that only this reader sees."""
-    table = uuid.uuid4().hex
-    names = [f"{number}{_true_suffix(spark, path)}" for number, path in enumerate(paths)]
+    table, paths = uuid.uuid4().hex, list(suffixes)
+    names = [f"{number}{suffixes[path]}" for number, path in enumerate(paths)]
     reader = spark.read.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
     for name, path in zip(names, paths):
         reader.option(f"fs.viewfs.mounttable.{table}.link./{name}", quote(path, ":/@"))

@@ -9,7 +9,8 @@ import pytest
 from tallyrank.jobs import load
 from tallyrank.plans.files import scan_text_lines
 from tallyrank.plans.stored import load_delivered_files
-from tallyrank.sources.text_files import read_lines, restore_files
+from tallyrank.sources.filesystem import HadoopPath
+from tallyrank.sources.text_files import list_files, read_files, read_lines, restore_files
 from tallyrank.sources.versions import VersionedTable
 from tests.faults import Crash, crash_before_commit
 from tests.support import LONG_MAX, LONG_MIN, bag, run_sql, table
@@ -146,6 +147,28 @@ def test_no_file_is_lost_for_its_name(spark, tmp_path):
     assert bag(load.loaded_files(store)) == bag(ledger)
 
 
+def test_tasks_look_at_the_first_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(HadoopPath, "read", lambda *_: pytest.fail("opened outside a task"))
+    packed = [f"{number}.bz2" for number in range(20)]
+    for name in packed:
+        (tmp_path / name).write_bytes(bz2.compress(b"A,x,1"))
+    (tmp_path / "plain.bz2").write_text("A,x,1")
+    expected = bag([(name, "A,x,1") for name in [*packed, "plain.bz2"]])
+    assert bag(read_lines(spark, str(tmp_path))) == expected
+    paths = [row.path for row in list_files(spark, str(tmp_path)).collect()]
+    assert bag(read_files(spark, paths).drop("path")) == expected
+
+
+def test_compressed_files_are_read_where_only_hadoop_reaches(spark, tmp_path):
+    (tmp_path / "a.bz2").write_bytes(bz2.compress(b"A,x,1"))
+    setting = "fs.viewfs.mounttable.mounted.link./in"
+    spark.conf.set(setting, tmp_path.as_uri())
+    try:
+        assert read_lines(spark, "viewfs://mounted/in").collect() == [("a.bz2", "A,x,1")]
+    finally:
+        spark.conf.unset(setting)
+
+
 @pytest.mark.parametrize("name", ["a.bz2", "a.csv._COPYING_", "t 10:30.csv"])
 def test_a_file_with_a_misleading_name_can_be_the_input_itself(spark, tmp_path, name):
     (tmp_path / name).write_text("A,x,1")
