resent_batches: find the common records in one pass

Symptom: resent_batches read ten times as many rows as its input holds, and ran its largest join twice.
Evidence: 2.4M lines cost 23,654,678 rows read. The records were stored twice and read back six times, and the sort that ranks them repeated a 63 MB join to sample its ranges.
Fix: Count each record's holders and each batch's common records in one job, store only the common records, and rank only batches that could match. join_lookup now accepts known hot keys, so the batch sizes replace a sampling pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 851 -> 669 s, shuffle 3.47 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.14 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 243 -> 235 MB; at 6 GB of input CPU 2826 -> 1875 s, shuffle 22.40 -> 16.83 GB, spill 0.00 -> 0.00 GB, read 19.32 -> 12.86 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 853 -> 626 s, shuffle 3.41 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 3.20 -> 2.20 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 243 -> 268 MB.

@@ -1,13 +1,14 @@
 """Deliveries that send an earlier one again: whole, cut short or extended."""
 
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrank.operators.ordering import with_position
 from tallyrank.operators.parsing import STRICT, parse
-from tallyrank.operators.skew import join_lookup, join_skewed
+from tallyrank.operators.skew import hot_among, hot_keys, join_lookup, join_on, join_skewed, lane
 from tallyrank.operators.top_n import first_per_group
 from tallyrank.records import RECORD
 from tallyrank.sources.scratch import Sized, materialize, materialize_sized
@@ -40,13 +41,15 @@ def resent_batches(
         .selectExpr("content", "struct(received, batch_id, size) AS batch")
     )
     originals = materialize_sized(batches.groupBy("content").agg(F.expr("min(batch) AS batch")))
+    sizes = batches.select("batch.batch_id", "batch.size")
+    hot_batches = materialize_sized(hot_among(sizes, "size"))
 
     def needed(size: str) -> Column:
         share = f"({size} * {min_share.numerator} - 1) DIV {min_share.denominator} + 1"
         return F.expr(f"greatest({share}, {min_shared})")
 
     matches = (
-        _overlaps(records, originals, needed("batch.size"))
+        _overlaps(records, originals, hot_batches, needed("batch.size"))
         .where(F.col("shared") >= needed("smaller.size"))
         .selectExpr("greatest(smaller, larger) batch", "least(smaller, larger) earlier", "shared")
     )
@@ -68,7 +71,7 @@ def resent_batches(
     )
 
 
-def _overlaps(records: DataFrame, batches: Sized, needed: Column) -> DataFrame:
+def _overlaps(records: DataFrame, batches: Sized, hot_batches: Sized, needed: Column) -> DataFrame:
     """The records ``shared`` by each ``smaller`` and ``larger`` batch that could share enough.
 
     Such a pair meets in one of the smaller batch's rarest records (Chaudhuri, Ganti and Kaushik,
@@ -76,14 +79,14 @@ def _overlaps(records: DataFrame, batches: Sized, needed: Column) -> DataFrame:
     batches have brings up no pairs, unless a batch has hardly any other.
     """
     by_id = batches.bounding(batches.frame.selectExpr("batch.batch_id", "batch"))
-    held = materialize(join_lookup(records, by_id, ["batch_id"]))
-    holders = held.groupBy(*_RECORD_KEY).agg(F.expr("count(*) AS holders")).where("holders > 1")
-    common = join_lookup(held, materialize_sized(holders), _RECORD_KEY)
-    # Counted from the commonest record, so a batch with too few common ones has no rare one.
-    ranked = materialize(with_position(common, ["batch_id"], [F.desc("holders"), *_RECORD_KEY]))
-
-    of_smaller = ranked.selectExpr(*_RECORD_KEY, "batch AS smaller")
-    of_larger = ranked.selectExpr(*_RECORD_KEY, "batch AS larger")
+    held = join_lookup(records, by_id, ["batch_id"], hot=hot_batches)
+    common = materialize(_common_records(held, hot_keys(records, _RECORD_KEY), hot_batches))
+    # Only a batch with enough common records can be the smaller of a pair, so no other is ranked.
+    eligible = materialize(common.where(F.col("may_share") >= needed))
+    ranked = with_position(eligible, ["batch_id"], [F.desc("holders"), *_RECORD_KEY])
+
+    of_smaller = eligible.selectExpr(*_RECORD_KEY, "batch AS smaller")
+    of_larger = common.selectExpr(*_RECORD_KEY, "batch AS larger")
     rare = ranked.where(F.col("pos") >= needed).selectExpr(*_RECORD_KEY, "batch AS smaller")
     candidates = (
         join_skewed(of_larger, rare, _RECORD_KEY)
@@ -93,7 +96,37 @@ def _overlaps(records: DataFrame, batches: Sized, needed: Column) -> DataFrame:
     )
     return (
         join_lookup(of_smaller, materialize_sized(candidates), ["smaller"])
-        .join(of_larger, [*_RECORD_KEY, "larger"], "left_semi")
+        .select("*", "larger.batch_id")
+        .join(common, [*_RECORD_KEY, "batch_id"], "left_semi")
         .groupBy("smaller", "larger")
         .agg(F.expr("count(*) AS shared"))
     )
+
+
+def _common_records(held: DataFrame, hot_records: Sized, hot_batches: Sized) -> DataFrame:
+    """The records that have several ``holders``, each with the most that its batch ``may_share``.
+
+    The holders of a hot record are estimated from one lane, as two at least, and a hot batch may
+    share all it has. Both steer only which pairs are tried, never a result.
+
+    The rows end up partitioned by batch, which lets a later join deal a record over lanes.
+    """
+    common = (
+        _count_in_lanes(held, _RECORD_KEY, hot_records)
+        .selectExpr(*held.columns, "in_lane * lanes AS holders")
+        .where("holders > 1")
+    )
+    by_batch = _count_in_lanes(common, ["batch_id"], hot_batches)
+    return by_batch.selectExpr(*common.columns, "IF(lanes = 1, in_lane, batch.size) AS may_share")
+
+
+def _count_in_lanes(rows: DataFrame, keys: Sequence[str], hot: Sized) -> DataFrame:
+    """Add the ``lanes`` of a row's key, one unless it is ``hot``, and its rows ``in_lane``."""
+    if hot.rows == 0:
+        lanes, group = F.lit(1), keys
+    else:
+        lanes, group = F.expr("coalesce(__lanes, 1)"), [*keys, "__lane"]
+        marked = join_on(rows, F.broadcast(hot.frame.select(*keys, "__lanes")), keys, "left")
+        rows = marked.withColumn("__lane", lane(lanes))
+    in_lane = F.count("*").over(Window.partitionBy(*group))
+    return rows.withColumns({"lanes": lanes, "in_lane": in_lane}).drop("__lane", "__lanes")

@@ -1,8 +1,22 @@
 import random
+import re
 from datetime import datetime
 
-from tallyrank.operators.resent import resent_batches
-from tests.support import bag, table
+import pytest
+
+from tallyrank.operators.resent import _common_records, resent_batches
+from tallyrank.operators.skew import hot_keys
+from tallyrank.sources.scratch import materialize
+from tests.support import bag, largest_partition, overridden, physical_plan, rows_read, table
+
+LINE_SCHEMA = "batch_id bigint, received_at timestamp_ntz, line string"
+
+
+def stored_lines(spark, contents):
+    """Deliveries made up for the tests, one for each list of record numbers, with ids from 0."""
+    day = datetime(2024, 1, 1)
+    rows = [(batch, day, f"A,x,{n}") for batch, records in enumerate(contents) for n in records]
+    return materialize(table(spark, LINE_SCHEMA, rows))
 
 
 def test_resent_batches_equal_comparing_all_pairs(spark, either_join):
@@ -28,3 +42,51 @@ def test_resent_batches_equal_comparing_all_pairs(spark, either_join):
     lines = table(spark, "batch_id bigint, received_at timestamp_ntz, line string", rows)
     assert len(expected) > 50
     assert bag(resent_batches(lines)) == bag(expected)
+
+
+def test_records_are_read_back_only_a_few_times(spark, no_broadcasts):
+    # Each batch shares two records with the next, and the last one resends most of the first.
+    contents = [range(18 * n, 18 * n + 20) for n in range(200)] + [range(17)]
+    lines, before = stored_lines(spark, contents), rows_read(spark)
+    assert bag(resent_batches(lines)) == bag([(200, 0, 17, 17, 20)])
+    assert (rows_read(spark) - before).total() < 7 * sum(map(len, contents))
+
+
+def test_huge_batches_and_a_record_that_every_batch_has(spark, either_join):
+    huge = [range(5000), range(5000), range(4000), [0, *range(1001, 6000)], range(2002, 7002)]
+    small = [[0, -2 * n - 1, -2 * n - 2] for n in range(4000)]
+    lines = stored_lines(spark, [*huge, *small, [0, -1, -2, 9000]])
+    assert bag(resent_batches(lines)) == bag(
+        [
+            (1, 0, 5000, 5000, 5000),
+            (2, 0, 4000, 4000, 5000),
+            (3, 0, 4000, 5000, 5000),
+            (4005, 5, 3, 4, 3),
+        ]
+    )
+
+
+@pytest.mark.parametrize("batch, record", [("id", "0L"), ("id % 2", "id DIV 2")])
+def test_hot_records_and_batches_stay_spread_over_tasks(spark, batch, record):
+    held = spark.range(0, 40_000, numPartitions=32).selectExpr(
+        f"{batch} batch_id", f"{record} high", "0L low", "struct(20000L AS size) batch"
+    )
+    common = _common_records(held, hot_keys(held, ["high", "low"]), hot_keys(held, ["batch_id"]))
+    assert re.search(r"hashpartitioning\([^)]*__lane", physical_plan(common))
+    assert common.count() == 40_000
+    with overridden(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        assert largest_partition(common) < 0.4
+
+
+def test_null_and_repeated_rows(spark, either_join):
+    # Deliveries made up for the test. A rejected line dates its batch too, and no date is earliest.
+    days = {None: 1, 1: 3, 2: 4, 3: None}
+    sizes = {None: 9, 1: 4, 2: 5, 3: 3}
+    rows = [
+        (batch, day and datetime(2024, 1, day), f",,{n}")
+        for batch, day in days.items()
+        for n in range(sizes[batch])
+    ]
+    rows += [(2, datetime(2024, 1, 2), None), (1, None, ""), (4, datetime(2024, 1, 1), "bad")]
+    found = resent_batches(table(spark, LINE_SCHEMA, rows * 2))
+    assert bag(found) == bag([(2, 3, 3, 5, 3), (1, 2, 4, 4, 5)])
