repeated_localities: shuffle ordinary localities once

Symptom: repeated_localities shuffled over three times the size of its input.
Evidence: On 2.4M lines it shuffled 74 MB by state, locality and population, then 71 MB by state and locality. The step between them only cut 2,087,870 rows to 1,821,120.
Fix: Shuffle once by locality and take all four figures from one sorted pass. Localities too large for a task are found from a sample drawn before parsing, and keep the two aggregations.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 341 -> 305 s, shuffle 1.45 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.79 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 470 -> 38 MB; at 6 GB of input CPU 1127 -> 832 s, shuffle 8.78 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 4.76 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 503 -> 101 MB; with hot keys, at 1 GB of input CPU 302 -> 309 s, shuffle 1.45 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.79 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 470 -> 38 MB.

@@ -2,18 +2,55 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyrank.operators.skew import hot_keys, join_on
 from tallyrank.operators.top_n import contenders, largest_n
 from tallyrank.records import RECORD, TOP_COUNT
+from tallyrank.settings import shuffle_partitions
 from tallyrank.sources.scratch import materialize
 
 _BUCKETS_PER_ENTRY = 4
+# The locality comes first because it tells more rows apart in a sort.
+_LOCALITY_KEY = ["locality", "state"]
 
 
-def repeated_localities(records: DataFrame) -> DataFrame:
-    """Each state and locality with several records, and how far their populations disagree."""
+def repeated_localities(records: DataFrame, row_id: str | None = None) -> DataFrame:
+    """Each state and locality with several records, and how far their populations disagree.
+
+    A first pass finds the few localities that are too large for one task, and only those are
+    shuffled twice. All others are shuffled once. Name a unique column of the lines as ``row_id``,
+    and that pass parses only the lines that it samples.
+    """
+    hot = hot_keys(records, _LOCALITY_KEY, row_id)
+    if hot.rows == 0:
+        return _repeats_of_small(records)
+    small = join_on(records, F.broadcast(hot.frame), _LOCALITY_KEY, "left_anti")
+    large = join_on(records, F.broadcast(hot.frame), _LOCALITY_KEY, "left_semi")
+    return _repeats_of_small(small).unionByName(_repeats_of_large(large))
+
+
+def _repeats_of_small(records: DataFrame) -> DataFrame:
+    """Sort each locality by population, and take the running figures of its last record."""
+    # Repeats compress so well that merging partitions by their size would overfill the sort.
+    spread = records.repartition(shuffle_partitions(records.sparkSession), *_LOCALITY_KEY)
+    rising = Window.partitionBy(*_LOCALITY_KEY).orderBy("population")
+    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = spread.select(
+        "state",
+        "locality",
+        F.count("*").over(so_far).alias("line_count"),
+        F.dense_rank().over(so_far).cast("bigint").alias("distinct_populations"),
+        F.min("population").over(so_far).alias("lowest"),
+        F.max("population").over(so_far).alias("highest"),
+        F.lead(F.lit(False), default=True).over(rising).alias("is_last"),
+    )
+    return running.where("is_last AND line_count > 1").drop("is_last")
+
+
+def _repeats_of_large(records: DataFrame) -> DataFrame:
+    """Merge equal records first, which spreads a locality over all tasks by its populations."""
     return (
         records.groupBy(*RECORD)
         .agg(F.expr("count(*) AS copies"))

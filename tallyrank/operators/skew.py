@@ -52,12 +52,17 @@ def hot_among(counts: DataFrame, count: str) -> DataFrame:
     return counts.withColumn("__lanes", F.ceil(share * all_lanes)).where("__lanes > 1")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Sized:
+def hot_keys(rows: DataFrame, keys: Sequence[str], row_id: str | None = None) -> Sized:
     """``hot_among`` the keys of a table.
 
     Shares are estimated from a sample; they steer only the placement of rows, never a result.
+    Given ``row_id``, a column that tells rows apart, the sample is a filter on it. Spark moves that
+    to the scan, so keys that are costly to derive are derived for the sampled rows only.
     """
-    sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+    if row_id is None:
+        sample = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0)
+    else:
+        sample = rows.where(F.xxhash64(row_id) % round(1 / _SAMPLE_FRACTION) == 0)
     counts = sample.groupBy(*keys).agg(F.expr("count(*) AS __rows"))
     hot = hot_among(counts, "__rows").where(f"__rows >= {_MIN_SAMPLED_ROWS}")
     return materialize_sized(hot.drop("__rows"))

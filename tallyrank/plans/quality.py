@@ -136,7 +136,7 @@ FROM ranked WHERE pos <= 5 GROUP BY state, pos
 def repeated_localities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The localities in two valid lines or more, and whether their populations conflict."""
     lines = read_table(spark, data_dir, "population_lines")
-    return localities.repeated_localities(parse(lines, STRICT))
+    return localities.repeated_localities(parse(lines, STRICT), row_id="line_id")
 
 
 REPEATED_LOCALITIES_SQL = f"""

@@ -26,6 +26,13 @@ def test_hot_keys_finds_the_key_and_gives_it_lanes_by_its_share(skewed):
     assert 12 <= lanes <= 20
 
 
+def test_hot_keys_by_row_id_derives_keys_for_the_sample_only(skewed):
+    derived = "explode(array(IF(xxhash64(id) % 100 = 0, key, raise_error('not sampled')))) AS key"
+    ((key, lanes),) = hot_keys(skewed.selectExpr("id", derived), ["key"], "id").frame.collect()
+    assert key is None
+    assert 12 <= lanes <= 20
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_join_lookup_equals_a_plain_join(skewed, lookup, either_join, how):
     other = lookup.frame.withColumnRenamed("key", "other")
